@@ -294,3 +294,18 @@ GROUP BY review_id HAVING count(*) >= 2"""
 INCREMENTAL_DAILY_COUNTS_SQL = f"""
 SELECT review_date, product_id, count(*)::BIGINT AS review_count
 FROM ({_DELIVERIES}) d GROUP BY review_date, product_id"""
+
+PUBLISH_SUMMARIES_SQL = f"""
+SELECT 'product_stats' AS collection, (SELECT count(*) FROM ({PRODUCT_STATS_SQL}) a)::BIGINT AS documents
+UNION ALL SELECT 'verified_reviews', (SELECT count(*) FROM ({VERIFIED_REVIEWS_PER_CUSTOMER_SQL}) b)::BIGINT
+UNION ALL SELECT 'monthly_trends', (SELECT count(*) FROM ({MONTHLY_PRODUCT_TRENDS_SQL}) c)::BIGINT"""
+
+PUBLISH_SERVING_TABLES_SQL = f"""
+SELECT 'reviews_by_product' AS table_name, (SELECT count(*) FROM ({REVIEWS_BY_PRODUCT_TABLE_SQL}) a)::BIGINT AS stored_rows
+UNION ALL SELECT 'reviews_by_customer', (SELECT count(*) FROM ({REVIEWS_BY_CUSTOMER_TABLE_SQL}) b)::BIGINT
+UNION ALL SELECT 'product_review_counts_by_date', (SELECT count(*) FROM ({DAILY_PRODUCT_COUNTS_SQL}) c)::BIGINT
+UNION ALL SELECT 'verified_review_counts_by_date', (SELECT count(*) FROM ({DAILY_VERIFIED_COUNTS_SQL}) d)::BIGINT
+UNION ALL SELECT 'haters_review_counts_by_date', (SELECT count(*) FROM ({DAILY_HATER_COUNTS_SQL}) e)::BIGINT
+UNION ALL SELECT 'backers_review_counts_by_date', (SELECT count(*) FROM ({DAILY_BACKER_COUNTS_SQL}) f)::BIGINT"""
+
+SCAN_DAILY_COUNTS_SQL = f"SELECT * FROM ({DAILY_PRODUCT_COUNTS_SQL}) d WHERE review_date = DATE '2024-12-24'"
