@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # Leading date-shaped token: month/day/year with '/' or '-' separators, or 4-2-2 ISO digits.
 DATE_TOKEN_PATTERN = r"^(\d{1,2}[/-]\d{1,2}[/-]\d{2,4}|\d{4}-\d{2}-\d{2})"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})\z"
 
 # Two-digit years below the pivot are 20yy, the others 19yy.
 DEFAULT_CENTURY_PIVOT = 50

@@ -309,3 +309,63 @@ UNION ALL SELECT 'haters_review_counts_by_date', (SELECT count(*) FROM ({DAILY_H
 UNION ALL SELECT 'backers_review_counts_by_date', (SELECT count(*) FROM ({DAILY_BACKER_COUNTS_SQL}) f)::BIGINT"""
 
 SCAN_DAILY_COUNTS_SQL = f"SELECT * FROM ({DAILY_PRODUCT_COUNTS_SQL}) d WHERE review_date = DATE '2024-12-24'"
+
+_INT_TEXT = "coalesce(regexp_matches({c}, '^-?[0-9]+$'), false)"
+_REAL_DAY = "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+
+VALID_REQUEST_SQL = f"""coalesce(CASE
+  WHEN route = 'reviews_by_product' THEN coalesce(length(product_id) > 0, false)
+  WHEN route = 'reviews_by_product_rating' THEN coalesce(length(product_id) > 0, false) AND {_INT_TEXT.format(c='star_rating')}
+  WHEN route = 'reviews_by_customer' THEN coalesce(length(customer_id) > 0, false)
+  WHEN route IN ('top_products', 'most_productive', 'haters', 'backers') THEN
+       {_REAL_DAY.format(c='start_date')} IS NOT NULL AND {_REAL_DAY.format(c='end_date')} IS NOT NULL
+       AND (n IS NULL OR ({_INT_TEXT.format(c='n')}
+            AND (route NOT IN ('top_products', 'most_productive') OR coalesce(TRY_CAST(n AS BIGINT) BETWEEN 1 AND 100, false))))
+END, false)"""
+
+VALIDATE_API_REQUESTS_SQL = f"SELECT request_id, route, {VALID_REQUEST_SQL} AS valid FROM api_requests"
+
+ANSWER_REVIEW_LOOKUP_REQUESTS_SQL = f"""
+WITH v AS (SELECT * FROM api_requests WHERE {VALID_REQUEST_SQL}),
+p AS ({REVIEWS_BY_PRODUCT_TABLE_SQL}),
+c AS ({REVIEWS_BY_CUSTOMER_TABLE_SQL}),
+a AS (
+  SELECT v.request_id, row_number() OVER (PARTITION BY v.request_id ORDER BY p.star_rating, p.review_id) AS position,
+         p.review_id, p.product_id, p.star_rating, p.customer_id, p.review_headline, p.review_body
+  FROM v JOIN p ON v.route = 'reviews_by_product' AND p.product_id = v.product_id
+  UNION ALL
+  SELECT v.request_id, row_number() OVER (PARTITION BY v.request_id ORDER BY p.review_id),
+         p.review_id, p.product_id, p.star_rating, p.customer_id, p.review_headline, p.review_body
+  FROM v JOIN p ON v.route = 'reviews_by_product_rating' AND p.product_id = v.product_id
+                AND p.star_rating = TRY_CAST(v.star_rating AS BIGINT)
+  UNION ALL
+  SELECT v.request_id, row_number() OVER (PARTITION BY v.request_id ORDER BY c.review_id),
+         c.review_id, c.product_id, c.star_rating, c.customer_id, c.review_headline, c.review_body
+  FROM v JOIN c ON v.route = 'reviews_by_customer' AND c.customer_id = v.customer_id)
+SELECT request_id, CAST(position AS INTEGER) AS position, review_id, product_id, star_rating,
+       customer_id, review_headline, review_body
+FROM a WHERE position <= 50"""
+
+ANSWER_RANKING_REQUESTS_SQL = f"""
+WITH v AS (
+  SELECT request_id, route, {_REAL_DAY.format(c='start_date')} AS s, {_REAL_DAY.format(c='end_date')} AS e,
+         coalesce(TRY_CAST(n AS BIGINT), 10) AS size
+  FROM api_requests
+  WHERE {VALID_REQUEST_SQL} AND route IN ('top_products', 'most_productive', 'haters', 'backers')),
+d AS (
+  SELECT 'top_products' AS route, review_date, product_id AS id, review_count FROM ({DAILY_PRODUCT_COUNTS_SQL}) x
+  UNION ALL SELECT 'most_productive', review_date, customer_id, review_count FROM ({DAILY_VERIFIED_COUNTS_SQL}) y
+  UNION ALL SELECT 'haters', review_date, customer_id, review_count FROM ({DAILY_HATER_COUNTS_SQL}) z
+  UNION ALL SELECT 'backers', review_date, customer_id, review_count FROM ({DAILY_BACKER_COUNTS_SQL}) w),
+t AS (
+  SELECT v.request_id, v.route, v.size, d.id, sum(d.review_count)::BIGINT AS total, min(d.review_date) AS first_day
+  FROM v JOIN d ON d.route = v.route AND d.review_date BETWEEN v.s AND v.e
+  GROUP BY v.request_id, v.route, v.size, d.id),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY total DESC, first_day, id) AS position,
+         count(*) OVER (PARTITION BY request_id) AS ranked_rows
+  FROM t)
+SELECT request_id, CAST(position AS INTEGER) AS position, id, total AS review_count,
+       CASE route WHEN 'haters' THEN 'hater' WHEN 'backers' THEN 'backer' END AS activity_type
+FROM r
+WHERE CASE WHEN size >= 0 THEN position <= size ELSE position <= ranked_rows + size END"""

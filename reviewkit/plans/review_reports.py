@@ -21,9 +21,10 @@ from reviewkit.functions.dates import (
     review_month,
 )
 from reviewkit.functions.numbers import lenient_int
-from reviewkit.operators import cleaning, lookups, rankings, serving, summaries
+from reviewkit.operators import cleaning, lookups, payloads, rankings, serving, summaries
 from reviewkit.schema import INTEGER_COLUMNS
-from reviewkit.sources.tables import read_raw_reviews, read_review_updates
+from reviewkit.operators import requests as requests_ops
+from reviewkit.sources.tables import read_api_requests, read_raw_reviews, read_review_updates
 
 DEFAULT_PRODUCT = "BXQ7LMZ4K2"
 DEFAULT_CUSTOMER = "7"
@@ -268,3 +269,58 @@ def changed_rating_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.changed_rating_reviews(_deliveries(spark, data_dir))
 
 
+
+
+# --- cache payloads ---------------------------------------------------------------------------
+
+
+def encode_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the JSON list of its first 50 reviews in serving order."""
+    return payloads.encode_review_lists(reviews_by_product_table(spark, data_dir))
+
+
+def encode_daily_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the JSON list of product review counts."""
+    return payloads.encode_daily_product_lists(daily_product_counts(spark, data_dir))
+
+
+def encode_daily_customer_maps(spark: SparkSession, data_dir: str, kind: str = "verified") -> DataFrame:
+    """Per day, the JSON object of customer review counts of one daily customer table."""
+    return payloads.encode_daily_customer_maps(summaries.daily_customer_counts(_clean(spark, data_dir), kind))
+
+
+def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily product payloads decoded back to (review_date, product_id, review_count)."""
+    rows, _malformed = payloads.decode_product_lists(encode_daily_product_lists(spark, data_dir))
+    return rows
+
+
+# --- the API request log ----------------------------------------------------------------------
+
+
+def validate_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request with whether its parameters meet its route's rules."""
+    return requests_ops.validate_requests(read_api_requests(spark, data_dir))
+
+
+def answer_review_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every valid lookup request, from serving tables built from the export."""
+    clean = _clean(spark, data_dir)
+    return requests_ops.answer_lookup_requests(
+        read_api_requests(spark, data_dir),
+        serving.reviews_by_product_table(clean),
+        serving.reviews_by_customer_table(clean),
+    )
+
+
+def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every valid ranking request over its own period."""
+    clean = _clean(spark, data_dir)
+    daily = {
+        "product": summaries.daily_product_counts(clean).withColumnRenamed("product_id", "id"),
+        **{
+            k: summaries.daily_customer_counts(clean, k).withColumnRenamed("customer_id", "id")
+            for k in ("verified", "hater", "backer")
+        },
+    }
+    return requests_ops.answer_ranking_requests(read_api_requests(spark, data_dir), daily)
