@@ -369,3 +369,8 @@ SELECT request_id, CAST(position AS INTEGER) AS position, id, total AS review_co
        CASE route WHEN 'haters' THEN 'hater' WHEN 'backers' THEN 'backer' END AS activity_type
 FROM r
 WHERE CASE WHEN size >= 0 THEN position <= size ELSE position <= ranked_rows + size END"""
+
+STACKED_CUSTOMER_COUNTS_SQL = f"""
+SELECT 'verified' AS kind, * FROM ({DAILY_VERIFIED_COUNTS_SQL}) v
+UNION ALL SELECT 'hater', * FROM ({DAILY_HATER_COUNTS_SQL}) h
+UNION ALL SELECT 'backer', * FROM ({DAILY_BACKER_COUNTS_SQL}) b"""

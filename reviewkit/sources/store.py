@@ -77,19 +77,19 @@ class TableStore:
         found = [int(m.group(1)) for name in self._children(self.table_path(table)) if (m := _VERSION.match(name))]
         return sorted(found)
 
-    def _version_path(self, table: str, version: int) -> str:
+    def version_path(self, table: str, version: int) -> str:
         return f"{self.table_path(table)}/v{version:08d}"
 
     def current_version(self, table: str) -> int | None:
         """The highest committed version, or None for a table never written."""
         for version in reversed(self.versions(table)):
-            if self._exists(f"{self._version_path(table, version)}/_SUCCESS"):
+            if self._exists(f"{self.version_path(table, version)}/_SUCCESS"):
                 return version
         return None
 
     def current_path(self, table: str) -> str | None:
         version = self.current_version(table)
-        return None if version is None else self._version_path(table, version)
+        return None if version is None else self.version_path(table, version)
 
     # -- reading ---------------------------------------------------------------------------
     def read(self, table: str, schema: StructType, layout: Layout = Layout()) -> DataFrame:
@@ -128,7 +128,7 @@ class TableStore:
     def _write_version(self, table: str, rows: DataFrame, layout: Layout) -> int:
         taken = self.versions(table)
         version = (taken[-1] + 1) if taken else 1
-        path = self._version_path(table, version)
+        path = self.version_path(table, version)
         out = rows
         if layout.month_partitioned:
             out = out.withColumn("review_month", review_month("review_date"))
