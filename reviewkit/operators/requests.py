@@ -195,3 +195,51 @@ def answer_ranking_requests(requests: DataFrame, daily_tables: dict[str, DataFra
     for more in answers[1:]:
         result = result.unionByName(more)
     return result
+
+
+# --- cache replays -------------------------------------------------------------------------------
+
+# Cache key prefixes of the per-day ranking caches, by route.
+DAY_KEY_PREFIXES = {
+    "top_products": "product_review_counts_by_date:",
+    "most_productive": "verified_counts:",
+    "haters": "haters_counts:",
+    "backers": "top_backers:",
+}
+
+
+def decimal_text(c: str) -> Column:
+    """Integer text written in plain decimal (leading zeros dropped, '-0' as '0')."""
+    return F.col(c).try_cast("decimal(38,0)").cast("string")
+
+
+def lookup_cache_reads(requests: DataFrame) -> DataFrame:
+    """Each valid lookup request with the cache key it reads."""
+    valid = valid_requests(requests).where(F.col("route").isin(*LOOKUP_ROUTES))
+    cache_key = (
+        F.when(F.col("route") == "reviews_by_product", F.concat(F.lit("reviews_by_product:"), F.col("product_id")))
+        .when(
+            F.col("route") == "reviews_by_product_rating",
+            F.concat(
+                F.lit("get_reviews_by_product_and_rating:"), F.col("product_id"), F.lit(":"), decimal_text("star_rating")
+            ),
+        )
+        .otherwise(F.concat(F.lit("get_reviews_by_customer:"), F.col("customer_id")))
+    )
+    return valid.select("request_id", "requested_at", cache_key.alias("cache_key"))
+
+
+def day_cache_reads(requests: DataFrame) -> DataFrame:
+    """Each valid ranking request with one row per day it reads and that day's cache key."""
+    asked = ranking_requests(requests).where(F.col("start") <= F.col("end"))
+    prefix = F.coalesce(*[F.when(F.col("route") == r, F.lit(p)) for r, p in DAY_KEY_PREFIXES.items()])
+    with_time = asked.join(requests.select("request_id", "requested_at"), "request_id")
+    days = with_time.select(
+        "request_id", "requested_at", prefix.alias("_prefix"), F.explode(F.sequence("start", "end")).alias("review_date")
+    )
+    return days.select(
+        "request_id",
+        "requested_at",
+        "review_date",
+        F.concat("_prefix", F.date_format("review_date", "yyyy-MM-dd")).alias("cache_key"),
+    )

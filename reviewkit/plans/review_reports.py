@@ -24,6 +24,7 @@ from reviewkit.functions.numbers import lenient_int
 from reviewkit.operators import cleaning, lookups, payloads, rankings, serving, summaries
 from reviewkit.schema import INTEGER_COLUMNS
 from reviewkit.operators import requests as requests_ops
+from reviewkit.operators.cache_replay import replay_ttl_cache
 from reviewkit.sources.tables import read_api_requests, read_raw_reviews, read_review_updates
 
 DEFAULT_PRODUCT = "BXQ7LMZ4K2"
@@ -324,3 +325,17 @@ def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     }
     return requests_ops.answer_ranking_requests(read_api_requests(spark, data_dir), daily)
+
+
+def cache_lookup_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid lookup request marked as served from the 300-second cache or from the store."""
+    reads = requests_ops.lookup_cache_reads(read_api_requests(spark, data_dir))
+    replayed = replay_ttl_cache(reads, "cache_key", "requested_at", ["request_id"])
+    return replayed.select("request_id", "cache_key", "hit")
+
+
+def cache_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day read by a valid ranking request marked as a per-day cache hit or miss."""
+    reads = requests_ops.day_cache_reads(read_api_requests(spark, data_dir))
+    replayed = replay_ttl_cache(reads, "cache_key", "requested_at", ["request_id", "review_date"])
+    return replayed.select("request_id", "review_date", "cache_key", "hit")
