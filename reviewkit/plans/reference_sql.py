@@ -173,12 +173,15 @@ LOOKUP_PRODUCT_STATS_SQL = lookup_sql(PRODUCT_STATS_SQL, "product_id", "BXQ7LMZ4
 LOOKUP_CUSTOMER_VERIFIED_SQL = lookup_sql(VERIFIED_REVIEWS_PER_CUSTOMER_SQL, "customer_id", "7")
 LOOKUP_PRODUCT_TREND_SQL = lookup_sql(MONTHLY_PRODUCT_TRENDS_SQL, "product_id", "BXQ7LMZ4K2")
 
-# Serving tables: one row per key, the other fields from the greatest row (as the Spark side picks).
+# Serving tables: one row per key, the other fields from the greatest row, NULL ranking lowest
+# (each field is preceded by a not-NULL flag so that the comparison matches Spark's).
 REVIEWS_BY_PRODUCT_TABLE_SQL = f"""
 SELECT product_id, star_rating, review_id,
        r.customer_id AS customer_id, r.review_headline AS review_headline, r.review_body AS review_body
 FROM (SELECT product_id, star_rating, review_id,
-             max({{'customer_id': customer_id, 'review_headline': review_headline, 'review_body': review_body}}) AS r
+             max({{'c0': customer_id IS NOT NULL, 'customer_id': customer_id,
+                  'h0': review_headline IS NOT NULL, 'review_headline': review_headline,
+                  'b0': review_body IS NOT NULL, 'review_body': review_body}}) AS r
       FROM ({clean_all_sql()}) c WHERE star_rating IS NOT NULL
       GROUP BY product_id, star_rating, review_id) t"""
 
@@ -186,8 +189,10 @@ REVIEWS_BY_CUSTOMER_TABLE_SQL = f"""
 SELECT customer_id, review_id, r.product_id AS product_id, r.star_rating AS star_rating,
        r.review_headline AS review_headline, r.review_body AS review_body
 FROM (SELECT customer_id, review_id,
-             max({{'product_id': product_id, 'star_rating': star_rating,
-                  'review_headline': review_headline, 'review_body': review_body}}) AS r
+             max({{'p0': product_id IS NOT NULL, 'product_id': product_id,
+                  's0': star_rating IS NOT NULL, 'star_rating': star_rating,
+                  'h0': review_headline IS NOT NULL, 'review_headline': review_headline,
+                  'b0': review_body IS NOT NULL, 'review_body': review_body}}) AS r
       FROM ({clean_all_sql()}) c WHERE star_rating IS NOT NULL
       GROUP BY customer_id, review_id) t"""
 
