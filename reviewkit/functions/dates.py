@@ -69,10 +69,41 @@ def parse_us_date(token: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT) -> Co
     return F.when(t.rlike(US_DATE_PATTERN), F.try_to_date(iso_text, "yyyy-MM-dd"))
 
 
+def _token_to_date(token: Column, pivot: int) -> Column:
+    """Date of a token cut by ``extract_date_prefix``, without further regular expressions.
+
+    Such a token is either 4-2-2 ISO digits (the only shape of length 10 with
+    '-' as fifth character) or month, day and year runs of 1-2, 1-2 and 2-4
+    digits; only the all-slash form with a 2- or 4-digit year is read as
+    month/day/year.
+    """
+    iso = F.when(
+        (F.length(token) == 10) & (F.substring(token, 5, 1) == "-"), F.try_to_date(token, "yyyy-MM-dd")
+    )
+    parts = F.split(token, "/")
+    year_text = F.element_at(parts, -1)
+    year_number = year_text.try_cast("int")
+    year = (
+        F.when(F.length(year_text) == 2, F.when(year_number < pivot, year_number + 2000).otherwise(year_number + 1900))
+        .when(F.length(year_text) == 4, year_number)
+    )
+    iso_text = F.concat_ws(
+        "-",
+        F.lpad(year.cast("string"), 4, "0"),
+        F.lpad(F.element_at(parts, 1), 2, "0"),
+        F.lpad(F.element_at(parts, 2), 2, "0"),
+    )
+    us = F.when((F.size(parts) == 3) & year.isNotNull(), F.try_to_date(iso_text, "yyyy-MM-dd"))
+    return F.coalesce(iso, us)
+
+
 def parse_mixed_date(c: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT) -> Column:
-    """Flow B's tolerant date: the leading token read as ISO first, then month/day/year."""
-    token = extract_date_prefix(c)
-    return F.coalesce(_iso_text_to_date(token), parse_us_date(token, pivot))
+    """Flow B's tolerant date: the leading token read as ISO first, then month/day/year.
+
+    One regular expression per value (the token cut); the rest is plain
+    string functions.
+    """
+    return _token_to_date(extract_date_prefix(c), pivot)
 
 
 def review_month(c: Column | str) -> Column:
