@@ -22,17 +22,35 @@ CUSTOMER_COUNT_MAP = MapType(StringType(), LongType())
 REVIEW_LIST = ArrayType(REVIEW_RECORD_SCHEMA)
 
 
-def encode_review_lists(reviews_by_product: DataFrame, limit: int = 50) -> DataFrame:
+def encode_review_lists(reviews: DataFrame, limit: int = 50) -> DataFrame:
     """Per product: the JSON array of its first ``limit`` reviews, lowest rating first.
 
-    The per-product cut is a ``row_number`` filter, which Spark applies inside
-    each task before the shuffle as well, so a product with a tenth of all
-    reviews ships at most ``limit`` rows per task.
+    ``reviews`` is the stored reviews_by_product table or rated flow B rows
+    (repeats allowed). The first ``limit`` (rating, review id) keys of each
+    product are cut with ``dense_rank`` before anything else, a cut Spark
+    applies inside each task before the shuffle too, so a product with a tenth
+    of all reviews ships at most ``limit`` keys per task; only those rows are
+    de-duplicated by key and listed.
     """
-    w = Window.partitionBy("product_id").orderBy(F.col("star_rating").asc(), F.col("review_id").asc())
-    first = reviews_by_product.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= limit)
-    listed = first.groupBy("product_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.struct(*REVIEW_RECORD_COLUMNS).alias("r")))).alias("_l")
+    order = [F.col("star_rating").asc(), F.col("review_id").asc()]
+    first = reviews.withColumn("_rank", F.dense_rank().over(Window.partitionBy("product_id").orderBy(*order))).where(
+        F.col("_rank") <= limit
+    )
+    key = ["product_id", "star_rating", "review_id"]
+    others = ["customer_id", "review_headline", "review_body"]
+    unique = first.groupBy(*key, "_rank").agg(F.max(F.struct(*others)).alias("_row"))
+    listed = unique.groupBy("product_id").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    F.col("_rank"),
+                    F.struct(
+                        "review_id", "product_id", "star_rating", F.col("_row.customer_id").alias("customer_id"),
+                        F.col("_row.review_headline").alias("review_headline"), F.col("_row.review_body").alias("review_body"),
+                    ).alias("r"),
+                )
+            )
+        ).alias("_l")
     )
     return listed.select("product_id", F.to_json(F.transform("_l", lambda x: x["r"]), JSON_OPTIONS).alias("payload"))
 

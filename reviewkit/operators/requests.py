@@ -15,13 +15,7 @@ from reviewkit.operators.rankings import ranking_order
 from reviewkit.schema import REVIEW_RECORD_COLUMNS
 
 LOOKUP_ROUTES = ("reviews_by_product", "reviews_by_product_rating", "reviews_by_customer")
-# Ranking routes, the daily table kind each reads, and the label its rows carry.
-RANKING_ROUTES = {
-    "top_products": ("product", None),
-    "most_productive": ("verified", None),
-    "haters": ("hater", "hater"),
-    "backers": ("backer", "backer"),
-}
+RANKING_ROUTES = ("top_products", "most_productive", "haters", "backers")
 BOUNDED_SIZE_ROUTES = ("top_products", "most_productive")
 MAX_BOUNDED_SIZE = 100
 DEFAULT_SIZE = 10
@@ -91,15 +85,32 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 # --- lookups -------------------------------------------------------------------------------------
 
 
-def _first_per_key(rows: DataFrame, key: list[str], order: list[Column], limit: int) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(*order)
-    return rows.withColumn("position", F.row_number().over(w)).where(F.col("position") <= limit)
+def _first_per_key(rows: DataFrame, key: list[str], order: list[Column], limit: int, unique: list[str]) -> DataFrame:
+    """The first ``limit`` distinct ``unique`` keys per ``key`` in ``order``, numbered.
+
+    Rows are cut with ``dense_rank`` first (Spark applies the cut inside each
+    task before the shuffle too), so only the first keys of a hot product are
+    de-duplicated and numbered.
+    """
+    first = rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*key).orderBy(*order))).where(
+        F.col("_rank") <= limit
+    )
+    others = [c for c in first.columns if c not in unique and c != "_rank"]
+    one = first.groupBy(*unique).agg(F.max(F.struct(*others)).alias("_row")).select(
+        *unique, *[F.col(f"_row.{c}").alias(c) for c in others]
+    )
+    return one.withColumn("position", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
 
 
 def answer_lookup_requests(
     requests: DataFrame, reviews_by_product: DataFrame, reviews_by_customer: DataFrame, limit: int = LOOKUP_LIMIT
 ) -> DataFrame:
-    """Rows each valid lookup request returns: (request_id, position, review record)."""
+    """Rows each valid lookup request returns: (request_id, position, review record).
+
+    The review inputs may be the stored serving tables or rated flow B rows
+    (with repeats); either way only the first ``limit`` keys per requested
+    product or customer are de-duplicated.
+    """
     valid = valid_requests(requests).where(F.col("route").isin(*LOOKUP_ROUTES))
     by_product = valid.where(F.col("route") == "reviews_by_product").select("request_id", "product_id")
     by_rating = valid.where(F.col("route") == "reviews_by_product_rating").select(
@@ -113,6 +124,7 @@ def answer_lookup_requests(
         ["product_id"],
         [F.col("star_rating").asc(), F.col("review_id").asc()],
         limit,
+        ["product_id", "star_rating", "review_id"],
     )
     rating_keys = by_rating.select("product_id", "rating").distinct()
     rating_rows = _first_per_key(
@@ -122,12 +134,14 @@ def answer_lookup_requests(
         ["product_id", "rating"],
         [F.col("review_id").asc()],
         limit,
+        ["product_id", "rating", "star_rating", "review_id"],
     )
     customer_rows = _first_per_key(
         reviews_by_customer.join(by_customer.select("customer_id").distinct(), "customer_id", "left_semi"),
         ["customer_id"],
         [F.col("review_id").asc()],
         limit,
+        ["customer_id", "review_id"],
     )
     out = ["request_id", F.col("position").cast("int").alias("position"), *REVIEW_RECORD_COLUMNS]
     return (
@@ -151,50 +165,71 @@ def ranking_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_ranking_requests(requests: DataFrame, daily_tables: dict[str, DataFrame]) -> DataFrame:
+def route_daily_counts(clean: DataFrame) -> DataFrame:
+    """The four daily tables the ranking routes read, stacked: (route, review_date, id, review_count).
+
+    One aggregate over the cleaned rows: each row is tagged with every route
+    whose rule it meets (products always; customers when verified, 1-2 or
+    4-5 stars), then grouped by (route, review_date, id).
+    """
+    tags = F.array(
+        F.struct(F.lit("top_products").alias("route"), F.col("product_id").alias("id")),
+        F.when(F.col("verified_purchase") == 1, F.struct(F.lit("most_productive").alias("route"), F.col("customer_id").alias("id"))),
+        F.when(F.col("star_rating").isin(1, 2), F.struct(F.lit("haters").alias("route"), F.col("customer_id").alias("id"))),
+        F.when(F.col("star_rating").isin(4, 5), F.struct(F.lit("backers").alias("route"), F.col("customer_id").alias("id"))),
+    )
+    tagged = clean.select("review_date", F.inline(F.filter(tags, lambda t: t.isNotNull())))
+    return tagged.groupBy("route", "review_date", "id").agg(F.count(F.lit(1)).alias("review_count"))
+
+
+def answer_ranking_requests(requests: DataFrame, route_daily: DataFrame) -> DataFrame:
     """Rows each valid ranking request returns: (request_id, position, id, review_count, activity_type).
 
-    ``daily_tables`` maps 'product', 'verified', 'hater' and 'backer' to the
-    daily count tables (id column named ``id``). Each distinct period of a
-    route is ranked once: its days are listed, equi-joined to the daily
-    table, summed per id, numbered in serving order, then joined back to the
-    requests with their own limits.
+    ``route_daily`` is ``route_daily_counts`` (or the four stored daily tables
+    stacked the same way). Each distinct (route, period) is ranked once: its
+    days are listed, equi-joined to the daily rows of that route, summed per
+    id and numbered in serving order; the answers are joined back to the
+    requests with their own limits. When no request asks for a negative
+    limit, each period is cut to the largest requested size with a literal
+    ``row_number`` bound, which Spark also applies inside each task before
+    the shuffle, so a long period never moves all of its ids to one task.
     """
     asked = ranking_requests(requests)
-    answers = []
-    for route, (kind, label) in RANKING_ROUTES.items():
-        mine = asked.where(F.col("route") == route)
-        periods = mine.select("start", "end").distinct().where(F.col("start") <= F.col("end"))
-        days = periods.select("start", "end", F.explode(F.sequence("start", "end")).alias("review_date"))
-        daily = daily_tables[kind]
-        totals = (
-            days.join(daily, "review_date")
-            .groupBy("start", "end", "id")
-            .agg(F.sum("review_count").cast("bigint").alias("total"), F.min("review_date").alias("first_day"))
-        )
-        w = Window.partitionBy("start", "end").orderBy(*ranking_order("id"))
-        everything = Window.partitionBy("start", "end")
-        ranked = totals.withColumn("position", F.row_number().over(w)).withColumn(
-            "ranked_rows", F.count(F.lit(1)).over(everything)
-        )
-        keep = F.when(F.col("size") >= 0, F.col("position") <= F.col("size")).otherwise(
-            F.col("position") <= F.col("ranked_rows") + F.col("size")
-        )
-        answers.append(
-            mine.join(ranked, ["start", "end"])
-            .where(keep)
-            .select(
-                "request_id",
-                F.col("position").cast("int").alias("position"),
-                "id",
-                F.col("total").alias("review_count"),
-                F.lit(label).cast("string").alias("activity_type"),
-            )
+    sizes = asked.agg(F.max("size").alias("largest"), F.min("size").alias("smallest")).first()
+    if sizes is None or sizes["largest"] is None:
+        largest, smallest = 0, 0
+    else:
+        largest, smallest = int(sizes["largest"]), int(sizes["smallest"])
+    periods = asked.select("route", "start", "end").distinct().where(F.col("start") <= F.col("end"))
+    days = periods.select("route", "start", "end", F.explode(F.sequence("start", "end")).alias("review_date"))
+    period_key = ["route", "start", "end"]
+    totals = (
+        days.join(route_daily, ["route", "review_date"])
+        .groupBy(*period_key, "id")
+        .agg(F.sum("review_count").cast("bigint").alias("total"), F.min("review_date").alias("first_day"))
+    )
+    w = Window.partitionBy(*period_key).orderBy(*ranking_order("id"))
+    ranked = totals.withColumn("position", F.row_number().over(w))
+    if smallest >= 0:
+        ranked = ranked.where(F.col("position") <= F.lit(max(largest, 0))).withColumn("ranked_rows", F.lit(None).cast("bigint"))
+    else:
+        counts = totals.groupBy(*period_key).agg(F.count(F.lit(1)).alias("ranked_rows"))
+        ranked = ranked.join(counts, period_key)
+    keep = F.when(F.col("size") >= 0, F.col("position") <= F.col("size")).otherwise(
+        F.col("position") <= F.col("ranked_rows") + F.col("size")
+    )
+    label = F.when(F.col("route") == "haters", F.lit("hater")).when(F.col("route") == "backers", F.lit("backer"))
+    return (
+        asked.join(ranked, period_key)
+        .where(keep)
+        .select(
+            "request_id",
+            F.col("position").cast("int").alias("position"),
+            "id",
+            F.col("total").alias("review_count"),
+            label.cast("string").alias("activity_type"),
         )
-    result = answers[0]
-    for more in answers[1:]:
-        result = result.unionByName(more)
-    return result
+    )
 
 
 # --- cache replays -------------------------------------------------------------------------------

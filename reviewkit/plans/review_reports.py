@@ -277,7 +277,7 @@ def changed_rating_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the JSON list of its first 50 reviews in serving order."""
-    return payloads.encode_review_lists(reviews_by_product_table(spark, data_dir))
+    return payloads.encode_review_lists(_clean(spark, data_dir).where(F.col("star_rating").isNotNull()))
 
 
 def encode_daily_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,24 +306,13 @@ def validate_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_review_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every valid lookup request, from serving tables built from the export."""
-    clean = _clean(spark, data_dir)
-    return requests_ops.answer_lookup_requests(
-        read_api_requests(spark, data_dir),
-        serving.reviews_by_product_table(clean),
-        serving.reviews_by_customer_table(clean),
-    )
+    rated = _clean(spark, data_dir).where(F.col("star_rating").isNotNull())
+    return requests_ops.answer_lookup_requests(read_api_requests(spark, data_dir), rated, rated)
 
 
 def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every valid ranking request over its own period."""
-    clean = _clean(spark, data_dir)
-    daily = {
-        "product": summaries.daily_product_counts(clean).withColumnRenamed("product_id", "id"),
-        **{
-            k: summaries.daily_customer_counts(clean, k).withColumnRenamed("customer_id", "id")
-            for k in ("verified", "hater", "backer")
-        },
-    }
+    daily = requests_ops.route_daily_counts(_clean(spark, data_dir))
     return requests_ops.answer_ranking_requests(read_api_requests(spark, data_dir), daily)
 
 

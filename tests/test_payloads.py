@@ -46,3 +46,23 @@ def test_malformed_payload_is_set_aside(spark):
     bad = spark.createDataFrame([(D, "[{"), (D, "not json"), (D, '[{"product_id": "a", "review_count": 1}]')], "review_date date, payload string")
     decoded, malformed = payloads.decode_product_lists(bad)
     assert decoded.count() == 1 and malformed.count() == 2
+
+
+def test_review_lists_equal_first_fifty_of_serving_table(spark, odd_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from reviewkit.plans import review_reports as reports
+
+    encoded = reports.encode_review_lists(spark, odd_dir)
+    decoded, malformed = payloads.decode_review_lists(encoded)
+    table = reports.reviews_by_product_table(spark, odd_dir)
+    w = Window.partitionBy("product_id").orderBy("star_rating", "review_id")
+    expected = (
+        table.withColumn("position", F.row_number().over(w))
+        .where("position <= 50")
+        .select("product_id", "position", "review_id", F.col("product_id").alias("p2"), "star_rating", "customer_id", "review_headline", "review_body")
+    )
+    got = decoded.select("product_id", "position", "review_id", F.col("product_id").alias("p2"), "star_rating", "customer_id", "review_headline", "review_body")
+    assert malformed.count() == 0
+    assert sorted(got.collect()) == sorted(expected.collect())

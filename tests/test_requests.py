@@ -41,3 +41,19 @@ def test_each_rule(spark):
     )
     got = {r["request_id"]: r["valid"] for r in validate_requests(df).collect()}
     assert got == {r[0]: r[8] for r in ROWS}
+
+
+def test_ranking_answers_without_negative_limits_use_the_cut(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from reviewkit.operators import requests as ops
+    from reviewkit.plans import review_reports as reports
+    from reviewkit.sources.tables import read_api_requests
+
+    requests = read_api_requests(spark, odd_dir)
+    positive = requests.where(F.col("n").isNull() | ~F.col("n").startswith("-"))
+    daily = ops.route_daily_counts(reports.clean_all_reviews(spark, odd_dir))
+    cut = ops.answer_ranking_requests(positive, daily)
+    full = reports.answer_ranking_requests(spark, odd_dir).join(positive.select("request_id"), "request_id", "left_semi")
+    assert sorted(cut.collect()) == sorted(full.collect())
+    assert "WindowGroupLimit" in cut._jdf.queryExecution().executedPlan().toString()
