@@ -94,13 +94,16 @@ def decode_customer_maps(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def decode_review_lists(payloads: DataFrame, key: str = "product_id") -> tuple[DataFrame, DataFrame]:
-    """(key, position, review record) rows, and the payload rows that did not parse."""
+    """(list_key, position, review record) rows, and the payload rows that did not parse.
+
+    ``list_key`` is the payload row's ``key`` value (the product of a product's list).
+    """
     parsed = _parsed(payloads, REVIEW_LIST)
     rows = parsed.where(F.col("_parsed").isNotNull()).select(
-        F.col(key).alias("_key"), F.posexplode("_parsed").alias("_p", "_r")
+        F.col(key).alias("list_key"), F.posexplode("_parsed").alias("_p", "_r")
     )
     rows = rows.select(
-        F.col("_key").alias(key),
+        "list_key",
         (F.col("_p") + 1).cast("int").alias("position"),
         *[F.col(f"_r.{c}").alias(c) for c in REVIEW_RECORD_COLUMNS],
     )

@@ -63,6 +63,6 @@ def test_review_lists_equal_first_fifty_of_serving_table(spark, odd_dir):
         .where("position <= 50")
         .select("product_id", "position", "review_id", F.col("product_id").alias("p2"), "star_rating", "customer_id", "review_headline", "review_body")
     )
-    got = decoded.select("product_id", "position", "review_id", F.col("product_id").alias("p2"), "star_rating", "customer_id", "review_headline", "review_body")
+    got = decoded.select(F.col("list_key").alias("product_id"), "position", "review_id", F.col("product_id").alias("p2"), "star_rating", "customer_id", "review_headline", "review_body")
     assert malformed.count() == 0
     assert sorted(got.collect()) == sorted(expected.collect())
