@@ -7,6 +7,13 @@ highest committed version. So a write that stops partway leaves the previous
 version current, a restarted job simply writes the next version, and a plan
 never overwrites the folder it is reading.
 
+Tables partitioned by month keep versions per month instead: each month has
+its own folder of numbered versions, and a write replaces only the months its
+rows touch. A batch of recent reviews (plus a few late ones) thus rewrites a
+few months, not the whole table. One write stages all touched months at
+once, then moves each into place as that month's next version and marks it
+committed.
+
 Two write modes mirror the stores this replaces:
 
 * ``upsert``: a new row replaces the stored row with the same key; stored rows
@@ -18,6 +25,7 @@ Two write modes mirror the stores this replaces:
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,6 +36,7 @@ from pyspark.sql.types import StructType
 from reviewkit.functions.dates import review_month
 
 _VERSION = re.compile(r"^v(\d{8})$")
+_MONTH_DIR = re.compile(r"^review_month=(.+)$")
 
 
 @dataclass(frozen=True)
@@ -35,9 +44,9 @@ class Layout:
     """How a table's rows are spread over files.
 
     ``range_key`` range-partitions and sorts the rows so that Parquet row-group
-    statistics let a key lookup skip most files; ``month_partitioned`` adds a
-    ``review_month`` folder level derived from ``review_date`` so a day's read
-    prunes to one month's files.
+    statistics let a key lookup skip most row groups; ``month_partitioned``
+    keeps one folder of versions per ``review_date`` month, so a day's read
+    lists one month's files and a write rewrites only the months it touches.
     """
 
     range_key: tuple[str, ...] = ()
@@ -91,38 +100,94 @@ class TableStore:
         version = self.current_version(table)
         return None if version is None else self.version_path(table, version)
 
+    # -- per-month versions -----------------------------------------------------------------
+    def _fs(self):
+        return self._fs_and_path(self.root)[0]
+
+    def _month_dirs(self, table: str) -> dict[str, str]:
+        base = self.table_path(table)
+        return {m.group(1): f"{base}/{name}" for name in self._children(base) if (m := _MONTH_DIR.match(name))}
+
+    def _folder_versions(self, folder: str) -> list[int]:
+        return sorted(int(m.group(1)) for name in self._children(folder) if (m := _VERSION.match(name)))
+
+    def _committed_in(self, folder: str) -> str | None:
+        for version in reversed(self._folder_versions(folder)):
+            path = f"{folder}/v{version:08d}"
+            if self._exists(f"{path}/_SUCCESS"):
+                return path
+        return None
+
+    def month_paths(self, table: str, months: Sequence[str] | None = None) -> list[str]:
+        """Current committed folder of each month (of the given months only, if any)."""
+        dirs = self._month_dirs(table)
+        wanted = dirs if months is None else {m: dirs[m] for m in months if m in dirs}
+        paths = [self._committed_in(folder) for folder in wanted.values()]
+        return [p for p in paths if p is not None]
+
+    def _read_months(self, table: str, schema: StructType, months: Sequence[str] | None = None) -> DataFrame:
+        paths = self.month_paths(table, months)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def _commit_month(self, table: str, month_folder_name: str, source: str | None) -> None:
+        """Make ``source`` (a staged month folder, or nothing for an empty month) the month's next version."""
+        jvm = self.spark.sparkContext._jvm
+        fs = self._fs()
+        target = f"{self.table_path(table)}/{month_folder_name}"
+        versions = self._folder_versions(target)
+        version_path = f"{target}/v{(versions[-1] + 1) if versions else 1:08d}"
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+        if source is None:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(version_path))
+        elif not fs.rename(jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(version_path)):
+            raise OSError(f"could not move {source} to {version_path}")
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{version_path}/_SUCCESS")).close()
+
+    def _write_months(self, table: str, rows: DataFrame, layout: Layout, clear_other_months: bool = False) -> list[str]:
+        """Write ``rows`` as the new content of every month they hold; returns those months."""
+        jvm = self.spark.sparkContext._jvm
+        staging = f"{self.table_path(table)}/_staging-{uuid.uuid4().hex}"
+        out = rows.withColumn("review_month", review_month("review_date"))
+        if layout.range_key:
+            out = out.repartitionByRange(*layout.range_key).sortWithinPartitions(*layout.range_key)
+        out.write.mode("overwrite").partitionBy("review_month").parquet(staging)
+        staged = {m.group(1): name for name in self._children(staging) if (m := _MONTH_DIR.match(name))}
+        for month, name in sorted(staged.items()):
+            self._commit_month(table, name, f"{staging}/{name}")
+        if clear_other_months:
+            for month in sorted(set(self._month_dirs(table)) - set(staged)):
+                self._commit_month(table, f"review_month={month}", None)
+        # The staging folder was made by this write; only its commit marker is left in it.
+        self._fs().delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        return sorted(staged)
+
+    @staticmethod
+    def _months_of(rows: DataFrame) -> list[str]:
+        """The months a set of rows touches (one small value per month)."""
+        return [r[0] for r in rows.select(review_month("review_date")).distinct().collect() if r[0] is not None]
+
     # -- reading ---------------------------------------------------------------------------
     def read(self, table: str, schema: StructType, layout: Layout = Layout()) -> DataFrame:
         """The current rows of ``table`` with ``schema``; an empty table if never written."""
+        if layout.month_partitioned:
+            return self._read_months(table, schema)
         path = self.current_path(table)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(self._stored_schema(schema, layout))
-        if layout.file_format == "json":
-            df = reader.json(path)
-        else:
-            df = reader.parquet(path)
+        reader = self.spark.read.schema(schema)
+        df = reader.json(path) if layout.file_format == "json" else reader.parquet(path)
         return df.select(*schema.fieldNames())
 
     def read_day(self, table: str, schema: StructType, day, layout: Layout) -> DataFrame:
-        """One day's rows of a month-partitioned table: reads that month's files only."""
-        df = self.read(table, schema, layout) if not layout.month_partitioned else self._read_month_partitioned(table, schema, layout)
-        cond = F.col("review_date") == F.lit(day)
+        """One day's rows. A month-partitioned table reads that month's current files only."""
         if layout.month_partitioned:
-            cond = (F.col("review_month") == review_month(F.lit(day))) & cond
-        return df.where(cond).select(*schema.fieldNames())
-
-    def _read_month_partitioned(self, table: str, schema: StructType, layout: Layout) -> DataFrame:
-        path = self.current_path(table)
-        if path is None:
-            return self.spark.createDataFrame([], self._stored_schema(schema, layout))
-        return self.spark.read.schema(self._stored_schema(schema, layout)).parquet(path)
-
-    @staticmethod
-    def _stored_schema(schema: StructType, layout: Layout) -> StructType:
-        if layout.month_partitioned and "review_month" not in schema.fieldNames():
-            return StructType(list(schema.fields)).add("review_month", "string")
-        return schema
+            month = day.strftime("%Y-%m")
+            df = self._read_months(table, schema, [month])
+        else:
+            df = self.read(table, schema, layout)
+        return df.where(F.col("review_date") == F.lit(day))
 
     # -- writing ---------------------------------------------------------------------------
     def _write_version(self, table: str, rows: DataFrame, layout: Layout) -> int:
@@ -130,46 +195,64 @@ class TableStore:
         version = (taken[-1] + 1) if taken else 1
         path = self.version_path(table, version)
         out = rows
-        if layout.month_partitioned:
-            out = out.withColumn("review_month", review_month("review_date"))
         if layout.range_key:
             out = out.repartitionByRange(*layout.range_key).sortWithinPartitions(*layout.range_key)
         writer = out.write.mode("overwrite")
-        if layout.month_partitioned:
-            writer = writer.partitionBy("review_month")
         if layout.file_format == "json":
             writer.option("ignoreNullFields", "false").json(path)
         else:
             writer.parquet(path)
         return version
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> int:
-        """Make ``rows`` the whole table; returns the new version number."""
-        return self._write_version(table, rows, layout)
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Make ``rows`` the whole table."""
+        if layout.month_partitioned:
+            self._write_months(table, rows, layout, clear_other_months=True)
+        else:
+            self._write_version(table, rows, layout)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = Layout()) -> int:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = Layout()) -> None:
         """Replace stored rows by key with ``rows`` (unique on ``key``); keep other stored rows.
 
         The merge is an anti join of the stored rows against the new keys plus
-        the new rows, written as a new version. Re-applying the same rows
-        yields the same table.
+        the new rows, written as a new version (of the touched months only, for
+        a month-partitioned table). Re-applying the same rows yields the same
+        table.
         """
         schema = rows.schema
-        stored = self.read(table, schema, layout)
+        if layout.month_partitioned:
+            months = self._months_of(rows)
+            if not months:
+                return
+            stored = self._read_months(table, schema, months)
+        else:
+            stored = self.read(table, schema, layout)
         merged = stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
-        return self._write_version(table, merged, layout)
+        if layout.month_partitioned:
+            self._write_months(table, merged, layout)
+        else:
+            self._write_version(table, merged, layout)
 
-    def replace_partitions(self, table: str, rows: DataFrame, by: Sequence[str], layout: Layout = Layout()) -> int:
+    def replace_partitions(self, table: str, rows: DataFrame, by: Sequence[str], layout: Layout = Layout()) -> None:
         """Replace every stored row whose ``by`` values occur in ``rows`` with ``rows``' rows.
 
         Used to recount whole days: all stored rows of a touched day go, the
         day's recount comes in.
         """
         schema = rows.schema
-        stored = self.read(table, schema, layout)
         touched = rows.select(*by).distinct()
+        if layout.month_partitioned:
+            months = self._months_of(rows)
+            if not months:
+                return
+            stored = self._read_months(table, schema, months)
+        else:
+            stored = self.read(table, schema, layout)
         merged = stored.join(touched, list(by), "left_anti").unionByName(rows)
-        return self._write_version(table, merged, layout)
+        if layout.month_partitioned:
+            self._write_months(table, merged, layout)
+        else:
+            self._write_version(table, merged, layout)
 
     def count(self, table: str, schema: StructType, layout: Layout = Layout()) -> int:
         return self.read(table, schema, layout).count()

@@ -89,12 +89,29 @@ def test_day_read_prunes_to_one_month(spark, scratch):
     store.upsert(table.name, rows, table.key, table.layout)
     day = jobs.read_daily_counts_for_day(store, table, DAY)
     plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(review_month" in plan and "2015-08" in plan
+    files = day.inputFiles()
+    assert files and all("review_month=2015-08" in f for f in files)
     assert "PushedFilters" in plan and "review_date" in plan
     assert [(r["product_id"], r["review_count"]) for r in day.collect()] == [("a", 2)]
     assert jobs.read_daily_counts_for_day(store, table, dt.date(2020, 1, 1)).count() == 0
 
 
+def test_upsert_rewrites_only_touched_months(spark, scratch):
+    store = TableStore(spark, scratch)
+    table = jobs.PRODUCT_COUNTS
+    schema = "review_date date, product_id string, review_count long"
+    rows = spark.createDataFrame([(DAY, "a", 2), (dt.date(2015, 9, 1), "b", 1)], schema)
+    store.upsert(table.name, rows, table.key, table.layout)
+    before = store.month_paths(table.name, ["2015-08", "2015-09"])
+    store.upsert(table.name, spark.createDataFrame([(dt.date(2015, 9, 2), "c", 4)], schema), table.key, table.layout)
+    after = store.month_paths(table.name, ["2015-08", "2015-09"])
+    assert after[0] == before[0] and after[1] != before[1]
+    got = sorted((str(r["review_date"]), r["product_id"], r["review_count"]) for r in jobs.read_serving_table(store, table).collect())
+    assert got == [("2015-08-30", "a", 2), ("2015-09-01", "b", 1), ("2015-09-02", "c", 4)]
+    store.replace(table.name, spark.createDataFrame([(dt.date(2015, 9, 3), "d", 1)], schema), table.layout)
+    assert [r["product_id"] for r in jobs.read_serving_table(store, table).collect()] == ["d"]
+
+
 def test_layout_without_month_reads_plainly(spark, scratch):
     store = TableStore(spark, scratch)
     df = spark.createDataFrame([("x", 1)], "k string, v long")
