@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewkit.operators.lookups import first_reviews_per_key
 from reviewkit.operators.rankings import ranking_order
 from reviewkit.schema import REVIEW_RECORD_COLUMNS
 
@@ -85,23 +86,6 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 # --- lookups -------------------------------------------------------------------------------------
 
 
-def _first_per_key(rows: DataFrame, key: list[str], order: list[Column], limit: int, unique: list[str]) -> DataFrame:
-    """The first ``limit`` distinct ``unique`` keys per ``key`` in ``order``, numbered.
-
-    Rows are cut with ``dense_rank`` first (Spark applies the cut inside each
-    task before the shuffle too), so only the first keys of a hot product are
-    de-duplicated and numbered.
-    """
-    first = rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*key).orderBy(*order))).where(
-        F.col("_rank") <= limit
-    )
-    others = [c for c in first.columns if c not in unique and c != "_rank"]
-    one = first.groupBy(*unique).agg(F.max(F.struct(*others)).alias("_row")).select(
-        *unique, *[F.col(f"_row.{c}").alias(c) for c in others]
-    )
-    return one.withColumn("position", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-
-
 def answer_lookup_requests(
     requests: DataFrame, reviews_by_product: DataFrame, reviews_by_customer: DataFrame, limit: int = LOOKUP_LIMIT
 ) -> DataFrame:
@@ -119,7 +103,7 @@ def answer_lookup_requests(
     by_customer = valid.where(F.col("route") == "reviews_by_customer").select("request_id", "customer_id")
 
     # Each distinct key's first rows, computed once however many requests ask for it.
-    product_rows = _first_per_key(
+    product_rows = first_reviews_per_key(
         reviews_by_product.join(by_product.select("product_id").distinct(), "product_id", "left_semi"),
         ["product_id"],
         [F.col("star_rating").asc(), F.col("review_id").asc()],
@@ -127,7 +111,7 @@ def answer_lookup_requests(
         ["product_id", "star_rating", "review_id"],
     )
     rating_keys = by_rating.select("product_id", "rating").distinct()
-    rating_rows = _first_per_key(
+    rating_rows = first_reviews_per_key(
         reviews_by_product.withColumn("rating", F.col("star_rating").cast("bigint")).join(
             rating_keys, ["product_id", "rating"], "left_semi"
         ),
@@ -136,7 +120,7 @@ def answer_lookup_requests(
         limit,
         ["product_id", "rating", "star_rating", "review_id"],
     )
-    customer_rows = _first_per_key(
+    customer_rows = first_reviews_per_key(
         reviews_by_customer.join(by_customer.select("customer_id").distinct(), "customer_id", "left_semi"),
         ["customer_id"],
         [F.col("review_id").asc()],

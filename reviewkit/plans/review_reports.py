@@ -41,6 +41,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_all_rows(_raw(spark, data_dir))
 
 
+def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow B rows with an integer rating: the rows the review tables are made of."""
+    return _clean(spark, data_dir).where(F.col("star_rating").isNotNull())
+
+
 def _verified(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_verified_rows(_raw(spark, data_dir))
 
@@ -166,17 +171,17 @@ def reviews_by_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_for_product(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT, limit: int = 50) -> DataFrame:
-    return lookups.reviews_for_product(reviews_by_product_table(spark, data_dir), product_id, limit)
+    return lookups.reviews_for_product(_rated(spark, data_dir), product_id, limit)
 
 
 def reviews_for_product_rating(
     spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT, star_rating: int = 5, limit: int = 50
 ) -> DataFrame:
-    return lookups.reviews_for_product_rating(reviews_by_product_table(spark, data_dir), product_id, star_rating, limit)
+    return lookups.reviews_for_product_rating(_rated(spark, data_dir), product_id, star_rating, limit)
 
 
 def reviews_for_customer(spark: SparkSession, data_dir: str, customer_id: str = DEFAULT_CUSTOMER, limit: int = 50) -> DataFrame:
-    return lookups.reviews_for_customer(reviews_by_customer_table(spark, data_dir), customer_id, limit)
+    return lookups.reviews_for_customer(_rated(spark, data_dir), customer_id, limit)
 
 
 def daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +282,7 @@ def changed_rating_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the JSON list of its first 50 reviews in serving order."""
-    return payloads.encode_review_lists(_clean(spark, data_dir).where(F.col("star_rating").isNotNull()))
+    return payloads.encode_review_lists(_rated(spark, data_dir))
 
 
 def encode_daily_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +311,7 @@ def validate_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_review_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every valid lookup request, from serving tables built from the export."""
-    rated = _clean(spark, data_dir).where(F.col("star_rating").isNotNull())
+    rated = _rated(spark, data_dir)
     return requests_ops.answer_lookup_requests(read_api_requests(spark, data_dir), rated, rated)
 
 
