@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,12 +61,3 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder below the shared work folder."""
     base = shared_work_dir(spark).rstrip("/")
     return f"{base}/reviewkit-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
