@@ -221,6 +221,10 @@ class TableStore:
         """
         schema = rows.schema
         if layout.month_partitioned:
+            if not self._month_dirs(table):
+                # Nothing stored yet: the new rows are the table.
+                self._write_months(table, rows, layout)
+                return
             months = self._months_of(rows)
             if not months:
                 return
