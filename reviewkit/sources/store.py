@@ -14,7 +14,7 @@ few months, not the whole table. One write stages all touched months at
 once, then moves each into place as that month's next version and marks it
 committed.
 
-Two write modes mirror the stores this replaces:
+Two write modes:
 
 * ``upsert``: a new row replaces the stored row with the same key; stored rows
   with other keys stay (a wide-column store's append).
