@@ -28,6 +28,7 @@ from reviewkit.schema import (
     REVIEWS_BY_PRODUCT_KEY,
 )
 from reviewkit.sources.cleaned_csv import read_cleaned_csv, write_cleaned_csv
+from reviewkit.sources.csv_records import read_csv_folder
 from reviewkit.sources.store import Layout, TableStore
 
 log = logging.getLogger(__name__)
@@ -36,22 +37,19 @@ log = logging.getLogger(__name__)
 
 
 def read_raw_input(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """The raw review export with every field as text: a CSV folder or file, or Parquet."""
+    """The raw review export with every field as text: CSV files, or Parquet.
+
+    CSV files are read with each file's own header and RFC 4180 quoting, split
+    across tasks like any text file (``reviewkit.sources.csv_records``);
+    records with a wrong field count are left out (see ``read_csv_folder``
+    for the quarantine).
+    """
     fmt = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "parquet":
         df = spark.read.parquet(path)
         return df.select(*[F.col(c).cast("string") for c in REVIEW_COLUMNS])
     if fmt == "csv":
-        df = (
-            spark.read.option("header", "true")
-            .option("multiLine", "true")
-            .option("escape", '"')
-            .csv(path)
-        )
-        present = set(df.columns)
-        return df.select(
-            *[(F.col(c) if c in present else F.lit(None)).cast("string").alias(c) for c in REVIEW_COLUMNS]
-        )
+        return read_csv_folder(spark, path).records.select(*REVIEW_COLUMNS)
     raise ValueError(f"unsupported raw input format {fmt!r}")
 
 
