@@ -51,3 +51,38 @@ def test_exactly_ttl_later_is_a_miss_and_ties_follow_id(spark):
     df = spark.createDataFrame(rows, "request_id long, cache_key string, requested_at timestamp")
     got = {r["request_id"]: r["hit"] for r in replay_ttl_cache(df, "cache_key", "requested_at", ["request_id"]).collect()}
     assert got == {1: False, 2: True, 3: True, 4: False, 5: True, 6: False}
+
+
+def test_day_cache_reads_share_keys_across_sizes(spark):
+    from reviewkit.operators.requests import day_cache_reads
+
+    base = dt.datetime(2025, 1, 1, 12, 0)
+    # Made-up ranking requests: overlapping periods, different sizes, one reversed period.
+    rows = [
+        (1, base, "top_products", "2024-01-01", "2024-01-03", "10"),
+        (2, base + dt.timedelta(seconds=10), "top_products", "2024-01-02", "2024-01-04", "20"),
+        (3, base + dt.timedelta(seconds=400), "top_products", "2024-01-03", "2024-01-03", None),
+        (4, base + dt.timedelta(seconds=20), "haters", "2024-01-01", "2024-01-01", "-2"),
+        (5, base + dt.timedelta(seconds=30), "backers", "2024-01-05", "2024-01-01", None),
+    ]
+    df = spark.createDataFrame(
+        [(r[0], r[1], r[2], None, None, None, r[3], r[4], r[5]) for r in rows],
+        "request_id long, requested_at timestamp, route string, product_id string, customer_id string, "
+        "star_rating string, start_date string, end_date string, n string",
+    )
+    reads = day_cache_reads(df)
+    got = {
+        (r["request_id"], str(r["review_date"])): (r["cache_key"], r["hit"])
+        for r in replay_ttl_cache(reads, "cache_key", "requested_at", ["request_id", "review_date"]).collect()
+    }
+    key = "product_review_counts_by_date:"
+    assert got == {
+        (1, "2024-01-01"): (key + "2024-01-01", False),
+        (1, "2024-01-02"): (key + "2024-01-02", False),
+        (1, "2024-01-03"): (key + "2024-01-03", False),
+        (2, "2024-01-02"): (key + "2024-01-02", True),
+        (2, "2024-01-03"): (key + "2024-01-03", True),
+        (2, "2024-01-04"): (key + "2024-01-04", False),
+        (3, "2024-01-03"): (key + "2024-01-03", False),
+        (4, "2024-01-01"): ("haters_counts:2024-01-01", False),
+    }
