@@ -66,30 +66,38 @@ def records_from_lines(lines: DataFrame, file_cols: Sequence[str], block: str, s
     ``lines`` holds one row per physical line; ``file_cols`` identify the
     file, ``block`` a contiguous run of its lines (a file split) and ``seq``
     the line order inside the block. Returns ``file_cols``, ``block``,
-    ``seq`` (of the record's first line) and ``record``, the lines of the
-    record joined by line feeds.
+    ``seq`` and ``line_no`` (1-based, in its file) of the record's first line,
+    and ``record``, the lines of the record joined by line feeds.
     """
     files = list(file_cols)
     per_block = files + [block]
     marked = lines.withColumn("_p", _quote_parity(F.col(line)))
 
-    # Parity of whole blocks, and of all blocks before each block of a file.
-    block_parity = marked.groupBy(*per_block).agg((F.sum("_p") % 2).cast("int").alias("_bp"))
+    # Parity and line count of whole blocks, and of all blocks before each block of a file.
+    block_parity = marked.groupBy(*per_block).agg(
+        (F.sum("_p") % 2).cast("int").alias("_bp"), F.count(F.lit(1)).alias("_bn")
+    )
     earlier_blocks = Window.partitionBy(*files).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     block_offsets = block_parity.select(
-        *per_block, (F.coalesce(F.sum("_bp").over(earlier_blocks), F.lit(0)) % 2).cast("int").alias("_before_block")
+        *per_block,
+        (F.coalesce(F.sum("_bp").over(earlier_blocks), F.lit(0)) % 2).cast("int").alias("_before_block"),
+        F.coalesce(F.sum("_bn").over(earlier_blocks), F.lit(0)).alias("_lines_before"),
     )
 
     earlier_lines = Window.partitionBy(*per_block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    with_state = marked.join(block_offsets, per_block).withColumn(
-        "_open",
-        ((F.col("_before_block") + F.coalesce(F.sum("_p").over(earlier_lines), F.lit(0))) % 2).cast("int"),
+    with_state = (
+        marked.join(block_offsets, per_block)
+        .withColumn(
+            "_open",
+            ((F.col("_before_block") + F.coalesce(F.sum("_p").over(earlier_lines), F.lit(0))) % 2).cast("int"),
+        )
+        .withColumn("_line_no", F.col("_lines_before") + F.count(F.lit(1)).over(earlier_lines) + 1)
     )
     starts = F.col("_open") == 0
 
     # Records on one line need no grouping.
     single = with_state.where(starts & (F.col("_p") == 0)).select(
-        *per_block, F.col(seq).alias(seq), F.col(line).alias("record")
+        *per_block, F.col(seq).alias(seq), F.col("_line_no").alias("line_no"), F.col(line).alias("record")
     )
 
     # Multi-line records: every line takes the position of the latest start at or before it.
@@ -104,12 +112,14 @@ def records_from_lines(lines: DataFrame, file_cols: Sequence[str], block: str, s
     )
     multi = multi.join(carried, per_block, "left").withColumn("_rid", F.coalesce("_start", "_carried"))
     grouped = multi.where(F.col("_rid").isNotNull()).groupBy(*files, "_rid").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(block).alias("b"), F.col(seq).alias("s"), F.col(line).alias("l")))).alias("_lines")
+        F.array_sort(F.collect_list(F.struct(F.col(block).alias("b"), F.col(seq).alias("s"), F.col(line).alias("l")))).alias("_lines"),
+        F.min("_line_no").alias("line_no"),
     )
     joined = grouped.select(
         *files,
         F.col("_rid.b").alias(block),
         F.col("_rid.s").alias(seq),
+        "line_no",
         F.array_join(F.transform("_lines", lambda x: x["l"]), "\n").alias("record"),
     )
     return single.unionByName(joined)
@@ -167,6 +177,7 @@ def parse_records(
         *files,
         block,
         seq,
+        "line_no",
         "record",
         F.when(F.col("_raw").isNull(), F.lit("unbalanced_quotes"))
         .when(F.col("_names").isNull(), F.lit("no_header"))
@@ -208,4 +219,4 @@ def read_csv_lines_table(lines: DataFrame, columns: Sequence[str] = REVIEW_COLUM
     records = records_from_lines(distinct, ["file_id"], "_block", "_seq")
     headers = first_lines(distinct, ["file_id"], "_block", "_seq")
     read = parse_records(records, headers, ["file_id"], "_block", "_seq", columns)
-    return CsvRead(read.records.drop("_block", "_seq"), read.quarantine.withColumnRenamed("_seq", "line_no"))
+    return CsvRead(read.records.drop("_block", "_seq"), read.quarantine.drop("_block", "_seq"))

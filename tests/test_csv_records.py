@@ -81,3 +81,9 @@ def test_lines_table_matches_python_csv(spark, sf001):
     got = sorted((tuple(r[c] for c in REVIEW_COLUMNS) for r in read.records.collect()), key=repr)
     assert got == expected
     assert read.quarantine.count() == bad
+
+
+def test_quarantine_names_file_and_line(spark, folder):
+    read = read_csv_folder(spark, folder)
+    bad = sorted((os.path.basename(r["file_path"]), r["line_no"], r["reason"]) for r in read.quarantine.collect())
+    assert bad == [("a.csv", 8, "field_count"), ("a.csv", 9, "field_count")]
