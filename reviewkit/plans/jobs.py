@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -194,11 +195,14 @@ def publish_serving_tables_job(
     Returns one row per table with its stored row count.
     """
     store = TableStore(spark, store_root)
-    clean = cleaning.clean_all_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    # The cleaned rows are written once as Parquet: each table then reads only
+    # its columns, and a lost executor costs a re-read, not a re-parse.
+    staged = f"{store.root}/_cleaned-{uuid.uuid4().hex}"
+    cleaning.clean_all_rows(raw).write.parquet(staged)
     try:
-        upsert_serving_tables(store, clean, tables)
+        upsert_serving_tables(store, spark.read.parquet(staged), tables)
     finally:
-        clean.unpersist()
+        store.remove_own_folder(staged)
     return stored_row_counts(store)
 
 

@@ -258,5 +258,12 @@ class TableStore:
         else:
             self._write_version(table, merged, layout)
 
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a scratch folder that the calling job created below this store in the same run."""
+        if not path.startswith(f"{self.root}/_"):
+            raise ValueError(f"not a scratch folder of this store: {path}")
+        jvm = self.spark.sparkContext._jvm
+        self._fs().delete(jvm.org.apache.hadoop.fs.Path(path), True)
+
     def count(self, table: str, schema: StructType, layout: Layout = Layout()) -> int:
         return self.read(table, schema, layout).count()
