@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reviewkit.functions.dates import review_month
 from reviewkit.operators import cleaning, serving, summaries
 from reviewkit.schema import (
     CLEAN_REVIEW_SCHEMA,
@@ -238,14 +239,31 @@ def apply_review_batch(store: TableStore, batch: DataFrame, batch_id: int) -> bo
     return True
 
 
+def stage_batches(store: TableStore, updates: DataFrame) -> tuple[str, list[int]]:
+    """Write the delivery rows once, partitioned by batch_id, below the store.
+
+    Each batch is then read from its own folder instead of filtering the whole
+    delivery table once per batch. Returns the folder and the batch ids in
+    increasing order.
+    """
+    staged = f"{store.root}/_batches-{uuid.uuid4().hex}"
+    updates.withColumn("batch_id", F.col("batch_id").cast("bigint")).write.partitionBy("batch_id").parquet(staged)
+    return staged, batch_ids(store.spark.read.parquet(staged))
+
+
 def apply_review_batches_job(spark: SparkSession, updates: DataFrame, store_root: str) -> DataFrame:
     """Apply every delivery batch, in increasing batch_id, to serving tables already loaded.
 
     Returns the final reviews_by_customer table.
     """
     store = TableStore(spark, store_root)
-    for batch_id in batch_ids(updates):
-        apply_review_batch(store, updates.where(F.col("batch_id") == batch_id), batch_id)
+    staged, ids = stage_batches(store, updates)
+    try:
+        batches = spark.read.parquet(staged)
+        for batch_id in ids:
+            apply_review_batch(store, batches.where(F.col("batch_id") == batch_id), batch_id)
+    finally:
+        store.remove_own_folder(staged)
     return store.read(REVIEWS_BY_CUSTOMER.name, REVIEWS_BY_CUSTOMER.schema, REVIEWS_BY_CUSTOMER.layout)
 
 
@@ -267,18 +285,32 @@ def incremental_daily_counts_job(spark: SparkSession, raw: DataFrame, updates: D
     The table is first counted from the export. Each batch, in increasing
     batch_id, then recounts every day it touches over all rows delivered so far
     (export plus batches up to this one) and replaces those days whole.
-    Returns the final stored table.
+    The cleaned deliveries are staged once, partitioned by month, so a batch's
+    recount reads only the months it touches. Returns the final stored table.
     """
     store = TableStore(spark, store_root)
     table = PRODUCT_COUNTS
-    delivered = serving.cleaned_deliveries(raw, updates)
-    base = delivered.where(F.col("batch_id").isNull())
-    store.replace(table.name, summaries.daily_product_counts(base), table.layout)
-    for batch_id in batch_ids(updates):
-        touched = delivered.where(F.col("batch_id") == batch_id).select("review_date").distinct()
-        so_far = delivered.where(F.col("batch_id").isNull() | (F.col("batch_id") <= batch_id))
-        recount = summaries.daily_product_counts(so_far.join(touched, "review_date", "left_semi"))
-        store.replace_partitions(table.name, recount, ["review_date"], table.layout)
+    staged = f"{store.root}/_deliveries-{uuid.uuid4().hex}"
+    delivered = serving.cleaned_deliveries(raw, updates).withColumn("review_month", review_month("review_date"))
+    delivered.write.partitionBy("review_month").parquet(staged)
+    try:
+        rows = spark.read.parquet(staged)
+        store.replace(table.name, summaries.daily_product_counts(rows.where(F.col("batch_id").isNull())), table.layout)
+        months_of_batch = (
+            rows.where(F.col("batch_id").isNotNull()).select("batch_id", "review_month").distinct().collect()
+        )
+        touched_months: dict[int, list[str]] = {}
+        for r in months_of_batch:
+            touched_months.setdefault(int(r["batch_id"]), []).append(r["review_month"])
+        for batch_id in sorted(touched_months):
+            months = touched_months[batch_id]
+            in_months = rows.where(F.col("review_month").isin(months))
+            touched = in_months.where(F.col("batch_id") == batch_id).select("review_date").distinct()
+            so_far = in_months.where(F.col("batch_id").isNull() | (F.col("batch_id") <= batch_id))
+            recount = summaries.daily_product_counts(so_far.join(touched, "review_date", "left_semi"))
+            store.replace_partitions(table.name, recount, ["review_date"], table.layout)
+    finally:
+        store.remove_own_folder(staged)
     return read_serving_table(store, table)
 
 
