@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewkit.functions.params import positive_size
 from reviewkit.operators.rankings import exact_kind_counts, ranking_order
-from reviewkit.plans.positions import first_rows
+from reviewkit.operators.positions import first_rows
 
 # Relative error of the returned counts: exact totals.
 STATED_RELATIVE_ERROR = 0.0

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewkit.functions.params import any_limit
-from reviewkit.plans.positions import first_rows
+from reviewkit.operators.positions import first_rows
 from reviewkit.schema import REVIEW_COLUMNS, REVIEW_RECORD_COLUMNS
 
 DEFAULT_LOOKUP_LIMIT = 50

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reviewkit.functions.dates import review_month
 from reviewkit.functions.params import any_limit, parse_period, positive_size
 from reviewkit.operators.summaries import customer_kind_condition
-from reviewkit.plans.positions import first_rows, rows_by_limit
+from reviewkit.operators.positions import first_rows, rows_by_limit
 
 DEFAULT_START = "2023-11-01"
 DEFAULT_END = "2024-01-31"

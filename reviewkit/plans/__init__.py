@@ -1 +1 @@
-"""Plan-level helpers (row numbering over a global order) and runnable jobs."""
+"""Runnable queries, batch jobs with a command line, and reference SQL."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reviewkit.plans import positions
+from reviewkit.operators import positions
 from reviewkit.plans import review_reports as reports
 
 
