@@ -347,7 +347,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     d.add_argument("--store", required=True)
     args = parser.parse_args(argv)
 
-    logging.basicConfig(level=logging.INFO)
+    logging.basicConfig(level=logging.WARNING)
+    logging.getLogger("reviewkit").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"reviewkit-{args.job}").getOrCreate()
     if args.job == "clean-verified":
         report = clean_verified_reviews_job(spark, args.input, args.output, args.single_file)
