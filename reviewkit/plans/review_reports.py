@@ -96,14 +96,17 @@ def cast_integer_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str, flow: str = "b") -> DataFrame:
+    """Raw rows with every field the flow requires present ('b' adds customer_id), unchanged."""
     return cleaning.drop_incomplete(_raw(spark, data_dir), flow)
 
 
 def filter_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose verified flag reads as the integer 1, unchanged."""
     return cleaning.filter_verified(_raw(spark, data_dir))
 
 
 def filter_valid_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose date parses under flow B's rules, with review_date as that date."""
     return cleaning.filter_valid_date(_raw(spark, data_dir))
 
 
@@ -113,22 +116,27 @@ def clean_all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_low_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow B rows rated 1 or 2 stars, verified or not."""
     return cleaning.filter_low_ratings(_clean(spark, data_dir))
 
 
 def filter_high_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow B rows rated 4 or 5 stars, verified or not."""
     return cleaning.filter_high_ratings(_clean(spark, data_dir))
 
 
 def project_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow B rows with an integer rating as six-field review records."""
     return cleaning.project_review(_clean(spark, data_dir))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: raw rows, flow A rows and flow B rows."""
     return cleaning.row_counts(_raw(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n flow A rows in a repeatable order, numbered."""
     return lookups.preview_rows(_verified(spark, data_dir), n)
 
 
@@ -136,26 +144,32 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: flow A rows and their mean rating."""
     return summaries.product_stats(_verified(spark, data_dir))
 
 
 def verified_reviews_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: flow A rows (NULL customers form one group)."""
     return summaries.verified_reviews_per_customer(_verified(spark, data_dir))
 
 
 def monthly_product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and month: flow A rows; unreadable dates form a NULL month."""
     return summaries.monthly_product_trends(_verified(spark, data_dir))
 
 
 def lookup_product_stats(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT) -> DataFrame:
+    """One product's row of the product summary."""
     return lookups.lookup_by_key(product_stats(spark, data_dir), "product_id", product_id)
 
 
 def lookup_customer_verified(spark: SparkSession, data_dir: str, customer_id: str = DEFAULT_CUSTOMER) -> DataFrame:
+    """One customer's row of the verified-review summary."""
     return lookups.lookup_by_key(verified_reviews_per_customer(spark, data_dir), "customer_id", customer_id)
 
 
 def lookup_product_trend(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT) -> DataFrame:
+    """One product's rows of the monthly trends."""
     return lookups.lookup_by_key(monthly_product_trends(spark, data_dir), "product_id", product_id)
 
 
@@ -163,40 +177,49 @@ def lookup_product_trend(spark: SparkSession, data_dir: str, product_id: str = D
 
 
 def reviews_by_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table keyed (product_id, star_rating, review_id)."""
     return serving.reviews_by_product_table(_clean(spark, data_dir))
 
 
 def reviews_by_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table keyed (customer_id, review_id)."""
     return serving.reviews_by_customer_table(_clean(spark, data_dir))
 
 
 def reviews_for_product(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT, limit: int = 50) -> DataFrame:
+    """A product's first reviews, lowest rating first, then review id."""
     return lookups.reviews_for_product(_rated(spark, data_dir), product_id, limit)
 
 
 def reviews_for_product_rating(
     spark: SparkSession, data_dir: str, product_id: str = DEFAULT_PRODUCT, star_rating: int = 5, limit: int = 50
 ) -> DataFrame:
+    """A product's first reviews with one rating, in review id order."""
     return lookups.reviews_for_product_rating(_rated(spark, data_dir), product_id, star_rating, limit)
 
 
 def reviews_for_customer(spark: SparkSession, data_dir: str, customer_id: str = DEFAULT_CUSTOMER, limit: int = 50) -> DataFrame:
+    """A customer's first reviews in review id order."""
     return lookups.reviews_for_customer(_rated(spark, data_dir), customer_id, limit)
 
 
 def daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow B reviews per day and product."""
     return summaries.daily_product_counts(_clean(spark, data_dir))
 
 
 def daily_verified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified flow B reviews per day and customer."""
     return summaries.daily_verified_counts(_clean(spark, data_dir))
 
 
 def daily_hater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-2 star flow B reviews per day and customer."""
     return summaries.daily_hater_counts(_clean(spark, data_dir))
 
 
 def daily_backer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """4-5 star flow B reviews per day and customer."""
     return summaries.daily_backer_counts(_clean(spark, data_dir))
 
 
@@ -204,30 +227,37 @@ def daily_backer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_period(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Daily product rows of an inclusive period."""
     return rankings.filter_period(daily_product_counts(spark, data_dir), start, end)
 
 
 def period_totals(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per product: summed daily counts of a period and its first day with a row."""
     return rankings.period_totals(daily_product_counts(spark, data_dir), "product_id", start, end)
 
 
 def top_products(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, n: int = 10) -> DataFrame:
+    """The n most reviewed products of a period, in serving order."""
     return rankings.top_products(daily_product_counts(spark, data_dir), start, end, n)
 
 
 def top_verified_customers(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, n: int = 10) -> DataFrame:
+    """The n customers with the most verified reviews of a period."""
     return rankings.top_verified_customers(daily_verified_counts(spark, data_dir), start, end, n)
 
 
 def top_haters(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, limit: int = 10) -> DataFrame:
+    """Customers with the most 1-2 star reviews of a period, labelled 'hater'."""
     return rankings.top_haters(daily_hater_counts(spark, data_dir), start, end, limit)
 
 
 def top_backers(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, limit: int = 10) -> DataFrame:
+    """Customers with the most 4-5 star reviews of a period, labelled 'backer'."""
     return rankings.top_backers(daily_backer_counts(spark, data_dir), start, end, limit)
 
 
 def label_activity(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Hater and backer period totals per customer, each labelled with its table."""
     clean = _clean(spark, data_dir)
     return rankings.label_activity(
         summaries.daily_hater_counts(clean), summaries.daily_backer_counts(clean), start, end
@@ -235,14 +265,17 @@ def label_activity(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=
 
 
 def monthly_top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Every month's n most reviewed products, in serving order."""
     return rankings.monthly_top_products(daily_product_counts(spark, data_dir), n)
 
 
 def customer_activity_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per customer: verified, hater and backer totals of a period side by side."""
     return rankings.customer_activity_summary(summaries.stacked_customer_counts(_clean(spark, data_dir)), start, end)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END, n: int = 10) -> DataFrame:
+    """The most reviewed products of a period, within a stated error bound."""
     from reviewkit.operators.approx import approx_top
 
     return approx_top(_clean(spark, data_dir), "product_id", None, start, end, n)
@@ -251,6 +284,7 @@ def approx_top_products(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 def approx_top_customers(
     spark: SparkSession, data_dir: str, kind: str = "hater", start=DEFAULT_START, end=DEFAULT_END, n: int = 10
 ) -> DataFrame:
+    """The customers with the most reviews of one kind in a period, within a stated error bound."""
     from reviewkit.operators.approx import approx_top
 
     return approx_top(_clean(spark, data_dir), "customer_id", kind, start, end, n)
@@ -264,14 +298,17 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's version from the latest delivery holding it."""
     return serving.latest_review_versions(_deliveries(spark, data_dir))
 
 
 def repeated_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids on several raw rows, with their row and distinct-version counts."""
     return serving.repeated_review_ids(_raw(spark, data_dir))
 
 
 def changed_rating_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids whose delivered versions carry two or more ratings."""
     return serving.changed_rating_reviews(_deliveries(spark, data_dir))
 
 
