@@ -108,22 +108,28 @@ class TableStore:
         base = self.table_path(table)
         return {m.group(1): f"{base}/{name}" for name in self._children(base) if (m := _MONTH_DIR.match(name))}
 
-    def _folder_versions(self, folder: str) -> list[int]:
-        return sorted(int(m.group(1)) for name in self._children(folder) if (m := _VERSION.match(name)))
-
-    def _committed_in(self, folder: str) -> str | None:
-        for version in reversed(self._folder_versions(folder)):
-            path = f"{folder}/v{version:08d}"
-            if self._exists(f"{path}/_SUCCESS"):
-                return path
-        return None
+    def _glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern, in one file-system call."""
+        fs, hpath = self._fs_and_path(pattern)
+        found = fs.globStatus(hpath)
+        return [] if found is None else [st.getPath().toString() for st in found]
+
+    def _month_versions(self, table: str, committed: bool) -> dict[str, int]:
+        """Highest version per month (committed ones only, or any), from one glob."""
+        suffix = "/_SUCCESS" if committed else ""
+        pattern = re.compile(r"review_month=([^/]+)/v(\d{8})" + re.escape(suffix) + "$")
+        best: dict[str, int] = {}
+        for path in self._glob(f"{self.table_path(table)}/review_month=*/v*{suffix}"):
+            if m := pattern.search(path):
+                best[m.group(1)] = max(best.get(m.group(1), 0), int(m.group(2)))
+        return best
 
     def month_paths(self, table: str, months: Sequence[str] | None = None) -> list[str]:
         """Current committed folder of each month (of the given months only, if any)."""
-        dirs = self._month_dirs(table)
-        wanted = dirs if months is None else {m: dirs[m] for m in months if m in dirs}
-        paths = [self._committed_in(folder) for folder in wanted.values()]
-        return [p for p in paths if p is not None]
+        base = self.table_path(table)
+        current = self._month_versions(table, committed=True)
+        wanted = sorted(current) if months is None else sorted(m for m in set(months) if m in current)
+        return [f"{base}/review_month={m}/v{current[m]:08d}" for m in wanted]
 
     def _read_months(self, table: str, schema: StructType, months: Sequence[str] | None = None) -> DataFrame:
         paths = self.month_paths(table, months)
@@ -131,13 +137,12 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
-    def _commit_month(self, table: str, month_folder_name: str, source: str | None) -> None:
-        """Make ``source`` (a staged month folder, or nothing for an empty month) the month's next version."""
+    def _commit_month(self, table: str, month_folder_name: str, source: str | None, version: int) -> None:
+        """Make ``source`` (a staged month folder, or nothing for an empty month) the month's ``version``."""
         jvm = self.spark.sparkContext._jvm
         fs = self._fs()
         target = f"{self.table_path(table)}/{month_folder_name}"
-        versions = self._folder_versions(target)
-        version_path = f"{target}/v{(versions[-1] + 1) if versions else 1:08d}"
+        version_path = f"{target}/v{version:08d}"
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
         if source is None:
             fs.mkdirs(jvm.org.apache.hadoop.fs.Path(version_path))
@@ -154,11 +159,12 @@ class TableStore:
             out = out.repartitionByRange(*layout.range_key).sortWithinPartitions(*layout.range_key)
         out.write.mode("overwrite").partitionBy("review_month").parquet(staging)
         staged = {m.group(1): name for name in self._children(staging) if (m := _MONTH_DIR.match(name))}
+        taken = self._month_versions(table, committed=False)
         for month, name in sorted(staged.items()):
-            self._commit_month(table, name, f"{staging}/{name}")
+            self._commit_month(table, name, f"{staging}/{name}", taken.get(month, 0) + 1)
         if clear_other_months:
             for month in sorted(set(self._month_dirs(table)) - set(staged)):
-                self._commit_month(table, f"review_month={month}", None)
+                self._commit_month(table, f"review_month={month}", None, taken.get(month, 0) + 1)
         # The staging folder was made by this write; only its commit marker is left in it.
         self._fs().delete(jvm.org.apache.hadoop.fs.Path(staging), True)
         return sorted(staged)
