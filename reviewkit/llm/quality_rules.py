@@ -95,7 +95,7 @@ def production_rules(text: str = "text") -> dict[str, Column]:
         "too_short": n_words < 50,
         "repeated_words": 100 * count_repeated_words(words_of(text)) > 50 * n_words,
         "symbols": 10 * count_symbols(text) > n_words,
-        "repeated_lines": 10 * count_repeated_lines(text) > 3 * F.size(F.split(_text(text), "\n")),
+        "repeated_lines": 2 * count_repeated_lines(text) > F.size(F.split(_text(text), "\n")),
         "upper_case": _let(letters, lambda x: 2 * F.length(F.regexp_replace(x, r"\p{Lu}+", "")) < F.length(x)),
         "word_length": count_word_chars(text) > 20 * n_words,
     }

@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewkit.llm import bpe, exact_dedup, mixing, quality_rules
+from reviewkit.llm import (
+    bpe,
+    compression_classifier,
+    exact_dedup,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+)
+from reviewkit.llm.text import text_bytes
 from reviewkit.sources.tables import read_table
 
 
@@ -58,3 +67,24 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels outside the held-out fifth."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = compression_classifier.train(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(text_bytes("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats in the corpus, with a digest of what is left."""
+    found = repeated_passages.find_repeats(read_documents(spark, data_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and how many others it is linked to."""
+    return near_duplicates.join_similar(read_documents(spark, data_dir)).drop("_row")
