@@ -11,6 +11,8 @@ from reviewkit.llm import (
     bpe,
     compression_classifier,
     exact_dedup,
+    language_model,
+    line_runs,
     mixing,
     near_duplicates,
     quality_rules,
@@ -88,3 +90,17 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and how many others it is linked to."""
     return near_duplicates.join_similar(read_documents(spark, data_dir)).drop("_row")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the language model finds every document; a fifth is held out of its training."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later copies of repeated line runs in every document, with a digest of the lines that stay."""
+    found = line_runs.delete_repeated_runs(read_documents(spark, data_dir))
+    return found.select("doc_id", "n_lines", "n_removed", "runs", F.sha2("kept_text", 256).alias("kept_sha256"))
