@@ -25,6 +25,6 @@ def label_components(edges: DataFrame) -> DataFrame:
             return labels
         total = now
         heard = both.join(labels, both.b == labels.node).select(both.a.alias("node"), "component")
-        nearest = heard.union(labels).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
+        nearest = heard.union(labels).groupBy("node").agg(F.min("component").alias("component"))
         roots = nearest.select(F.col("node").alias("component"), F.col("component").alias("_root"))
         labels = nearest.join(roots, "component").select("node", F.col("_root").alias("component")).checkpoint()
