@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
+from reviewkit.llm.storage import store
 from reviewkit.llm.text import hash_words, mix, text_bytes
-from reviewkit.sources.tables import shared_work_dir
 
 # Text per chunk, and so per task at a time.
 CHUNK_BYTES = 12 << 20
@@ -42,8 +42,8 @@ _START, _END = (int(code) & ~1 for code in mix(np.array([1, 2], np.uint64)))
 
 
 def pack(counts: np.ndarray) -> bytes:
-    """Counts as planes of bytes: the high planes are mostly zero and compress away."""
-    return np.ascontiguousarray(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers as planes of bytes: the high planes are mostly zero and compress away."""
+    return np.ascontiguousarray(counts.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -117,7 +117,7 @@ def learn_weights(counts: np.ndarray, ratios: np.ndarray, rounds: int = 200) ->
 
 
 def _send(table: pa.Table, chunks: int) -> pa.Table:
-    """The different words and pairs of a chunk with their training counts, cut by owner."""
+    """The different words and pairs of a chunk, as steps between sorted codes, with their training counts, cut by owner."""
     chunk = Chunk.read(_column(table, "_bytes"))
     learn = table["_learn"].to_numpy().astype(np.float64)[chunk.texts]
     rows = []
@@ -126,13 +126,14 @@ def _send(table: pa.Table, chunks: int) -> pa.Table:
         cuts = np.searchsorted(grams >> np.uint64(32), np.arange(chunks + 1) * (1 << 32) // chunks)
         for owner in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[owner], cuts[owner + 1])
-            rows.append((table["_chunk"][0].as_py(), int(owner), kind, grams[part].tobytes(), pack(counts[part])))
-    return pa.table(list(zip(*rows)), ["_chunk", "owner", "kind", "grams", "counts"])
+            steps = np.diff(grams[part], prepend=np.uint64(0))
+            rows.append((table["_chunk"][0].as_py(), int(owner), kind, pack(steps), pack(counts[part])))
+    return pa.table(list(zip(*rows)), ["_chunk", "owner", "kind", "steps", "counts"])
 
 
 def _total(table: pa.Table) -> pa.Table:
     """Corpus totals for every request an owner got, in the request's order."""
-    requests = [np.frombuffer(grams.as_py(), np.uint64) for grams in table["grams"]]
+    requests = [np.cumsum(unpack(steps.as_py()).view(np.uint64), dtype=np.uint64) for steps in table["steps"]]
     counts = np.concatenate([unpack(packed.as_py()) for packed in table["counts"]])
     grams, place = np.unique(np.concatenate(requests), return_inverse=True)
     totals = np.zeros(len(grams), np.int64)
@@ -181,6 +182,8 @@ def _look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
             "n_known": np.bincount(chunk.texts, word > 0, size).astype(np.int64),
             "logs": np.bincount(chunk.texts, np.log10(word + 0.5), size),
             "codes": pa.array([part.tobytes() for part in np.split(codes, chunk.opens[1:])]),
+            "tokens": pa.array(first(sum(totals["tokens"].to_pylist())), pa.int64()),
+            "types": pa.array(first(sum(totals["types"].to_pylist())), pa.int64()),
             "deleted_codes": pa.array(first(held.tolist()), pa.list_(pa.int32())),
             "deleted_counts": pa.array(first(deleted[held].tolist()), pa.list_(pa.int64())),
         }
@@ -195,22 +198,23 @@ def score_texts(docs: DataFrame, learn: Column, ident: str = "doc_id", text: str
     NULL counts as an empty text, which is its end token. Without training rows every
     word has the same chance.
     """
-    shared_work_dir(docs.sparkSession)
     rows = docs.select(F.col(ident).alias("_id"), F.coalesce(learn, F.lit(False)).alias("_learn"), text_bytes(text).alias("_bytes"))
     held = rows.agg(F.sum(F.octet_length("_bytes") + 1)).first()[0] or 0
     chunks = int(held // CHUNK_BYTES) + 1
     dealt = rows.withColumn("_chunk", F.pmod(F.xxhash64("_bytes", "_id"), F.lit(chunks)))
     requests = dealt.groupBy("_chunk").applyInArrow(
-        lambda table: _send(table, chunks), "_chunk long, owner long, kind string, grams binary, counts binary"
+        lambda table: _send(table, chunks), "_chunk long, owner long, kind string, steps binary, counts binary"
     )
     totals = requests.groupBy("owner", "kind").applyInArrow(
         _total, "_chunk long, owner long, kind string, totals binary, tokens long, types long"
-    ).checkpoint()
+    )
     schema = rows.drop("_bytes").schema.add("n_tokens", "long").add("n_known", "long").add("logs", "double").add("codes", "binary")
+    schema = schema.add("tokens", "long").add("types", "long")
     schema = schema.add("deleted_codes", ArrayType(IntegerType())).add("deleted_counts", ArrayType(LongType()))
-    looked_up = dealt.groupBy("_chunk").cogroup(totals.groupBy("_chunk")).applyInArrow(_look_up, schema).checkpoint()
+    # Requests and look-ups read one shuffle of the texts.
+    looked_up = store(dealt.groupBy("_chunk").cogroup(totals.groupBy("_chunk")).applyInArrow(_look_up, schema), "language-model")
 
-    size = totals.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
+    size = looked_up.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types = size.tokens or 0, size.types or 0
     corpus_size = tokens + 0.5 * (types + 1)
     deleted = looked_up.select(F.explode(F.arrays_zip("deleted_codes", "deleted_counts")).alias("x"))
