@@ -87,17 +87,32 @@ def count_repeated_words(words: Column, size: int = 3) -> Column:
     return F.when(F.size(words) > size, counted).otherwise(0).cast("long")
 
 
-def production_rules(text: str = "text") -> dict[str, Column]:
-    """Rules by name; each is true for a document to reject."""
+def text_counts(text: str = "text") -> dict[str, Column]:
+    """The counts that rules look at, by name."""
+    return {
+        "n_words": F.size(words_of(text)).cast("long"),
+        "word_chars": count_word_chars(text),
+        "n_symbols": count_symbols(text),
+        "n_dup_lines": count_repeated_lines(text),
+        "n_repeat_words": count_repeated_words(words_of(text)),
+    }
+
+
+def production_rules(text: str = "text", counts: Mapping[str, Column] | None = None) -> dict[str, Column]:
+    """Rules by name; each is true for a document to reject.
+
+    ``counts`` names columns that already hold ``text_counts``; without it each rule
+    computes just the counts it needs.
+    """
+    counts = counts or text_counts(text)
     letters = F.regexp_replace(_text(text), r"[^\p{L}]+", "")
-    n_words = F.size(words_of(text))
     return {
-        "too_short": n_words < 50,
-        "repeated_words": 100 * count_repeated_words(words_of(text)) > 50 * n_words,
-        "symbols": 10 * count_symbols(text) > n_words,
-        "repeated_lines": 2 * count_repeated_lines(text) > F.size(F.split(_text(text), "\n")),
+        "too_short": counts["n_words"] < 50,
+        "repeated_words": 100 * counts["n_repeat_words"] > 50 * counts["n_words"],
+        "symbols": 10 * counts["n_symbols"] > counts["n_words"],
+        "repeated_lines": 2 * counts["n_dup_lines"] > F.size(F.split(_text(text), "\n")),
         "upper_case": _let(letters, lambda x: 2 * F.length(F.regexp_replace(x, r"\p{Lu}+", "")) < F.length(x)),
-        "word_length": count_word_chars(text) > 20 * n_words,
+        "word_length": counts["word_chars"] > 20 * counts["n_words"],
     }
 
 

@@ -39,21 +39,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and the verdict of the quality rules."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    rules = quality_rules.production_rules()
-    order = quality_rules.order_rules(docs.select("text"), rules)
-    words = quality_rules.words_of()
-    counted = docs.select(
-        "doc_id",
-        F.size(words).cast("long").alias("n_words"),
-        quality_rules.count_word_chars().alias("word_chars"),
-        quality_rules.count_symbols().alias("n_symbols"),
-        quality_rules.count_repeated_lines().alias("n_dup_lines"),
-        quality_rules.count_repeated_words(words).alias("n_repeat_words"),
-        quality_rules.first_rejection(docs, rules, order).alias("rejected_by"),
-    )
+    order = quality_rules.order_rules(docs.select("text"), quality_rules.production_rules())
+    counts = quality_rules.text_counts()
+    counted = docs.select("*", *(count.alias(name) for name, count in counts.items()))
+    rules = quality_rules.production_rules(counts={name: F.col(name) for name in counts})
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = counted.withColumn("rejected_by", quality_rules.first_rejection(docs, rules, order))
     kept = ~failed & F.col("rejected_by").isNull()
-    return counted.select("*", failed.alias("base_failed"), kept.alias("kept"))
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "rejected_by")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
