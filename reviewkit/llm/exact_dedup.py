@@ -245,8 +245,9 @@ def mark_copies(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> D
 
 def drop_copies(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` for each different text, all columns unchanged: the row ``mark_copies`` keeps."""
-    owners = find_owners(docs, ident, text).select(F.struct("_digest", F.col("keep_id").alias("id")).alias("_row"))
-    keyed = _add_key(docs, text).withColumn("_row", F.struct("_digest", F.col(ident).alias("id")))
-    first = Window.partitionBy("_row").orderBy("_length")
-    kept = keyed.drop("_bytes").join(owners, "_row", "left_semi").withColumn("_nth", F.row_number().over(first))
-    return kept.where("_nth = 1").select(*(F.col(f"`{name}`") for name in docs.columns))
+    owners = find_owners(docs, ident, text).select(F.struct("_digest", F.col("keep_id").alias("id")).alias("_key"))
+    whole = docs.select(F.struct("*").alias("_doc"), F.col(ident).alias("_id"), F.col(text).alias("_text"))
+    keyed = _add_key(whole, "_text").select("_doc", F.struct("_digest", F.col("_id").alias("id")).alias("_key"))
+    first = Window.partitionBy("_key").orderBy("_key")
+    kept = keyed.join(owners, "_key", "left_semi").withColumn("_nth", F.row_number().over(first))
+    return kept.where("_nth = 1").select("_doc.*")

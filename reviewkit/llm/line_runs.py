@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewkit.sources.tables import shared_work_dir
+from reviewkit.llm.storage import store
 
 MIN_LINES = 2
 
@@ -27,9 +27,9 @@ def _lines(text: str) -> Column:
 
 def _rank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """``suffixes`` with ``rank``: equal for equal keys, and in the order of the keys."""
-    # A range-sorted row's id grows with its place in the sort; the checkpoint fixes it.
+    # A range-sorted row's id grows with its place in the sort; storing it fixes it.
     different = suffixes.select(*keys).distinct().repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranks = different.withColumn("rank", F.monotonically_increasing_id() + 1).checkpoint()
+    ranks = store(different.withColumn("rank", F.monotonically_increasing_id() + 1), "line-ranks")
     return suffixes.join(ranks, keys).drop(*keys)
 
 
@@ -51,17 +51,16 @@ def rank_suffixes(lines: DataFrame, depth: int) -> DataFrame:
 
 def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, ident: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document with later copies of line runs: _row and ``lines``, the numbers (from 0) of the lines to delete."""
-    shared_work_dir(docs.sparkSession)
     rows = docs.select(F.col(ident).alias("_id"), F.xxhash64(F.col(text), F.col(ident)).alias("_row"), _lines(text).alias("_lines"))
     worded = F.filter(
         F.transform("_lines", lambda line, i: F.struct(i.alias("at"), F.xxhash64(line).alias("code"), line.rlike(r"[^\x20\x09-\x0D]").alias("worded"))),
         lambda line: line["worded"],
     )
-    lines = (
+    lines = store(
         rows.select("_id", "_row", F.posexplode(worded).alias("nth", "line"))
         .select("_id", "_row", "nth", "line.at", "line.code")
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "lines",
     )
     place = F.struct(F.col("_id").isNull().alias("unknown"), "_id", "_row", "nth")
     ranked = rank_suffixes(lines, min_lines)
@@ -81,7 +80,7 @@ def _runs(numbers: Column) -> Column:
 
 def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, ident: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ident, n_lines, n_removed, runs (first line, length) and kept_text."""
-    repeats = find_repeated_runs(docs, min_lines, ident, text).checkpoint()
+    repeats = store(find_repeated_runs(docs, min_lines, ident, text), "repeated-lines")
     rows = docs.select(F.col(ident), F.xxhash64(F.col(text), F.col(ident)).alias("_row"), _lines(text).alias("_lines"))
     removed = F.sort_array(F.coalesce("lines", F.array().cast("array<int>")))
     marked = rows.join(repeats, "_row", "left").withColumn("_removed", removed)

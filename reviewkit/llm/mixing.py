@@ -175,8 +175,9 @@ def in_training_order(rows: DataFrame, position: Column) -> DataFrame:
 
 def mix_documents(docs: DataFrame, ident: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents of the mix in training order, one row per use, with the columns of ``docs``."""
-    plan = plan_mix(docs, ident, text, source).where("repeats > 0")
+    # Rows equal in identifier and text share a key, so each takes part in the mix once.
+    plan = plan_mix(docs, ident, text, source).dropDuplicates([ident, "_order"]).where("repeats > 0")
     uses = plan.select(F.struct(F.col(ident).alias("id"), "_order").alias("_row"), F.explode("positions").alias("_position"))
-    rows = docs.withColumn("_row", F.struct(F.col(ident).alias("id"), mix_order(ident, text).alias("_order")))
-    placed = rows.join(uses, "_row").select(*(F.col(f"`{name}`") for name in docs.columns), "_position")
-    return in_training_order(placed, F.col("_position")).drop("_position")
+    key = F.struct(F.col(ident).alias("id"), mix_order(ident, text).alias("_order"))
+    placed = docs.select(F.struct("*").alias("_doc"), key.alias("_row")).join(uses, "_row").select("_doc", "_position")
+    return in_training_order(placed, F.col("_position")).select("_doc.*")

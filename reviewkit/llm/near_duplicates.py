@@ -240,6 +240,7 @@ def drop_near_copies(docs: DataFrame, ident: str = "doc_id", text: str = "text")
     Rows equal in identifier and text count once, also those without words.
     """
     dropped = join_similar(docs, ident, text).where("NOT keep").select("_row").distinct()
-    rows = docs.withColumn("_row", F.xxhash64(F.col(text), F.col(ident))).join(dropped, "_row", "left_anti")
-    first = rows.withColumn("_nth", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
-    return first.where("_nth = 1").select(*(F.col(f"`{name}`") for name in docs.columns))
+    whole = docs.select(F.struct("*").alias("_doc"), F.xxhash64(F.col(text), F.col(ident)).alias("_row"))
+    first = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    kept = whole.join(dropped, "_row", "left_anti").withColumn("_nth", first)
+    return kept.where("_nth = 1").select("_doc.*")
