@@ -37,12 +37,14 @@ def _is_integer_text(c: str) -> Column:
 
 
 def integer_value(c: str) -> Column:
-    """Integer text as a long; longer than 18 digits is clamped to +-10^18."""
-    digits = F.regexp_replace(F.col(c), "^-", "")
+    """Integer text as a long; above 18 digits, leading zeros aside, it is clamped to +-10^18."""
+    digits = F.regexp_replace(F.col(c), "^-?0*", "")
     sign = F.when(F.col(c).startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     return F.when(
         _is_integer_text(c),
-        F.when(F.length(digits) > 18, sign * F.lit(_HUGE)).otherwise(F.col(c).try_cast("bigint")),
+        F.when(F.length(digits) > 18, sign * F.lit(_HUGE)).otherwise(
+            sign * F.coalesce(digits.try_cast("bigint"), F.lit(0))
+        ),
     )
 
 

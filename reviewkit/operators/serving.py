@@ -62,13 +62,14 @@ def latest_review_versions(deliveries: DataFrame) -> DataFrame:
 def repeated_review_ids(raw: DataFrame) -> DataFrame:
     """Review ids on two or more raw rows, with their row count and distinct full rows.
 
-    Two aggregates: rows grouped by all ten columns (exact text, NULLs equal),
-    then per id. Partial aggregation keeps repeated rows from crossing the
-    shuffle more than once per task.
+    Rows are told apart by a digest of all ten columns (exact text, NULLs equal),
+    so no review text crosses the shuffle.
     """
+    digest = F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
     versions = (
         raw.where(F.col("review_id").isNotNull())
-        .groupBy(*REVIEW_COLUMNS)
+        .select("review_id", digest.alias("_version"))
+        .groupBy("review_id", "_version")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
     return (

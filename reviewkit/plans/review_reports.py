@@ -21,11 +21,11 @@ from reviewkit.functions.dates import (
     review_month,
 )
 from reviewkit.functions.numbers import lenient_int
-from reviewkit.operators import cleaning, lookups, payloads, rankings, serving, summaries
+from reviewkit.operators import cleaning, lookups, payloads, rankings, ratings, serving, summaries
 from reviewkit.schema import INTEGER_COLUMNS
 from reviewkit.operators import requests as requests_ops
 from reviewkit.operators.cache_replay import replay_ttl_cache
-from reviewkit.sources.tables import read_api_requests, read_raw_reviews, read_review_updates
+from reviewkit.sources.tables import new_work_folder, read_api_requests, read_raw_reviews, read_review_updates
 
 DEFAULT_PRODUCT = "BXQ7LMZ4K2"
 DEFAULT_CUSTOMER = "7"
@@ -342,8 +342,13 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged request with whether its parameters meet its route's rules."""
-    return requests_ops.validate_requests(read_api_requests(spark, data_dir))
+    """Every logged request with whether its parameters meet its route's rules.
+
+    The invalid requests are also set aside as a table in the shared work folder.
+    """
+    logged = read_api_requests(spark, data_dir)
+    requests_ops.invalid_requests(logged).write.parquet(new_work_folder(spark, "invalid-requests"))
+    return requests_ops.validate_requests(logged)
 
 
 def answer_review_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,3 +375,16 @@ def cache_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = requests_ops.day_cache_reads(read_api_requests(spark, data_dir))
     replayed = replay_ttl_cache(reads, "cache_key", "requested_at", ["request_id", "review_date"])
     return replayed.select("request_id", "review_date", "cache_key", "hit")
+
+
+# --- ratings ----------------------------------------------------------------------------------
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and month, how many reviews gave each number of stars."""
+    return ratings.rating_distribution(_clean(spark, data_dir))
+
+
+def helpful_reviews(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """Per product, its reviews with the most helpful votes."""
+    return ratings.helpful_reviews(_rated(spark, data_dir), limit)
