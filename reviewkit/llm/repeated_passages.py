@@ -122,11 +122,11 @@ def find_repeats(docs: DataFrame, size: int = WINDOW_WORDS, ident: str = "doc_id
 
     found = "code long, _row long, place int"
     unique_seeds = _lone(keyed.mapInArrow(seeds, found), "unique_seeds").checkpoint()
+    # Both uses of this join read one shuffle of the texts.
     seeded = keyed.join(unique_seeds, "_row", "left")
-    unique_windows = _lone(seeded.mapInArrow(extend, found), "unique_windows").checkpoint()
-    reports = unique_seeds.join(unique_windows, "_row", "full").checkpoint()
+    unique_windows = _lone(seeded.mapInArrow(extend, found), "unique_windows")
     schema = docs.select(ident).schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return keyed.join(reports, "_row", "left").mapInArrow(remove, schema)
+    return seeded.join(unique_windows, "_row", "left").mapInArrow(remove, schema)
 
 
 def _found(batch: pa.RecordBatch, rows: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
