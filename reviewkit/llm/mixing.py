@@ -168,9 +168,12 @@ def plan_mix(
     )
 
 
-def in_training_order(rows: DataFrame, position: Column) -> DataFrame:
-    """``rows`` range-sorted by a moment of training; rows without one come first."""
-    return rows.repartitionByRange(position).sortWithinPartitions(position)
+def in_training_order(rows: DataFrame, *position: Column) -> DataFrame:
+    """``rows`` range-sorted by a moment of training; rows without one come first.
+
+    A second column spreads many rows of the same moment, or without one, over tasks.
+    """
+    return rows.repartitionByRange(*position).sortWithinPartitions(*position)
 
 
 def mix_documents(docs: DataFrame, ident: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

@@ -52,7 +52,7 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, and when, in training order."""
     mix = mixing.plan_mix(read_documents(spark, data_dir))
-    return mixing.in_training_order(mix, F.get("positions", F.lit(0)))
+    return mixing.in_training_order(mix, F.get("positions", F.lit(0)), F.col("_order")).drop("_order")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
