@@ -87,3 +87,63 @@ def test_quarantine_names_file_and_line(spark, folder):
     read = read_csv_folder(spark, folder)
     bad = sorted((os.path.basename(r["file_path"]), r["line_no"], r["reason"]) for r in read.quarantine.collect())
     assert bad == [("a.csv", 8, "field_count"), ("a.csv", 9, "field_count")]
+
+
+HEADER = ",".join(REVIEW_COLUMNS)
+
+
+def write_file(folder: str, name: str, lines: list[str], end: str = "\n") -> None:
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as handle:
+        handle.write(end.join(lines) + end)
+
+
+def plain(number: int, headline: str = "fine") -> str:
+    return f"R{number},P1,7,5,0,0,1,{headline},text,2024-01-01"
+
+
+@pytest.mark.parametrize(
+    ("headline", "lost", "later"),
+    [
+        ('5" pipe', 0, "fine"),  # a quote inside an unquoted field is text
+        ('"never closed', 1, "fine"),
+        ('"closed by the next quoted field', 1, '"a, b"'),
+    ],
+)
+def test_stray_quote_costs_one_record_at_most(spark, scratch, headline, lost, later):
+    # Made-up file: the first record holds the stray quote, the 50th a quoted field or none.
+    lines = [HEADER, plain(0, headline)] + [plain(i, later if i == 50 else "fine") for i in range(1, 100)]
+    write_file(scratch, "a.csv", lines)
+    read = read_csv_folder(spark, scratch)
+    rows = {r["review_id"]: r["review_headline"] for r in read.records.collect()}
+    assert len(rows) == 100 - lost and rows["R50"] == later.strip('"')
+    assert [(r["line_no"], r["reason"]) for r in read.quarantine.collect()] == [(2, "malformed_quotes")] * lost
+    if not lost:
+        assert rows["R0"] == '5" pipe'
+
+
+def test_split_size_changes_nothing(spark, scratch):
+    # Made-up file whose quoted fields run over many splits.
+    body = '"first ""part""\n\n' + "\n".join(f"line {i}, with a comma" for i in range(60)) + '"'
+    write_file(scratch, "a.csv", [HEADER] + [plain(i, body if i % 7 == 0 else "fine") for i in range(40)])
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    results = []
+    try:
+        for size in (default, "300", "1711"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            read = read_csv_folder(spark, scratch)
+            results.append(sorted(read.records.collect()))
+            assert read.quarantine.count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    assert len(results[0]) == 40 and results[0] == results[1] == results[2]
+
+
+def test_line_ends_with_carriage_returns(spark, scratch):
+    write_file(scratch, "a.csv", [HEADER, plain(1, '"two\r\nlines"'), "", plain(2)], end="\r\n")
+    read = read_csv_folder(spark, scratch)
+    assert {r["review_id"]: (r["review_headline"], r["review_date"]) for r in read.records.collect()} == {
+        "R1": ("two\r\nlines", "2024-01-01"),
+        "R2": ("fine", "2024-01-01"),
+    }
+    assert read.quarantine.count() == 0
