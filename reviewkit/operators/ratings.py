@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewkit.functions.dates import review_month
+from reviewkit.operators.rankings import DEFAULT_END, DEFAULT_START, filter_period
 
 
 def rating_distribution(clean: DataFrame) -> DataFrame:
@@ -15,6 +16,16 @@ def rating_distribution(clean: DataFrame) -> DataFrame:
     return rated.groupBy("product_id", review_month("review_date").alias("review_month")).agg(*stars)
 
 
+def customer_rating_profile(clean: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per customer, the number of reviews rated 1 to 5 in the period and the shares of low and high ratings."""
+    rated = filter_period(clean.where(F.col("star_rating").between(1, 5)), start, end)
+    return rated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg((F.col("star_rating") <= 2).cast("int")).alias("low_share"),
+        F.avg((F.col("star_rating") >= 4).cast("int")).alias("high_share"),
+    )
+
+
 def helpful_reviews(rated: DataFrame, limit: int = 50) -> DataFrame:
     """Per product, the first ``limit`` reviews by helpful votes, then review id, with their position.
 

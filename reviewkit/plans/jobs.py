@@ -38,20 +38,25 @@ log = logging.getLogger(__name__)
 # --- raw input ---------------------------------------------------------------------------------
 
 
-def read_raw_input(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+MALFORMED_RECORDS = "malformed_records"
+
+
+def read_raw_input(spark: SparkSession, path: str, store_root: str, file_format: str | None = None) -> DataFrame:
     """The raw review export with every field as text: CSV files, or Parquet.
 
     CSV files are read with each file's own header and RFC 4180 quoting, split
     across tasks like any text file (``reviewkit.sources.csv_records``);
-    records with a wrong field count are left out (see ``read_csv_folder``
-    for the quarantine).
+    malformed records become the table ``malformed_records`` below
+    ``store_root``, each with its file and line number.
     """
     fmt = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "parquet":
         df = spark.read.parquet(path)
         return df.select(*[F.col(c).cast("string") for c in REVIEW_COLUMNS])
     if fmt == "csv":
-        return read_csv_folder(spark, path).records.select(*REVIEW_COLUMNS)
+        read = read_csv_folder(spark, path)
+        TableStore(spark, store_root).replace(MALFORMED_RECORDS, read.quarantine)
+        return read.records.select(*REVIEW_COLUMNS)
     raise ValueError(f"unsupported raw input format {fmt!r}")
 
 
@@ -69,10 +74,11 @@ def clean_verified_reviews_job(
 ) -> CleaningReport:
     """Flow A: read the raw export as text, keep complete verified rows, write them as CSV.
 
+    Malformed CSV records are set aside in the folder ``<output_folder>-rejected``.
     The counts come from one aggregate over the raw rows; the write is a
     second, fully parallel scan.
     """
-    raw = read_raw_input(spark, raw_path)
+    raw = read_raw_input(spark, raw_path, f"{output_folder.rstrip('/')}-rejected")
     counts = raw.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if(cleaning.is_complete("a") & cleaning.is_verified()).alias("kept"),
@@ -103,6 +109,12 @@ def replace_documents(store: TableStore, collection: str, rows: DataFrame) -> Da
     return store.read(collection, rows.schema, DOCUMENTS)
 
 
+def read_collection(store: TableStore, collection: str) -> DataFrame:
+    """The documents of one published summary."""
+    no_reviews = store.spark.createDataFrame([], CLEAN_REVIEW_SCHEMA)
+    return store.read(collection, summary_tables(no_reviews)[collection].schema, DOCUMENTS)
+
+
 def publish_summaries_job(spark: SparkSession, cleaned_folder: str, store_root: str) -> DataFrame:
     """Read the cleaned CSV folder with its schema, replace the three summary collections.
 
@@ -140,13 +152,13 @@ REVIEWS_BY_PRODUCT = ServingTable(
     "reviews_by_product",
     _review_table_schema(["product_id", "star_rating", "review_id", "customer_id", "review_headline", "review_body"]),
     tuple(REVIEWS_BY_PRODUCT_KEY),
-    Layout(range_key=tuple(REVIEWS_BY_PRODUCT_KEY)),
+    Layout(range_key=tuple(REVIEWS_BY_PRODUCT_KEY), delta_key=tuple(REVIEWS_BY_PRODUCT_KEY)),
 )
 REVIEWS_BY_CUSTOMER = ServingTable(
     "reviews_by_customer",
     _review_table_schema(["customer_id", "review_id", "product_id", "star_rating", "review_headline", "review_body"]),
     tuple(REVIEWS_BY_CUSTOMER_KEY),
-    Layout(range_key=tuple(REVIEWS_BY_CUSTOMER_KEY)),
+    Layout(range_key=tuple(REVIEWS_BY_CUSTOMER_KEY), delta_key=tuple(REVIEWS_BY_CUSTOMER_KEY)),
 )
 
 
@@ -162,23 +174,42 @@ BACKER_COUNTS = _daily_table("backers_review_counts_by_date", "customer_id", DAI
 SERVING_TABLES = (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER, PRODUCT_COUNTS, VERIFIED_COUNTS, HATER_COUNTS, BACKER_COUNTS)
 
 
-def serving_rows(clean: DataFrame) -> dict[str, DataFrame]:
-    """The rows each serving table receives from a set of cleaned flow B rows."""
+CUSTOMER_TABLES = {"verified": VERIFIED_COUNTS, "hater": HATER_COUNTS, "backer": BACKER_COUNTS}
+
+
+def serving_rows(clean: DataFrame, customer_counts: DataFrame) -> dict[str, DataFrame]:
+    """The rows each serving table receives from a set of cleaned flow B rows.
+
+    ``customer_counts`` is ``summaries.stacked_customer_counts(clean)``, which all three customer
+    tables come from. The review tables are range-partitioned on their key before repeated keys are
+    merged, so that one shuffle serves both the merge and the sorted files.
+    """
+    def in_ranges(table: ServingTable) -> DataFrame:
+        return clean.select(*table.schema.fieldNames()).repartitionByRange(*table.key)
+
     return {
-        REVIEWS_BY_PRODUCT.name: serving.reviews_by_product_table(clean),
-        REVIEWS_BY_CUSTOMER.name: serving.reviews_by_customer_table(clean),
+        REVIEWS_BY_PRODUCT.name: serving.reviews_by_product_table(in_ranges(REVIEWS_BY_PRODUCT)),
+        REVIEWS_BY_CUSTOMER.name: serving.reviews_by_customer_table(in_ranges(REVIEWS_BY_CUSTOMER)),
         PRODUCT_COUNTS.name: summaries.daily_product_counts(clean),
-        VERIFIED_COUNTS.name: summaries.daily_verified_counts(clean),
-        HATER_COUNTS.name: summaries.daily_hater_counts(clean),
-        BACKER_COUNTS.name: summaries.daily_backer_counts(clean),
-    }
+    } | {table.name: customer_counts.where(F.col("kind") == kind).drop("kind") for kind, table in CUSTOMER_TABLES.items()}
 
 
 def upsert_serving_tables(store: TableStore, clean: DataFrame, tables: Iterable[ServingTable] = SERVING_TABLES) -> None:
     """Upsert the rows derived from ``clean`` into each serving table, by key."""
-    rows = serving_rows(clean)
-    for table in tables:
-        store.upsert(table.name, rows[table.name].select(*table.schema.fieldNames()), table.key, table.layout)
+    customer_counts = summaries.stacked_customer_counts(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = serving_rows(clean, customer_counts)
+        for table in tables:
+            new = rows[table.name].select(*table.schema.fieldNames())
+            store.upsert(table.name, new, table.key, table.layout, in_ranges=table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER))
+    finally:
+        customer_counts.unpersist()
+
+
+def compact_serving_tables(store: TableStore) -> None:
+    """Fold the deltas of the two review tables into full versions; run it now and then between deliveries."""
+    for table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER):
+        store.compact(table.name, table.schema, table.layout)
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:
@@ -220,8 +251,10 @@ def applied_batch_ids(store: TableStore) -> set[int]:
     return {int(r["batch_id"]) for r in store.read(APPLIED_BATCHES, APPLIED_SCHEMA).collect()}
 
 
-def apply_review_batch(store: TableStore, batch: DataFrame, batch_id: int) -> bool:
-    """Clean one delivery batch and upsert it into all six serving tables.
+def apply_review_batch(
+    store: TableStore, batch: DataFrame, batch_id: int, tables: Iterable[ServingTable] = SERVING_TABLES
+) -> bool:
+    """Clean one delivery batch and upsert it into the serving tables.
 
     Daily counts of the batch alone replace stored counts of the same key. A
     batch recorded as applied is skipped, so delivering it twice applies it
@@ -232,7 +265,7 @@ def apply_review_batch(store: TableStore, batch: DataFrame, batch_id: int) -> bo
     spark = store.spark
     clean = cleaning.clean_all_rows(batch.select(*REVIEW_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        upsert_serving_tables(store, clean)
+        upsert_serving_tables(store, clean, tables)
     finally:
         clean.unpersist()
     store.upsert(APPLIED_BATCHES, spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA), ["batch_id"])
@@ -247,11 +280,15 @@ def stage_batches(store: TableStore, updates: DataFrame) -> tuple[str, list[int]
     increasing order.
     """
     staged = f"{store.root}/_batches-{uuid.uuid4().hex}"
-    updates.withColumn("batch_id", F.col("batch_id").cast("bigint")).write.partitionBy("batch_id").parquet(staged)
+    numbered = updates.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    # Ranges of batch and review keep each batch in a few files, and split a large one.
+    numbered.repartitionByRange("batch_id", "review_id").write.partitionBy("batch_id").parquet(staged)
     return staged, batch_ids(store.spark.read.parquet(staged))
 
 
-def apply_review_batches_job(spark: SparkSession, updates: DataFrame, store_root: str) -> DataFrame:
+def apply_review_batches_job(
+    spark: SparkSession, updates: DataFrame, store_root: str, tables: Iterable[ServingTable] = SERVING_TABLES
+) -> DataFrame:
     """Apply every delivery batch, in increasing batch_id, to serving tables already loaded.
 
     Returns the final reviews_by_customer table.
@@ -261,7 +298,7 @@ def apply_review_batches_job(spark: SparkSession, updates: DataFrame, store_root
     try:
         batches = spark.read.parquet(staged)
         for batch_id in ids:
-            apply_review_batch(store, batches.where(F.col("batch_id") == batch_id), batch_id)
+            apply_review_batch(store, batches.where(F.col("batch_id") == batch_id), batch_id, tables)
     finally:
         store.remove_own_folder(staged)
     return store.read(REVIEWS_BY_CUSTOMER.name, REVIEWS_BY_CUSTOMER.schema, REVIEWS_BY_CUSTOMER.layout)
@@ -292,7 +329,9 @@ def incremental_daily_counts_job(spark: SparkSession, raw: DataFrame, updates: D
     table = PRODUCT_COUNTS
     staged = f"{store.root}/_deliveries-{uuid.uuid4().hex}"
     delivered = serving.cleaned_deliveries(raw, updates).withColumn("review_month", review_month("review_date"))
-    delivered.write.partitionBy("review_month").parquet(staged)
+    columns = ["review_date", "product_id", "batch_id", "review_month"]
+    in_months = delivered.select(*columns).repartitionByRange("review_month", "review_date", "product_id")
+    in_months.write.partitionBy("review_month").parquet(staged)
     try:
         rows = spark.read.parquet(staged)
         store.replace(table.name, summaries.daily_product_counts(rows.where(F.col("batch_id").isNull())), table.layout)
@@ -345,6 +384,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     d = sub.add_parser("apply-batches", help="delivery batches -> serving tables")
     d.add_argument("--updates", required=True)
     d.add_argument("--store", required=True)
+    e = sub.add_parser("compact", help="fold delivered deltas into the review tables")
+    e.add_argument("--store", required=True)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.WARNING)
@@ -356,9 +397,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.job == "publish-summaries":
         publish_summaries_job(spark, args.cleaned, args.store).show()
     elif args.job == "publish-serving":
-        publish_serving_tables_job(spark, read_raw_input(spark, args.input), args.store).show()
+        publish_serving_tables_job(spark, read_raw_input(spark, args.input, args.store), args.store).show()
     elif args.job == "apply-batches":
         apply_review_batches_job(spark, spark.read.parquet(args.updates), args.store)
+    elif args.job == "compact":
+        compact_serving_tables(TableStore(spark, args.store))
     spark.stop()
 
 

@@ -333,9 +333,21 @@ def encode_daily_customer_maps(spark: SparkSession, data_dir: str, kind: str = "
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily product payloads decoded back to (review_date, product_id, review_count)."""
-    rows, _malformed = payloads.decode_product_lists(encode_daily_product_lists(spark, data_dir))
-    return rows
+    """Daily product payloads decoded back to (review_date, product_id, review_count).
+
+    The payloads of review lists and of daily customer maps are decoded too, into tables in the
+    shared work folder, beside one table of the malformed payloads of each shape.
+    """
+    folder = new_work_folder(spark, "decoded-payloads")
+    reviews, bad_reviews = payloads.decode_review_lists(encode_review_lists(spark, data_dir))
+    customers, bad_customers = payloads.decode_customer_maps(encode_daily_customer_maps(spark, data_dir))
+    products, bad_products = payloads.decode_product_lists(encode_daily_product_lists(spark, data_dir))
+    reviews.write.parquet(f"{folder}/reviews")
+    customers.write.parquet(f"{folder}/daily-customers")
+    bad_reviews.write.parquet(f"{folder}/malformed-reviews")
+    bad_customers.write.parquet(f"{folder}/malformed-daily-customers")
+    bad_products.write.parquet(f"{folder}/malformed-daily-products")
+    return products
 
 
 # --- the API request log ----------------------------------------------------------------------
@@ -385,6 +397,11 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_distribution(_clean(spark, data_dir))
 
 
+def customer_rating_profile(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per customer, the shares of low and high ratings over a period."""
+    return ratings.customer_rating_profile(_clean(spark, data_dir), start, end)
+
+
 def helpful_reviews(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Per product, its reviews with the most helpful votes."""
     return ratings.helpful_reviews(_rated(spark, data_dir), limit)

@@ -12,19 +12,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewkit.operators import cleaning, summaries
-from reviewkit.plans import jobs
+from reviewkit.plans import jobs, stored_answers
 from reviewkit.sources import cleaned_csv
 from reviewkit.sources.store import TableStore
 from reviewkit.sources.tables import new_work_folder, read_raw_reviews, read_review_updates, table_path
 
 DEFAULT_DAY = "2024-12-24"
+REVIEW_TABLES, DAILY_TABLES = jobs.SERVING_TABLES[:2], jobs.SERVING_TABLES[2:]
 
 
 def clean_verified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run flow A's job (raw export as text -> cleaned CSV folder) and return the cleaned rows."""
+    """Run flow A's job (raw export as text -> cleaned CSV folder) and return what the folder holds."""
     folder = new_work_folder(spark, "cleaned")
     jobs.clean_verified_reviews_job(spark, table_path(data_dir, "raw_reviews"), folder)
-    return cleaning.clean_verified_rows(jobs.read_raw_input(spark, table_path(data_dir, "raw_reviews")))
+    return cleaned_csv.read_cleaned_csv(spark, folder)
 
 
 def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,35 @@ def scan_daily_counts(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY
     return jobs.read_daily_counts_for_day(TableStore(spark, store_root), jobs.PRODUCT_COUNTS, dt.date.fromisoformat(day))
 
 
+def rank_from_store(
+    spark: SparkSession, data_dir: str, start: str = "2024-12-15", end: str = "2025-01-31", n: int = 10
+) -> DataFrame:
+    """The four rankings of a period from the stored daily tables, deliveries included."""
+    store_root = new_work_folder(spark, "serving")
+    jobs.publish_serving_tables_job(spark, read_raw_reviews(spark, data_dir), store_root, DAILY_TABLES)
+    jobs.apply_review_batches_job(spark, read_review_updates(spark, data_dir), store_root, DAILY_TABLES)
+    return stored_answers.rank_period(TableStore(spark, store_root), start, end, n)
+
+
+def look_up_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    product_id: str = "BXQ7LMZ4K2",
+    star_rating: int = 5,
+    customer_id: str = "7",
+    limit: int = 50,
+) -> DataFrame:
+    """Review and summary lookups by key from the stored tables and published summaries."""
+    store_root = new_work_folder(spark, "serving")
+    raw = read_raw_reviews(spark, data_dir)
+    jobs.publish_serving_tables_job(spark, raw, store_root, REVIEW_TABLES)
+    jobs.apply_review_batches_job(spark, read_review_updates(spark, data_dir), store_root, REVIEW_TABLES)
+    cleaned = new_work_folder(spark, "cleaned")
+    cleaned_csv.write_cleaned_csv(cleaning.clean_verified_rows(raw), cleaned)
+    jobs.publish_summaries_job(spark, cleaned, store_root)
+    return stored_answers.look_up(TableStore(spark, store_root), product_id, star_rating, customer_id, limit)
+
+
 def apply_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving tables from the export, then every delivery batch applied in order."""
     store_root = new_work_folder(spark, "serving")

@@ -18,6 +18,8 @@ CSV_ROUND_TRIP_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -14,6 +14,11 @@ few months, not the whole table. One write stages all touched months at
 once, then moves each into place as that month's next version and marks it
 committed.
 
+Large keyed tables whose batches touch keys all over (``Layout.delta_key``) are
+not rewritten per batch: an upsert adds a delta version holding only its own
+rows, readers take each key's latest row, and ``compact`` folds the deltas into
+a new full version.
+
 Two write modes:
 
 * ``upsert``: a new row replaces the stored row with the same key; stored rows
@@ -24,6 +29,7 @@ Two write modes:
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 from collections.abc import Sequence
@@ -35,7 +41,7 @@ from pyspark.sql.types import StructType
 
 from reviewkit.functions.dates import review_month
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(-delta)?$")
 _MONTH_DIR = re.compile(r"^review_month=(.+)$")
 
 
@@ -46,11 +52,13 @@ class Layout:
     ``range_key`` range-partitions and sorts the rows so that Parquet row-group
     statistics let a key lookup skip most row groups; ``month_partitioned``
     keeps one folder of versions per ``review_date`` month, so a day's read
-    lists one month's files and a write rewrites only the months it touches.
+    lists one month's files and a write rewrites only the months it touches;
+    ``delta_key`` makes upserts write only their own rows, unique on that key.
     """
 
     range_key: tuple[str, ...] = ()
     month_partitioned: bool = False
+    delta_key: tuple[str, ...] = ()
     file_format: str = "parquet"
 
 
@@ -86,19 +94,14 @@ class TableStore:
         found = [int(m.group(1)) for name in self._children(self.table_path(table)) if (m := _VERSION.match(name))]
         return sorted(found)
 
-    def version_path(self, table: str, version: int) -> str:
-        return f"{self.table_path(table)}/v{version:08d}"
-
-    def current_version(self, table: str) -> int | None:
-        """The highest committed version, or None for a table never written."""
-        for version in reversed(self.versions(table)):
-            if self._exists(f"{self.version_path(table, version)}/_SUCCESS"):
-                return version
-        return None
+    def version_path(self, table: str, version: int, delta: bool = False) -> str:
+        return f"{self.table_path(table)}/v{version:08d}{'-delta' if delta else ''}"
 
-    def current_path(self, table: str) -> str | None:
-        version = self.current_version(table)
-        return None if version is None else self.version_path(table, version)
+    def current_paths(self, table: str) -> list[str]:
+        """The latest committed full version, then the committed deltas after it; empty if never written."""
+        committed = sorted(p.rsplit("/", 1)[0] for p in self._glob(f"{self.table_path(table)}/v*/_SUCCESS"))
+        full = [i for i, path in enumerate(committed) if not path.endswith("-delta")]
+        return committed[full[-1]:] if full else []
 
     # -- per-month versions -----------------------------------------------------------------
     def _fs(self):
@@ -179,12 +182,28 @@ class TableStore:
         """The current rows of ``table`` with ``schema``; an empty table if never written."""
         if layout.month_partitioned:
             return self._read_months(table, schema)
-        path = self.current_path(table)
-        if path is None:
+        paths = self.current_paths(table)
+        if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
-        df = reader.json(path) if layout.file_format == "json" else reader.parquet(path)
-        return df.select(*schema.fieldNames())
+        df = reader.json(paths[0]) if layout.file_format == "json" else reader.parquet(paths[0])
+        df = df.select(*schema.fieldNames())
+        return self._with_deltas(df, paths[1:], layout.delta_key) if paths[1:] else df
+
+    def _with_deltas(self, full: DataFrame, deltas: list[str], key: Sequence[str]) -> DataFrame:
+        """The rows of ``full`` and ``deltas``, each key with its row of the latest version only."""
+        version = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d{8})-delta/", 1)
+        others = [c for c in full.columns if c not in key]
+        rows = self.spark.read.schema(full.schema).parquet(*deltas).select(*key, F.struct(version, *others).alias("_row"))
+        latest = rows.groupBy(*key).agg(F.max("_row").alias("_row"))
+        latest = latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
+        return full.join(latest.select(*key), list(key), "left_anti").unionByName(latest)
+
+    def read_period(self, table: str, schema: StructType, start: dt.date, end: dt.date) -> DataFrame:
+        """Rows of a month-partitioned table from ``start`` to ``end``, reading only the files of those months."""
+        first, last = start.strftime("%Y-%m"), end.strftime("%Y-%m")
+        months = [m for m in self._month_versions(table, committed=True) if first <= m <= last]
+        return self._read_months(table, schema, months).where(F.col("review_date").between(F.lit(start), F.lit(end)))
 
     def read_day(self, table: str, schema: StructType, day, layout: Layout) -> DataFrame:
         """One day's rows. A month-partitioned table reads that month's current files only."""
@@ -196,13 +215,16 @@ class TableStore:
         return df.where(F.col("review_date") == F.lit(day))
 
     # -- writing ---------------------------------------------------------------------------
-    def _write_version(self, table: str, rows: DataFrame, layout: Layout) -> int:
+    def _write_version(
+        self, table: str, rows: DataFrame, layout: Layout, delta: bool = False, in_ranges: bool = False
+    ) -> int:
         taken = self.versions(table)
         version = (taken[-1] + 1) if taken else 1
-        path = self.version_path(table, version)
+        path = self.version_path(table, version, delta)
         out = rows
         if layout.range_key:
-            out = out.repartitionByRange(*layout.range_key).sortWithinPartitions(*layout.range_key)
+            out = out if in_ranges else out.repartitionByRange(*layout.range_key)
+            out = out.sortWithinPartitions(*layout.range_key)
         writer = out.write.mode("overwrite")
         if layout.file_format == "json":
             writer.option("ignoreNullFields", "false").json(path)
@@ -217,15 +239,27 @@ class TableStore:
         else:
             self._write_version(table, rows, layout)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = Layout()) -> None:
+    def compact(self, table: str, schema: StructType, layout: Layout) -> None:
+        """Fold a table's deltas into a new full version."""
+        if len(self.current_paths(table)) > 1:
+            self._write_version(table, self.read(table, schema, layout), layout)
+
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = Layout(), in_ranges: bool = False
+    ) -> None:
         """Replace stored rows by key with ``rows`` (unique on ``key``); keep other stored rows.
 
         The merge is an anti join of the stored rows against the new keys plus
         the new rows, written as a new version (of the touched months only, for
-        a month-partitioned table). Re-applying the same rows yields the same
-        table.
+        a month-partitioned table). A table with a ``delta_key`` gets the new
+        rows alone. Re-applying the same rows yields the same table.
+        ``in_ranges`` says that ``rows`` are range-partitioned by the layout's
+        key already.
         """
         schema = rows.schema
+        if layout.delta_key:
+            self._write_version(table, rows, layout, delta=bool(self.current_paths(table)), in_ranges=in_ranges)
+            return
         if layout.month_partitioned:
             if not self._month_dirs(table):
                 # Nothing stored yet: the new rows are the table.

@@ -18,15 +18,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from reviewkit.operators import cleaning, serving, summaries
+from reviewkit.operators import cleaning, summaries
 from reviewkit.plans import jobs
-from reviewkit.schema import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS
+from reviewkit.schema import DAILY_PRODUCT_SCHEMA, RAW_REVIEW_SCHEMA, REVIEW_COLUMNS
 from reviewkit.sources.csv_records import read_csv_folder
 from reviewkit.sources.store import Layout, TableStore
 
-CUSTOMER_TABLES = {"verified": jobs.VERIFIED_COUNTS, "hater": jobs.HATER_COUNTS, "backer": jobs.BACKER_COUNTS}
+CUSTOMER_TABLES = jobs.CUSTOMER_TABLES
 
 
 def raw_review_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,7 +54,11 @@ def stream_daily_product_counts(
     counts = summaries.daily_product_counts(cleaning.clean_all_rows(raw_stream))
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        TableStore(spark, store_root).upsert(table.name, batch.select(*table.schema.fieldNames()), table.key, table.layout)
+        batch = batch.persist()
+        try:
+            TableStore(spark, store_root).upsert(table.name, batch.select(*table.schema.fieldNames()), table.key, table.layout)
+        finally:
+            batch.unpersist()
 
     return _start(counts, upsert, checkpoint, "update", available_now)
 
@@ -85,13 +89,12 @@ def stream_review_tables(raw_stream: DataFrame, store_root: str, checkpoint: str
     clean = cleaning.clean_all_rows(raw_stream)
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        store = TableStore(spark, store_root)
-        rows = {
-            jobs.REVIEWS_BY_PRODUCT.name: serving.reviews_by_product_table(batch),
-            jobs.REVIEWS_BY_CUSTOMER.name: serving.reviews_by_customer_table(batch),
-        }
-        for table in (jobs.REVIEWS_BY_PRODUCT, jobs.REVIEWS_BY_CUSTOMER):
-            store.upsert(table.name, rows[table.name].select(*table.schema.fieldNames()), table.key, table.layout)
+        batch = batch.persist()
+        try:
+            tables = (jobs.REVIEWS_BY_PRODUCT, jobs.REVIEWS_BY_CUSTOMER)
+            jobs.upsert_serving_tables(TableStore(spark, store_root), batch, tables)
+        finally:
+            batch.unpersist()
 
     return _start(clean, upsert, checkpoint, "append", available_now)
 
@@ -121,14 +124,11 @@ def stream_review_updates(updates_stream: DataFrame, store_root: str, checkpoint
     return _start(updates_stream, apply, checkpoint, "append", available_now)
 
 
-CSV_ROWS = jobs.ServingTable(
-    "csv_review_rows",
-    StructType(
-        [StructField("file_path", StringType()), StructField("_block", LongType()), StructField("_seq", LongType())]
-        + list(RAW_REVIEW_SCHEMA.fields)
-    ),
-    ("file_path", "_block", "_seq"),
-    Layout(),
+FILE_COUNTS = jobs.ServingTable(
+    "csv_file_review_counts",
+    StructType([StructField("file_path", StringType()), *DAILY_PRODUCT_SCHEMA.fields]),
+    ("file_path", "review_date", "product_id"),
+    Layout(range_key=("review_date", "product_id"), month_partitioned=True),
 )
 
 
@@ -137,9 +137,9 @@ def stream_csv_files(spark: SparkSession, folder: str, store_root: str, checkpoi
 
     Spark's file source lists each new file once. Per micro-batch, the new
     files' records are parsed with their own headers (malformed ones go to
-    the ``csv_quarantine`` table), upserted by position into a table of parsed
-    rows, and every day they touch is recounted over all parsed rows and
-    replaced whole. Re-running a micro-batch changes nothing.
+    the ``malformed_records`` table) and counted per file. These counts replace any
+    that the file has already, and the days they touch are summed anew over all
+    files. So a micro-batch that runs again changes nothing.
     """
     # The file source only tells which files are new; they are then read in full, per file.
     arrivals = spark.readStream.option("lineSep", "\n").text(folder).select(F.col("_metadata.file_path").alias("file_path"))
@@ -151,12 +151,19 @@ def stream_csv_files(spark: SparkSession, folder: str, store_root: str, checkpoi
             return
         store = TableStore(spark, store_root)
         read = read_csv_folder(spark, paths)
-        store.upsert("csv_quarantine", read.quarantine.withColumn("record", F.col("record")), ["file_path", "_block", "_seq"])
-        store.upsert(CSV_ROWS.name, read.records.select(*CSV_ROWS.schema.fieldNames()), CSV_ROWS.key, CSV_ROWS.layout)
-        touched = cleaning.clean_all_rows(read.records.select(*REVIEW_COLUMNS)).select("review_date").distinct()
-        stored_rows = store.read(CSV_ROWS.name, CSV_ROWS.schema, CSV_ROWS.layout)
-        clean = cleaning.clean_all_rows(stored_rows.select(*REVIEW_COLUMNS))
-        recount = summaries.daily_product_counts(clean.join(touched, "review_date", "left_semi"))
-        store.replace_partitions(table.name, recount.select(*table.schema.fieldNames()), ["review_date"], table.layout)
+        store.replace_partitions(jobs.MALFORMED_RECORDS, read.quarantine, ["file_path"])
+        clean = cleaning.clean_all_rows(read.records, ["file_path"])
+        counts = clean.groupBy(*FILE_COUNTS.key).agg(F.count(F.lit(1)).alias("review_count")).persist()
+        try:
+            store.replace_partitions(FILE_COUNTS.name, counts, ["file_path"], FILE_COUNTS.layout)
+            first, last = counts.agg(F.min("review_date"), F.max("review_date")).first()
+            if first is None:
+                return
+            stored = store.read_period(FILE_COUNTS.name, FILE_COUNTS.schema, first, last)
+            touched = stored.join(counts.select("review_date").distinct(), "review_date", "left_semi")
+            sums = touched.groupBy(*table.key).agg(F.sum("review_count").alias("review_count"))
+            store.replace_partitions(table.name, sums.select(*table.schema.fieldNames()), ["review_date"], table.layout)
+        finally:
+            counts.unpersist()
 
     return _start(arrivals, load, checkpoint, "append", available_now)

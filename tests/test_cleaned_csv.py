@@ -43,7 +43,10 @@ def test_inferred_types(spark, scratch):
     # Made-up rows: an id of digits loses its leading zeros once inferred as a number.
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as handle:
         handle.write('review_id,product_id,star_rating,review_body\nR1,0012,5,"multi\nline"\nR2,0013,4,plain\n')
-    df = read_csv_inferred(spark, folder)
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as handle:
+        handle.write("star_rating,review_id,review_body,product_id\n3,R3,other order,0014\n")
+    df = read_csv_inferred(spark, folder).records
     types = dict(df.dtypes)
     assert types["star_rating"] == "int" and types["product_id"] == "int" and types["review_id"] == "string"
-    assert sorted(r["review_body"] for r in df.collect()) == ["multi\nline", "plain"]
+    assert sorted(r["review_body"] for r in df.collect()) == ["multi\nline", "other order", "plain"]
+    assert sorted(r["product_id"] for r in df.collect()) == [12, 13, 14]

@@ -45,7 +45,7 @@ def raw(spark, tmp_path_factory):
     path = os.path.join(folder, "reviews.csv")
     with open(path, "w", encoding="utf-8") as handle:
         handle.write(DIRTY_CSV)
-    return jobs.read_raw_input(spark, path).cache()
+    return jobs.read_raw_input(spark, path, os.path.join(folder, "store")).cache()
 
 
 @pytest.fixture(scope="module")

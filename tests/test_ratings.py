@@ -37,3 +37,11 @@ def test_leading_zeros_do_not_change_an_integer(spark):
     table = spark.createDataFrame([(t,) for t in texts], "n string")
     values = [r[0] for r in table.select(requests.integer_value("n")).collect()]
     assert values == [5, -3, 0, 10**18, -(10**18), None, None]
+
+
+def test_customer_rating_profile_counts_only_ratings_of_the_period(spark):
+    inside, outside = datetime.date(2024, 1, 5), datetime.date(2024, 2, 1)
+    rows = [("7", 1, inside), ("7", 3, inside), ("7", 5, inside), ("7", 4, inside), ("7", 9, inside), ("7", 1, outside), ("8", None, inside)]
+    clean = spark.createDataFrame(rows, "customer_id string, star_rating int, review_date date")
+    found = ratings.customer_rating_profile(clean, "2024-01-01", "2024-01-31").collect()
+    assert [tuple(r) for r in found] == [("7", 4, 0.25, 0.5)]

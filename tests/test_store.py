@@ -27,7 +27,7 @@ def test_documents_keep_null_fields(spark, scratch):
     store = TableStore(spark, scratch)
     rows = spark.createDataFrame([("b", 2, None)], "product_id string, total_reviews long, avg_rating double")
     store.replace("product_stats", rows, jobs.DOCUMENTS)
-    folder = store.current_path("product_stats").replace("file:", "")
+    folder = store.current_paths("product_stats")[0].replace("file:", "")
     text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
     assert '"avg_rating":null' in text
 
@@ -117,3 +117,30 @@ def test_layout_without_month_reads_plainly(spark, scratch):
     df = spark.createDataFrame([("x", 1)], "k string, v long")
     store.replace("plain", df, Layout(range_key=("k",)))
     assert store.read("plain", df.schema, Layout(range_key=("k",))).where(F.col("k") == "x").count() == 1
+
+
+def test_deltas_hold_their_own_rows_and_compact(spark, scratch):
+    store = TableStore(spark, scratch)
+    layout = Layout(range_key=("k",), delta_key=("k",))
+    schema = "k string, v long"
+    for rows in ([("a", 1), ("b", 9), ("c", 1)], [("b", 2), ("d", 2)], [("b", None), ("e", 3)]):
+        store.upsert("t", spark.createDataFrame(rows, schema), ["k"], layout)
+    paths = store.current_paths("t")
+    assert [spark.read.parquet(p).count() for p in paths] == [3, 2, 2]
+    expected = [("a", 1), ("b", None), ("c", 1), ("d", 2), ("e", 3)]
+    table = spark.createDataFrame([], schema).schema
+    assert sorted(tuple(r) for r in store.read("t", table, layout).collect()) == expected
+    store.compact("t", table, layout)
+    assert len(store.current_paths("t")) == 1
+    assert sorted(tuple(r) for r in store.read("t", table, layout).collect()) == expected
+
+
+def test_period_read_opens_only_its_months(spark, scratch):
+    store = TableStore(spark, scratch)
+    table = jobs.PRODUCT_COUNTS
+    days = [dt.date(2015, 7, 31), DAY, dt.date(2015, 9, 1), dt.date(2015, 10, 1)]
+    rows = spark.createDataFrame([(d, "a", 1) for d in days], table.schema)
+    store.upsert(table.name, rows, table.key, table.layout)
+    period = store.read_period(table.name, table.schema, DAY, dt.date(2015, 9, 30))
+    assert sorted(r["review_date"] for r in period.collect()) == days[1:3]
+    assert all("review_month=2015-08" in f or "review_month=2015-09" in f for f in period.inputFiles())
