@@ -22,6 +22,8 @@ CSV_ROUND_TRIP_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+EMPTY_TEXT = "\u0001"
+
 
 def write_cleaned_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     """Replace ``folder``'s content with ``rows`` as CSV with a header.
@@ -34,11 +36,16 @@ def write_cleaned_csv(rows: DataFrame, folder: str, single_file: bool = False) -
 
 
 def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned CSV folder as a typed table (any number of part files, each with a header)."""
-    return (
+    """The cleaned CSV folder as a typed table (any number of part files, each with a header).
+
+    Spark's reader takes quoted empty text for NULL, so it is told to mark such text.
+    """
+    marked = (
         spark.read.schema(CLEAN_REVIEW_SCHEMA)
         .options(**CSV_ROUND_TRIP_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
+        .option("emptyValue", EMPTY_TEXT)
         .csv(folder)
     )
+    return marked.replace(EMPTY_TEXT, "")
