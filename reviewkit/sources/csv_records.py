@@ -195,13 +195,8 @@ def parse_lines(
         .withColumn("_raw", split_fields(F.col("record")))
     )
     well_formed = F.coalesce(F.size("_raw") == F.size("_names"), F.lit(False)) & F.col("_raw").isNotNull()
-    fields = [
-        F.when(
-            F.array_position("_names", name) > 0,
-            unquote(F.element_at("_raw", F.array_position("_names", name).cast("int"))),
-        ).alias(name)
-        for name in columns
-    ]
+    # Later filters may run before the one on well-formed records, so a short record must not raise an error.
+    fields = [unquote(F.get("_raw", F.array_position("_names", name).cast("int") - 1)).alias(name) for name in columns]
     reason = (
         F.when(F.col("_raw").isNull(), "malformed_quotes").when(F.col("_names").isNull(), "no_header").otherwise("field_count")
     )

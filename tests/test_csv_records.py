@@ -9,6 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from reviewkit.operators.cleaning import clean_all_rows
 from reviewkit.schema import REVIEW_COLUMNS
 from reviewkit.sources.csv_records import read_csv_folder, read_csv_lines_table
 
@@ -147,3 +148,9 @@ def test_line_ends_with_carriage_returns(spark, scratch):
         "R2": ("fine", "2024-01-01"),
     }
     assert read.quarantine.count() == 0
+
+
+def test_short_records_do_not_break_later_filters(spark, scratch):
+    write_file(scratch, "a.csv", [HEADER, plain(1), "R2,P1", plain(3)])
+    read = read_csv_folder(spark, scratch)
+    assert sorted(r["review_id"] for r in clean_all_rows(read.records).collect()) == ["R1", "R3"]
