@@ -4,7 +4,8 @@ Every document is a sequence of line ids; lines without a word are skipped. Pref
 doubling sorts all suffixes: ranks by the first line become ranks by the first two, and
 so on, each round a distributed sort of the different rank pairs. Suffixes that agree
 on ``min_lines`` lines share a rank: they are one interval of the suffix array whose
-common prefixes are at least that long. The suffix that comes first in the corpus stays;
+common prefixes are at least that long. A suffix that differs from all others is left
+out of deeper rounds, so their cost follows the repeats. The suffix that comes first in the corpus stays;
 in all others these lines are deleted. Overlapping deletions join into the maximal runs.
 
 NULL texts count as empty. Documents come in the order of their identifiers, NULL last.
@@ -26,25 +27,37 @@ def _lines(text: str) -> Column:
 
 
 def _rank(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """``suffixes`` with ``rank``: equal for equal keys, and in the order of the keys."""
+    """The ``suffixes`` whose keys occur again, with ``rank``: equal for equal keys, and in their order."""
+    shared = suffixes.groupBy(*keys).count().where("count > 1").select(*keys)
     # A range-sorted row's id grows with its place in the sort; storing it fixes it.
-    different = suffixes.select(*keys).distinct().repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranks = store(different.withColumn("rank", F.monotonically_increasing_id() + 1), "line-ranks")
+    ordered = shared.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranks = store(ordered.withColumn("rank", F.monotonically_increasing_id() + 1), "line-ranks")
     return suffixes.join(ranks, keys).drop(*keys)
 
 
 def rank_suffixes(lines: DataFrame, depth: int) -> DataFrame:
-    """Rank of every suffix by its first ``depth`` lines; NULL where fewer are left.
+    """Rank, by the first ``depth`` lines, of every suffix that shares them with another.
 
-    ``lines`` has _row, nth (the line's number in its document) and code (of the line).
+    ``lines`` has _row, nth (the line's place among those with a word), at (its number in
+    the document) and code (of the line). ``lines`` of the result are the numbers of the
+    ``depth`` lines. A suffix that differs from all others keeps its place however deep the
+    ranks go, so it is left out from then on.
     """
     by_place = Window.partitionBy("_row").orderBy("nth")
-    ranked = _rank(lines, ["code"])
+    ranked = _rank(lines.withColumn("lines", F.array("at")).drop("at"), ["code"])
     done = 1
     while done < depth:
         step = min(done, depth - done)
-        pairs = ranked.withColumnRenamed("rank", "first").withColumn("second", F.lead("first", step).over(by_place))
-        ranked = _rank(pairs.where("second IS NOT NULL"), ["first", "second"])
+        ahead = F.first(F.struct("rank", "lines")).over(by_place.rangeBetween(step, step))
+        pairs = ranked.withColumn("_ahead", ahead).where("_ahead IS NOT NULL").select(
+            "_id",
+            "_row",
+            "nth",
+            F.concat(F.slice("lines", 1, step), "_ahead.lines").alias("lines"),
+            F.col("rank").alias("first"),
+            F.col("_ahead.rank").alias("second"),
+        )
+        ranked = _rank(pairs, ["first", "second"])
         done += step
     return ranked
 
@@ -63,11 +76,10 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, ident: str =
         "lines",
     )
     place = F.struct(F.col("_id").isNull().alias("unknown"), "_id", "_row", "nth")
-    ranked = rank_suffixes(lines, min_lines)
+    ranked = store(rank_suffixes(lines, min_lines), "line-suffixes")
     firsts = ranked.groupBy("rank").agg(F.min(place).alias("first")).select("first._row", "first.nth")
-    later = ranked.select("_row", "nth").join(firsts, ["_row", "nth"], "left_anti")
-    covered = later.select("_row", F.explode(F.sequence("nth", F.col("nth") + min_lines - 1)).alias("nth")).distinct()
-    return covered.join(lines.select("_row", "nth", "at"), ["_row", "nth"]).groupBy("_row").agg(F.collect_list("at").alias("lines"))
+    later = ranked.join(firsts, ["_row", "nth"], "left_anti")
+    return later.select("_row", F.explode("lines").alias("at")).groupBy("_row").agg(F.collect_set("at").alias("lines"))
 
 
 def _runs(numbers: Column) -> Column:
@@ -83,7 +95,8 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, ident: str
     repeats = store(find_repeated_runs(docs, min_lines, ident, text), "repeated-lines")
     rows = docs.select(F.col(ident), F.xxhash64(F.col(text), F.col(ident)).alias("_row"), _lines(text).alias("_lines"))
     removed = F.sort_array(F.coalesce("lines", F.array().cast("array<int>")))
-    marked = rows.join(repeats, "_row", "left").withColumn("_removed", removed)
+    # The repeats grow with the corpus, so both sides are shuffled at every size.
+    marked = rows.join(repeats.hint("merge"), "_row", "left").withColumn("_removed", removed)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     return marked.select(
         ident,

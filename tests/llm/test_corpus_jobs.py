@@ -210,6 +210,25 @@ def test_repeated_lines(docs, nothing, rows):
     assert line_runs.delete_repeated_runs(nothing).count() == 0
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
+def test_repeated_lines_against_brute_force(spark, min_lines):
+    pick = random.Random(min_lines)
+    texts = ["\n".join(pick.choices(["a", "b", "c", " ", f"only {i}"], [4, 4, 2, 1, 1], k=pick.randint(1, 30))) for i in range(25)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        worded = [at for at, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for k in range(len(worded) - min_lines + 1):
+            run = tuple(lines[at] for at in worded[k : k + min_lines])
+            gone |= set(worded[k : k + min_lines]) if run in seen else set()
+            seen.add(run)
+        expected[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_runs.delete_repeated_runs(table, min_lines).collect()
+    assert {r.doc_id: (r.kept_text, r.n_removed) for r in found} == expected
+
+
 def test_byte_level_bpe(docs, nothing, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoding = bpe.load_encoding(ranks)
