@@ -26,33 +26,38 @@ def _numbered_small(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
     """All rows with ``position`` (1-based) in ``order``, which must be a total order.
 
-    Adds ``row_total``, the number of rows, so callers can cut rows from the end.
-    The sorted, tagged rows are checkpointed to the shared folder so that both
-    uses below see one fixed partitioning even if a task is re-run.
+    With ``groups`` (columns without NULLs) every group is numbered for itself, however
+    many tasks its rows are spread over. Adds ``row_total``, the number of rows (of the
+    group), so callers can cut rows from the end. The sorted, tagged rows are checkpointed
+    to the shared folder so that both uses below see one fixed partitioning even if a task
+    is re-run.
     """
-    spark = df.sparkSession
-    shared_work_dir(spark)
+    shared_work_dir(df.sparkSession)
     tagged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    # One row per partition, so its size is bounded by the partition count.
+    keys = [*groups, "_part"]
+    by_part = Window.partitionBy(*groups).orderBy("_part")
+    before = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    everything = by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     offsets = sizes.select(
-        "_part",
+        *keys,
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(everything).alias("row_total"),
     )
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
+    if not groups:
+        # One row per partition, so its size is bounded by the partition count.
+        offsets = F.broadcast(offsets)
+    numbered = tagged.join(offsets, keys).withColumn(
         "position", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
     )
     return numbered.drop("_part", "_row", "_first", "_offset")

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewkit.operators.lookups import first_reviews_per_key
+from reviewkit.operators.positions import number_rows
 from reviewkit.operators.rankings import ranking_order
 from reviewkit.schema import REVIEW_RECORD_COLUMNS
+from reviewkit.sources.tables import shared_work_dir
 
 LOOKUP_ROUTES = ("reviews_by_product", "reviews_by_product_rating", "reviews_by_customer")
 RANKING_ROUTES = ("top_products", "most_productive", "haters", "backers")
@@ -21,6 +23,7 @@ BOUNDED_SIZE_ROUTES = ("top_products", "most_productive")
 MAX_BOUNDED_SIZE = 100
 DEFAULT_SIZE = 10
 LOOKUP_LIMIT = 50
+PERIOD_KEY = ["route", "start", "end"]
 
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -144,6 +147,7 @@ def ranking_requests(requests: DataFrame) -> DataFrame:
     """Valid ranking requests with their period and effective limit (10 when n is NULL)."""
     return valid_requests(requests).where(F.col("route").isin(*RANKING_ROUTES)).select(
         "request_id",
+        "requested_at",
         "route",
         real_day("start_date").alias("start"),
         real_day("end_date").alias("end"),
@@ -168,53 +172,81 @@ def route_daily_counts(clean: DataFrame) -> DataFrame:
     return tagged.groupBy("route", "review_date", "id").agg(F.count(F.lit(1)).alias("review_count"))
 
 
+def _days(first: Column, last: Column) -> Column:
+    """Every day from ``first`` to ``last``; none when ``first`` is later."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
+
+
+def period_pieces(periods: DataFrame) -> DataFrame:
+    """Each period cut into its whole months and the days left at both ends: (..., whole_month, piece)."""
+    start, end = F.col("start"), F.col("end")
+    month = F.trunc(start, "month")
+    first_month = F.when(start == month, month).otherwise(F.add_months(month, 1))
+    after_months = F.trunc(F.date_add(end, 1), "month")
+    months = F.when(
+        first_month < after_months, F.sequence(first_month, F.add_months(after_months, -1), F.expr("INTERVAL 1 MONTH"))
+    ).otherwise(F.array().cast("array<date>"))
+    days = F.when(
+        first_month < after_months, F.concat(_days(start, F.date_sub(first_month, 1)), _days(after_months, end))
+    ).otherwise(_days(start, end))
+    piece = lambda whole: lambda day: F.struct(F.lit(whole).alias("whole_month"), day.alias("piece"))
+    return periods.select("*", F.inline(F.concat(F.transform(months, piece(True)), F.transform(days, piece(False)))))
+
+
+def period_totals(periods: DataFrame, route_daily: DataFrame) -> DataFrame:
+    """Per (route, start, end) and id: the summed counts and the first day with a row."""
+    daily = route_daily.select(
+        "route", "id", F.lit(False).alias("whole_month"), F.col("review_date").alias("piece"), "review_count",
+        F.col("review_date").alias("first_day"),
+    )
+    monthly = route_daily.groupBy(
+        "route", "id", F.lit(True).alias("whole_month"), F.trunc("review_date", "month").alias("piece")
+    ).agg(F.sum("review_count").alias("review_count"), F.min("review_date").alias("first_day"))
+    return (
+        period_pieces(periods)
+        .join(daily.unionByName(monthly), ["route", "whole_month", "piece"])
+        .groupBy(*PERIOD_KEY, "id")
+        .agg(F.sum("review_count").cast("bigint").alias("total"), F.min("first_day").alias("first_day"))
+    )
+
+
 def answer_ranking_requests(requests: DataFrame, route_daily: DataFrame) -> DataFrame:
     """Rows each valid ranking request returns: (request_id, position, id, review_count, activity_type).
 
     ``route_daily`` is ``route_daily_counts`` (or the four stored daily tables
-    stacked the same way). Each distinct (route, period) is ranked once: its
-    days are listed, equi-joined to the daily rows of that route, summed per
-    id and numbered in serving order; the answers are joined back to the
-    requests with their own limits. When no request asks for a negative
-    limit, each period is cut to the largest requested size with a literal
-    ``row_number`` bound, which Spark also applies inside each task before
-    the shuffle, so a long period never moves all of its ids to one task.
+    stacked the same way). Each distinct (route, period) is ranked once and the
+    answers are joined back to the requests with their own limits. Requests for
+    up to ``MAX_BOUNDED_SIZE`` rows share a literal ``row_number`` bound, which
+    Spark also applies inside each task before the shuffle. The others (a larger
+    size, or a negative one, which cuts from the end) need long rankings: only
+    their periods are numbered in full, by a sort spread over all tasks.
     """
-    asked = ranking_requests(requests)
-    sizes = asked.agg(F.max("size").alias("largest"), F.min("size").alias("smallest")).first()
-    if sizes is None or sizes["largest"] is None:
-        largest, smallest = 0, 0
-    else:
-        largest, smallest = int(sizes["largest"]), int(sizes["smallest"])
-    periods = asked.select("route", "start", "end").distinct().where(F.col("start") <= F.col("end"))
-    days = periods.select("route", "start", "end", F.explode(F.sequence("start", "end")).alias("review_date"))
-    period_key = ["route", "start", "end"]
-    totals = (
-        days.join(route_daily, ["route", "review_date"])
-        .groupBy(*period_key, "id")
-        .agg(F.sum("review_count").cast("bigint").alias("total"), F.min("review_date").alias("first_day"))
-    )
-    w = Window.partitionBy(*period_key).orderBy(*ranking_order("id"))
-    ranked = totals.withColumn("position", F.row_number().over(w))
-    if smallest >= 0:
-        ranked = ranked.where(F.col("position") <= F.lit(max(largest, 0))).withColumn("ranked_rows", F.lit(None).cast("bigint"))
-    else:
-        counts = totals.groupBy(*period_key).agg(F.count(F.lit(1)).alias("ranked_rows"))
-        ranked = ranked.join(counts, period_key)
-    keep = F.when(F.col("size") >= 0, F.col("position") <= F.col("size")).otherwise(
-        F.col("position") <= F.col("ranked_rows") + F.col("size")
+    shared_work_dir(requests.sparkSession)
+    # Both kinds of ranking, and the months, read these counts.
+    counts = route_daily.checkpoint()
+    asked = ranking_requests(requests).where(F.col("start") <= F.col("end"))
+    is_short = F.col("size").between(0, MAX_BOUNDED_SIZE)
+
+    short = asked.where(is_short)
+    by_period = Window.partitionBy(*PERIOD_KEY).orderBy(*ranking_order("id"))
+    first = (
+        period_totals(short.select(*PERIOD_KEY).distinct(), counts)
+        .withColumn("position", F.row_number().over(by_period))
+        .where(F.col("position") <= MAX_BOUNDED_SIZE)
     )
-    label = F.when(F.col("route") == "haters", F.lit("hater")).when(F.col("route") == "backers", F.lit("backer"))
-    return (
-        asked.join(ranked, period_key)
-        .where(keep)
-        .select(
-            "request_id",
-            F.col("position").cast("int").alias("position"),
-            "id",
-            F.col("total").alias("review_count"),
-            label.cast("string").alias("activity_type"),
+    answers = short.join(first, PERIOD_KEY).where(F.col("position") <= F.col("size")).drop("first_day")
+
+    long = asked.where(~is_short)
+    if not long.isEmpty():
+        totals = period_totals(long.select(*PERIOD_KEY).distinct(), counts)
+        numbered = number_rows(totals, ranking_order("id"), PERIOD_KEY)
+        last = F.when(F.col("size") < 0, F.col("row_total") + F.col("size")).otherwise(F.col("size"))
+        answers = answers.unionByName(
+            long.join(numbered, PERIOD_KEY).where(F.col("position") <= last).drop("first_day", "row_total")
         )
+    label = F.when(F.col("route") == "haters", F.lit("hater")).when(F.col("route") == "backers", F.lit("backer"))
+    return answers.select(
+        "request_id", "position", "id", F.col("total").alias("review_count"), label.cast("string").alias("activity_type")
     )
 
 
@@ -254,8 +286,7 @@ def day_cache_reads(requests: DataFrame) -> DataFrame:
     """Each valid ranking request with one row per day it reads and that day's cache key."""
     asked = ranking_requests(requests).where(F.col("start") <= F.col("end"))
     prefix = F.coalesce(*[F.when(F.col("route") == r, F.lit(p)) for r, p in DAY_KEY_PREFIXES.items()])
-    with_time = asked.join(requests.select("request_id", "requested_at"), "request_id")
-    days = with_time.select(
+    days = asked.select(
         "request_id", "requested_at", prefix.alias("_prefix"), F.explode(F.sequence("start", "end")).alias("review_date")
     )
     return days.select(

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
-from reviewkit.operators.requests import validate_requests
+from reviewkit.operators.requests import answer_ranking_requests, validate_requests
 
 T = dt.datetime(2025, 1, 1)
+REQUEST_SCHEMA = (
+    "request_id long, requested_at timestamp, route string, product_id string, customer_id string, "
+    "star_rating string, start_date string, end_date string, n string"
+)
 ROWS = [
     (1, "reviews_by_product", "BX1", None, None, None, None, None, True),
     (2, "reviews_by_product", "", None, None, None, None, None, False),
@@ -37,7 +43,7 @@ ROWS = [
 def test_each_rule(spark):
     df = spark.createDataFrame(
         [(r[0], T, *r[1:8]) for r in ROWS],
-        "request_id long, requested_at timestamp, route string, product_id string, customer_id string, star_rating string, start_date string, end_date string, n string",
+        REQUEST_SCHEMA,
     )
     got = {r["request_id"]: r["valid"] for r in validate_requests(df).collect()}
     assert got == {r[0]: r[8] for r in ROWS}
@@ -57,3 +63,31 @@ def test_ranking_answers_without_negative_limits_use_the_cut(spark, odd_dir):
     full = reports.answer_ranking_requests(spark, odd_dir).join(positive.select("request_id"), "request_id", "left_semi")
     assert sorted(cut.collect()) == sorted(full.collect())
     assert "WindowGroupLimit" in cut._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranking_answers_of_every_size_against_brute_force(spark):
+    # Made-up counts and requests: whole months, parts of months, and sizes from both ends.
+    pick = random.Random(3)
+    day = lambda n: dt.date(2023, 12, 20) + dt.timedelta(days=n)
+    counts = {("haters", day(pick.randrange(90)), f"c{pick.randrange(150)}"): pick.randint(1, 3) for _ in range(900)}
+    counts |= {("haters", day(40), f"many{i}"): 1 for i in range(1200)}
+    daily = spark.createDataFrame([(*key, n) for key, n in counts.items()], "route string, review_date date, id string, review_count long")
+    periods = [(0, 89), (12, 42), (12, 12), (5, 11), (43, 71), (42, 72), (13, 41), (30, 20), (11, 89)]
+    sizes = ["-3", "1001", "0000000000000000005", None, "0", "100", "101", "-99999999999999999999", "9" * 25]
+    asked = [(start, end, size) for start, end in periods for size in sizes]
+    log = spark.createDataFrame(
+        [(i, T, "haters", None, None, None, str(day(start)), str(day(end)), size) for i, (start, end, size) in enumerate(asked)],
+        REQUEST_SCHEMA,
+    )
+    expected = set()
+    for i, (start, end, size) in enumerate(asked):
+        totals, first = Counter(), {}
+        for (_, at, ident), n in sorted(counts.items()):
+            if day(start) <= at <= day(end):
+                totals[ident] += n
+                first.setdefault(ident, at)
+        ranking = sorted(totals, key=lambda ident: (-totals[ident], first[ident], ident))
+        for position, ident in enumerate(ranking[: int(size or 10)], 1):
+            expected.add((i, position, ident, totals[ident], "hater"))
+    found = [tuple(row) for row in answer_ranking_requests(log, daily).collect()]
+    assert len(found) == len(expected) and set(found) == expected
