@@ -10,8 +10,9 @@ from __future__ import annotations
 import argparse
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,25 @@ def replace_documents(store: TableStore, collection: str, rows: DataFrame) -> Da
     return store.read(collection, rows.schema, DOCUMENTS)
 
 
+def publish_in_formats(
+    store: TableStore, collection: str, rows: DataFrame, formats: Mapping[str, Mapping[str, str]]
+) -> DataFrame:
+    """Replace one collection per file format, each with its own options; read all of them back.
+
+    The collections are named ``<collection>_<format>``. Returns their rows with the ``format``.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = []
+        for file_format, options in formats.items():
+            name, layout = f"{collection}_{file_format}", Layout(file_format=file_format, options=options)
+            store.replace(name, rows, layout)
+            found.append(store.read(name, rows.schema, layout).select(F.lit(file_format).alias("format"), "*"))
+    finally:
+        rows.unpersist()
+    return reduce(DataFrame.unionByName, found)
+
+
 def read_collection(store: TableStore, collection: str) -> DataFrame:
     """The documents of one published summary."""
     no_reviews = store.spark.createDataFrame([], CLEAN_REVIEW_SCHEMA)
@@ -313,6 +333,48 @@ def read_daily_counts_for_day(store: TableStore, table: ServingTable, day) -> Da
     return store.read_day(table.name, table.schema, day, table.layout)
 
 
+# --- repair of daily counts ---------------------------------------------------------------------
+
+REPAIRED_COUNTS = "repaired_counts"
+REPAIRED_SCHEMA = "table_name string, review_date date, id string, stored_count bigint, true_count bigint"
+
+
+def repair_daily_counts_job(store: TableStore, delivered: DataFrame) -> DataFrame:
+    """Correct the stored daily counts from all raw rows delivered so far.
+
+    A batch's own counts replace the stored counts of the same day and id, so a late review
+    leaves a count too low. Every count that differs is reported, with NULL for a count that is
+    stored but has no rows, or the other way round; then the tables that hold one are replaced.
+    The report is stored before any table changes. A second run finds nothing to correct.
+    """
+    spark = store.spark
+    clean = cleaning.clean_all_rows(delivered.select(*REVIEW_COLUMNS))
+    customer_counts = summaries.stacked_customer_counts(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        true_rows = serving_rows(clean, customer_counts)
+        tables = (PRODUCT_COUNTS, *CUSTOMER_TABLES.values())
+
+        def differences(table: ServingTable) -> DataFrame:
+            stored = read_serving_table(store, table).withColumnRenamed("review_count", "stored_count")
+            counted = true_rows[table.name].withColumnRenamed("review_count", "true_count")
+            return (
+                stored.join(counted, list(table.key), "full")
+                .where(~F.col("stored_count").eqNullSafe(F.col("true_count")))
+                .select(F.lit(table.name).alias("table_name"), "review_date", F.col(table.key[1]).alias("id"), "stored_count", "true_count")
+            )
+
+        found = reduce(DataFrame.unionByName, map(differences, tables)).to(StructType.fromDDL(REPAIRED_SCHEMA))
+        store.replace(REPAIRED_COUNTS, found)
+        report = store.read(REPAIRED_COUNTS, found.schema)
+        wrong = {row[0] for row in report.select("table_name").distinct().collect()}
+        for table in tables:
+            if table.name in wrong:
+                store.replace(table.name, true_rows[table.name].select(*table.schema.fieldNames()), table.layout)
+    finally:
+        customer_counts.unpersist()
+    return report
+
+
 # --- incremental daily product counts -----------------------------------------------------------
 
 

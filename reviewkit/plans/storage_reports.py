@@ -8,6 +8,7 @@ the storage holds afterwards, so a result always reflects the written data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from reviewkit.sources.store import TableStore
 from reviewkit.sources.tables import new_work_folder, read_raw_reviews, read_review_updates, table_path
 
 DEFAULT_DAY = "2024-12-24"
+DEFAULT_FORMATS = {"json": {}, "parquet": {}, "orc": {}, "csv": {"header": "true", "sep": ";"}}
 REVIEW_TABLES, DAILY_TABLES = jobs.SERVING_TABLES[:2], jobs.SERVING_TABLES[2:]
 
 
@@ -49,6 +51,15 @@ def replace_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.replace_documents(store, "product_stats", stats)
 
 
+def publish_in_formats(
+    spark: SparkSession, data_dir: str, formats: Mapping[str, Mapping[str, str]] = DEFAULT_FORMATS
+) -> DataFrame:
+    """Product stats published in every file format its readers need, read back from each."""
+    store = TableStore(spark, new_work_folder(spark, "documents"))
+    stats = summaries.product_stats(cleaning.clean_verified_rows(read_raw_reviews(spark, data_dir)))
+    return jobs.publish_in_formats(store, "product_stats", stats, formats)
+
+
 def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow A end to end: clean to CSV, then replace the three summary collections."""
     folder = new_work_folder(spark, "cleaned")
@@ -107,6 +118,15 @@ def apply_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.apply_review_batches_job(spark, read_review_updates(spark, data_dir), store_root)
 
 
+def repair_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily counts that delivery batches left wrong, each with its true value, after correcting them."""
+    store_root = new_work_folder(spark, "serving")
+    raw, updates = read_raw_reviews(spark, data_dir), read_review_updates(spark, data_dir)
+    jobs.publish_serving_tables_job(spark, raw, store_root, DAILY_TABLES)
+    jobs.apply_review_batches_job(spark, updates, store_root, DAILY_TABLES)
+    return jobs.repair_daily_counts_job(TableStore(spark, store_root), raw.unionByName(updates.select(*raw.columns)))
+
+
 def incremental_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily product counts recounted per touched day after each delivery batch."""
     return jobs.incremental_daily_counts_job(

@@ -8,7 +8,10 @@ or line breaks are quoted with doubled quotes (RFC 4180) and read back whole.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewkit.schema import CLEAN_REVIEW_SCHEMA
 
@@ -36,13 +39,20 @@ def write_cleaned_csv(rows: DataFrame, folder: str, single_file: bool = False) -
 
 
 def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned CSV folder as a typed table (any number of part files, each with a header).
+    """The cleaned CSV folder as a typed table (any number of part files, each with a header)."""
+    return read_written_csv(spark, folder, CLEAN_REVIEW_SCHEMA)
+
+
+def read_written_csv(
+    spark: SparkSession, folder: str, schema: StructType, options: Mapping[str, str] = {}
+) -> DataFrame:
+    """A CSV folder written with ``CSV_ROUND_TRIP_OPTIONS`` and the given ``options``.
 
     Spark's reader takes quoted empty text for NULL, so it is told to mark such text.
     """
     marked = (
-        spark.read.schema(CLEAN_REVIEW_SCHEMA)
-        .options(**CSV_ROUND_TRIP_OPTIONS)
+        spark.read.schema(schema)
+        .options(**{**CSV_ROUND_TRIP_OPTIONS, **options})
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("emptyValue", EMPTY_TEXT)

@@ -1,4 +1,4 @@
-"""Key-addressed tables and document collections on plain Parquet or JSON folders.
+"""Key-addressed tables and document collections on plain folders of Parquet, JSON, ORC or CSV files.
 
 Each table lives in its own folder and every write creates a new numbered
 version folder beside the old ones. A version counts only once Spark's
@@ -32,14 +32,18 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewkit.functions.dates import review_month
+from reviewkit.sources.cleaned_csv import CSV_ROUND_TRIP_OPTIONS, read_written_csv
+
+# Writer options that keep every value, NULL and empty text included.
+WRITER_OPTIONS = {"json": {"ignoreNullFields": "false"}, "csv": CSV_ROUND_TRIP_OPTIONS}
 
 _VERSION = re.compile(r"^v(\d{8})(-delta)?$")
 _MONTH_DIR = re.compile(r"^review_month=(.+)$")
@@ -54,12 +58,19 @@ class Layout:
     keeps one folder of versions per ``review_date`` month, so a day's read
     lists one month's files and a write rewrites only the months it touches;
     ``delta_key`` makes upserts write only their own rows, unique on that key.
+    A table that is neither may have any ``file_format`` of Spark's, with ``options``
+    for its reader and writer.
     """
 
     range_key: tuple[str, ...] = ()
     month_partitioned: bool = False
     delta_key: tuple[str, ...] = ()
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.file_format != "parquet" and (self.month_partitioned or self.delta_key):
+            raise ValueError("tables in months or with deltas are kept as Parquet")
 
 
 class TableStore:
@@ -185,8 +196,10 @@ class TableStore:
         paths = self.current_paths(table)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        df = reader.json(paths[0]) if layout.file_format == "json" else reader.parquet(paths[0])
+        if layout.file_format == "csv":
+            df = read_written_csv(self.spark, paths[0], schema, layout.options)
+        else:
+            df = self.spark.read.schema(schema).options(**layout.options).format(layout.file_format).load(paths[0])
         df = df.select(*schema.fieldNames())
         return self._with_deltas(df, paths[1:], layout.delta_key) if paths[1:] else df
 
@@ -225,11 +238,8 @@ class TableStore:
         if layout.range_key:
             out = out if in_ranges else out.repartitionByRange(*layout.range_key)
             out = out.sortWithinPartitions(*layout.range_key)
-        writer = out.write.mode("overwrite")
-        if layout.file_format == "json":
-            writer.option("ignoreNullFields", "false").json(path)
-        else:
-            writer.parquet(path)
+        options = {**WRITER_OPTIONS.get(layout.file_format, {}), **layout.options}
+        out.write.mode("overwrite").format(layout.file_format).options(**options).save(path)
         return version
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from reviewkit.operators import cleaning
 from reviewkit.plans import jobs
+from reviewkit.schema import REVIEW_COLUMNS
 from reviewkit.sources.store import Layout, TableStore
 
 DAY = dt.date(2015, 8, 30)
@@ -144,3 +148,40 @@ def test_period_read_opens_only_its_months(spark, scratch):
     period = store.read_period(table.name, table.schema, DAY, dt.date(2015, 9, 30))
     assert sorted(r["review_date"] for r in period.collect()) == days[1:3]
     assert all("review_month=2015-08" in f or "review_month=2015-09" in f for f in period.inputFiles())
+
+
+def test_every_file_format_keeps_every_value(spark, scratch):
+    # Made-up ids with the characters that text formats treat specially.
+    ids = ["007", "", " a ", 'quo"te', "semi;colon", "com,ma", "tab\t", "line\nbreak", "back\\slash", "Ünï", "null", "#x"]
+    schema = "product_id string, total_reviews long, avg_rating double"
+    rows = spark.createDataFrame([(name, i, None if i % 3 == 0 else i / 3) for i, name in enumerate(ids)], schema)
+    store = TableStore(spark, scratch)
+    formats = {"json": {}, "parquet": {"compression": "gzip"}, "orc": {}, "csv": {"sep": ";"}}
+    found = jobs.publish_in_formats(store, "stats", rows, formats).collect()
+    assert sorted(map(str, found)) == sorted(str(Row(format=name, **row.asDict())) for name in formats for row in rows.collect())
+    assert jobs.publish_in_formats(store, "stats", rows.limit(0), formats).count() == 0
+    with pytest.raises(ValueError):
+        Layout(month_partitioned=True, file_format="csv")
+
+
+def test_repair_finds_counts_that_a_delivery_replaced(spark, scratch):
+    schema = ", ".join(f"{name} string" for name in REVIEW_COLUMNS)
+    values = {"product_id": "p", "star_rating": "5", "verified_purchase": "0", "review_date": "2015-08-30"}
+
+    def reviews(*changes):
+        made = [{"review_id": f"r{i}", "customer_id": f"c{i}", **values, **change} for i, change in enumerate(changes)]
+        return spark.createDataFrame([tuple(row.get(name) for name in REVIEW_COLUMNS) for row in made], schema)
+
+    first, late = reviews({}, {}, {"product_id": "q"}), reviews({}, {"review_date": "2015-09-01"})
+    store = TableStore(spark, scratch)
+    jobs.upsert_serving_tables(store, cleaning.clean_all_rows(first))
+    jobs.upsert_serving_tables(store, cleaning.clean_all_rows(late))
+    delivered = first.unionByName(late)
+    found = {tuple(row) for row in jobs.repair_daily_counts_job(store, delivered).collect()}
+    assert found == {
+        ("product_review_counts_by_date", DAY, "p", 1, 3),
+        ("backers_review_counts_by_date", DAY, "c0", 1, 2),
+    }
+    counts = {tuple(row) for row in jobs.read_serving_table(store, jobs.PRODUCT_COUNTS).collect()}
+    assert counts == {(DAY, "p", 3), (DAY, "q", 1), (dt.date(2015, 9, 1), "p", 1)}
+    assert jobs.repair_daily_counts_job(store, delivered).count() == 0
