@@ -152,6 +152,73 @@ def publish_summaries_job(spark: SparkSession, cleaned_folder: str, store_root:
     return spark.createDataFrame(counts, "collection string, documents bigint")
 
 
+# --- summaries kept up to date across deliveries -------------------------------------------------
+
+SUMMARY_PARTS = "summary_parts"
+
+
+def summary_parts(cleaned: DataFrame, delivery: str) -> DataFrame:
+    """What one delivery adds to the three summaries: counts and sums per collection and key."""
+    part = lambda name, ident, month: F.struct(
+        F.lit(name).alias("collection"), F.col(ident).alias("id"), month.cast("string").alias("review_month")
+    )
+    parts = F.array(
+        part("product_stats", "product_id", F.lit(None)),
+        part("verified_reviews", "customer_id", F.lit(None)),
+        part("monthly_trends", "product_id", review_month("review_date")),
+    )
+    return (
+        cleaned.select("star_rating", F.inline(parts))
+        .groupBy(F.lit(delivery).alias("delivery"), "collection", "id", "review_month")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("star_rating").alias("ratings"),
+            F.coalesce(F.sum("star_rating"), F.lit(0).cast("bigint")).alias("stars"),
+        )
+    )
+
+
+def refresh_summaries(store: TableStore, cleaned: DataFrame, delivery: str) -> None:
+    """Bring the three collections up to date with one delivery of cleaned verified rows.
+
+    The parts of each delivery are stored under its name, and the collections are added up
+    from all parts, so earlier rows are never read again and a repeated delivery changes nothing.
+    """
+    new = summary_parts(cleaned, delivery).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace_partitions(SUMMARY_PARTS, new, ["delivery"])
+        parts = store.read(SUMMARY_PARTS, new.schema)
+    finally:
+        new.unpersist()
+    totals = parts.groupBy("collection", "id", "review_month").agg(
+        F.sum("reviews").alias("reviews"), (F.sum("stars") / F.nullif(F.sum("ratings"), F.lit(0))).alias("avg_rating")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = {
+        "product_stats": [F.col("id").alias("product_id"), F.col("reviews").alias("total_reviews"), "avg_rating"],
+        "verified_reviews": [F.col("id").alias("customer_id"), F.col("reviews").alias("verified_reviews")],
+        "monthly_trends": [F.col("id").alias("product_id"), "review_month", F.col("reviews").alias("monthly_review_count")],
+    }
+    try:
+        for name in SUMMARY_COLLECTIONS:
+            store.replace(name, totals.where(F.col("collection") == name).select(*columns[name]), DOCUMENTS)
+    finally:
+        totals.unpersist()
+
+
+def refresh_summaries_job(store: TableStore, raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Publish the summaries of the export, then refresh them after every delivery batch; returns the product stats."""
+    refresh_summaries(store, cleaning.clean_verified_rows(raw), "export")
+    staged, ids = stage_batches(store, updates)
+    try:
+        batches = store.spark.read.parquet(staged)
+        for batch_id in ids:
+            batch = batches.where(F.col("batch_id") == batch_id).select(*REVIEW_COLUMNS)
+            refresh_summaries(store, cleaning.clean_verified_rows(batch), f"batch {batch_id}")
+    finally:
+        store.remove_own_folder(staged)
+    return read_collection(store, "product_stats")
+
+
 # --- flow B: serving tables --------------------------------------------------------------------
 
 

@@ -305,6 +305,13 @@ SELECT 'product_stats' AS collection, (SELECT count(*) FROM ({PRODUCT_STATS_SQL}
 UNION ALL SELECT 'verified_reviews', (SELECT count(*) FROM ({VERIFIED_REVIEWS_PER_CUSTOMER_SQL}) b)::BIGINT
 UNION ALL SELECT 'monthly_trends', (SELECT count(*) FROM ({MONTHLY_PRODUCT_TRENDS_SQL}) c)::BIGINT"""
 
+PUBLISH_IN_FORMATS_SQL = f"""
+SELECT format, s.* FROM ({PRODUCT_STATS_SQL}) s, (VALUES ('json'), ('parquet'), ('orc'), ('csv')) f(format)"""
+
+REFRESH_SUMMARIES_SQL = f"""
+SELECT product_id, count(*)::BIGINT AS total_reviews, avg(star_rating)::DOUBLE AS avg_rating
+FROM ({clean_verified_sql()} UNION ALL {clean_verified_sql('review_updates')}) d GROUP BY product_id"""
+
 PUBLISH_SERVING_TABLES_SQL = f"""
 SELECT 'reviews_by_product' AS table_name, (SELECT count(*) FROM ({REVIEWS_BY_PRODUCT_TABLE_SQL}) a)::BIGINT AS stored_rows
 UNION ALL SELECT 'reviews_by_customer', (SELECT count(*) FROM ({REVIEWS_BY_CUSTOMER_TABLE_SQL}) b)::BIGINT

@@ -67,6 +67,12 @@ def publish_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_summaries_job(spark, folder, new_work_folder(spark, "documents"))
 
 
+def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published product stats after every delivery batch has been added to the summaries."""
+    store = TableStore(spark, new_work_folder(spark, "documents"))
+    return jobs.refresh_summaries_job(store, read_raw_reviews(spark, data_dir), read_review_updates(spark, data_dir))
+
+
 def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow B load into empty storage; one row per table with its stored row count."""
     store_root = new_work_folder(spark, "serving")

@@ -62,6 +62,8 @@ READ_ONLY = [
 WRITING = [
     (stored.clean_verified_reviews, sql.CLEAN_VERIFIED_REVIEWS_SQL),
     (stored.replace_documents, sql.PRODUCT_STATS_SQL),
+    (stored.publish_in_formats, sql.PUBLISH_IN_FORMATS_SQL),
+    (stored.refresh_summaries, sql.REFRESH_SUMMARIES_SQL),
     (stored.publish_summaries, sql.PUBLISH_SUMMARIES_SQL),
     (stored.publish_serving_tables, sql.PUBLISH_SERVING_TABLES_SQL),
     (stored.scan_daily_counts, sql.SCAN_DAILY_COUNTS_SQL),

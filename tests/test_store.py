@@ -13,6 +13,7 @@ from reviewkit.operators import cleaning
 from reviewkit.plans import jobs
 from reviewkit.schema import REVIEW_COLUMNS
 from reviewkit.sources.store import Layout, TableStore
+from reviewkit.sources.tables import read_raw_reviews, read_review_updates
 
 DAY = dt.date(2015, 8, 30)
 
@@ -185,3 +186,18 @@ def test_repair_finds_counts_that_a_delivery_replaced(spark, scratch):
     counts = {tuple(row) for row in jobs.read_serving_table(store, jobs.PRODUCT_COUNTS).collect()}
     assert counts == {(DAY, "p", 3), (DAY, "q", 1), (dt.date(2015, 9, 1), "p", 1)}
     assert jobs.repair_daily_counts_job(store, delivered).count() == 0
+
+
+def test_refreshed_summaries_equal_a_full_recount(spark, odd_dir, scratch):
+    store = TableStore(spark, scratch)
+    raw = read_raw_reviews(spark, odd_dir)
+    batch = read_review_updates(spark, odd_dir).select(*REVIEW_COLUMNS).limit(500).persist()
+    first, late = cleaning.clean_verified_rows(raw), cleaning.clean_verified_rows(batch)
+    deliveries = [(first, "export"), (late, "batch 1"), (late, "batch 1")]
+    for rows, name in deliveries:
+        jobs.refresh_summaries(store, rows, name)
+    for name, expected in jobs.summary_tables(first.unionByName(late)).items():
+        found = jobs.read_collection(store, name)
+        assert found.columns == expected.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    batch.unpersist()
