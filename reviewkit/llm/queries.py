@@ -96,4 +96,4 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later copies of repeated line runs in every document, with a digest of the lines that stay."""
     found = line_runs.delete_repeated_runs(read_documents(spark, data_dir))
-    return found.select("doc_id", "n_lines", "n_removed", "runs", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_lines", "n_removed", "runs", "repeats", F.sha2("kept_text", 256).alias("kept_sha256"))

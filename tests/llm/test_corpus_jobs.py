@@ -229,6 +229,30 @@ def test_repeated_lines_against_brute_force(spark, min_lines):
     assert {r.doc_id: (r.kept_text, r.n_removed) for r in found} == expected
 
 
+def test_single_repeated_lines_and_longest_runs(spark):
+    pick = random.Random(8)
+    texts = ["all rights reserved\nfirst", "second\nall rights reserved\nthird", "a\nb\nc", "c\nd", "a\nb\n\nc\nd", "z\n" * 40, "z\n" * 9]
+    texts += ["\n".join(pick.choices("abcd ", k=pick.randint(1, 40))) for _ in range(25)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in line_runs.delete_repeated_runs(table).collect()}
+    assert found[1].kept_text == "second\nthird"
+    # "a b c" and "c d" occur earlier, "a b c d" does not.
+    assert [tuple(run) for run in found[4].repeats] == [(0, 3), (3, 4)]
+    seen = set()
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        worded = [at for at, line in enumerate(lines) if line.strip()]
+        expected, end = [], 0
+        for k in range(len(worded)):
+            runs = [tuple(lines[at] for at in worded[k:stop]) for stop in range(k + 1, len(worded) + 1)]
+            length = sum(run in seen for run in runs)
+            if length and k + length > end:
+                expected.append((worded[k], worded[k + length - 1]))
+            end = max(end, k + length)
+            seen.update(runs)
+        assert [tuple(run) for run in found[i].repeats] == expected
+
+
 def test_byte_level_bpe(docs, nothing, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoding = bpe.load_encoding(ranks)
