@@ -121,7 +121,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, ident: str
     """
     repeats = store(find_repeated_runs(docs, min_lines, ident, text), "repeated-lines")
     rows = docs.select(F.col(ident), F.xxhash64(F.col(text), F.col(ident)).alias("_row"), _lines(text).alias("_lines"))
-    marked = rows.join(repeats.hint("merge"), "_row", "left")
+    marked = rows.join(repeats, "_row", "left")
     numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
     worded = F.when(F.col("copies").isNotNull(), F.filter(numbers, lambda at: F.get("_lines", at).rlike(WORDED)))
     marked = marked.withColumn("_worded", worded)
