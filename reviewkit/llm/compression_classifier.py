@@ -7,12 +7,15 @@ fitted on labelled texts that the dictionaries have not seen, turns the differen
 into a score from 0 (bad) to 1 (good).
 
 Training uses a bounded sample of labelled rows: at most ``SAMPLE_DOCS`` documents per
-class, of which ``SAMPLE_SLICES`` slices per class pass through Spark's driver. NULL
-counts as an empty text; an empty text scores as one without any difference.
+class, of which ``SAMPLE_SLICES`` slices per class pass through Spark's driver. The curve
+is then shifted to the classes' shares among all labels, so that scores do not depend on
+how much of each class was sampled. NULL counts as an empty text; an empty text scores as
+one without any difference.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,6 +74,14 @@ def fit_logistic(differences: np.ndarray, labels: np.ndarray) -> tuple[float, fl
     return float(weights[0] / scale), float(weights[1])
 
 
+def sampling_shift(labelled: dict[int, int]) -> float:
+    """What the sample's log-odds of good lack, given the number of labelled documents per class."""
+    if not (labelled.get(0) and labelled.get(1)):
+        return 0.0
+    rate = {value: min(labelled[value], SAMPLE_DOCS) / labelled[value] for value in (0, 1)}
+    return math.log(rate[0] / rate[1])
+
+
 @dataclass(frozen=True)
 class CompressionClassifier:
     """Two dictionaries and the curve from size difference to score."""
@@ -126,4 +137,5 @@ def train(docs: DataFrame, labels: DataFrame, ident: str = "doc_id", text: str =
     slope, intercept = fit_logistic(
         np.array([row.difference for row in curve], float), np.array([row._label for row in curve], float)
     )
-    return CompressionClassifier(untrained.good, untrained.bad, slope, intercept)
+    labelled = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(label).cast("int")).agg(F.countDistinct(ident)).collect()
+    return CompressionClassifier(untrained.good, untrained.bad, slope, intercept + sampling_shift(dict(map(tuple, labelled))))

@@ -165,6 +165,17 @@ def test_compression_classifier(spark, nothing):
     assert table.select(unlabelled.score(F.col("text").cast("binary"))).first()[0] == 0.5
 
 
+def test_scores_follow_the_share_of_good_labels_when_sampled(spark, monkeypatch):
+    monkeypatch.setattr(compression_classifier, "SAMPLE_DOCS", 90)
+    pick = random.Random(3)
+    # Texts of both classes are alike, so the best score is the share of good ones, 0.9.
+    made = [(i, " ".join("".join(pick.choices("aeioulmnr", k=5)) for _ in range(80)), int(i % 10 > 0)) for i in range(1000)]
+    table = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    model = compression_classifier.train(table.drop("quality"), table.drop("text"))
+    score = table.select(F.avg(model.score(F.col("text").cast("binary")))).first()[0]
+    assert score == pytest.approx(0.9, abs=0.08)
+
+
 def test_quality_rules(docs, nothing, rows):
     def counts(text):
         own, text = words_of(text), text or ""
