@@ -11,7 +11,10 @@ identifier. NULL bytes count as an empty record; repeated rows count each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewkit.sources.tables import shared_work_dir
@@ -41,13 +44,18 @@ def build_tree(leaves: DataFrame, levels: int) -> DataFrame:
     return tree
 
 
+def _equal(keys: list[str]) -> Column:
+    """Join condition of the sides l and r; NULL keys are equal."""
+    return reduce(and_, (F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys))
+
+
+def _within(side: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
+    return side.alias("l").join(nodes.alias("r"), _equal(keys), "left_semi")
+
+
 def _differences(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of either side whose digest the other side lacks or has otherwise."""
-    same = [F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys]
-    condition = same[0]
-    for part in same[1:]:
-        condition = condition & part
-    joined = left.alias("l").join(right.alias("r"), condition, "full")
+    joined = left.alias("l").join(right.alias("r"), _equal(keys), "full")
     return joined.where(~F.col("l.digest").eqNullSafe(F.col("r.digest")))
 
 
@@ -70,7 +78,7 @@ def compare_replicas(first: DataFrame, second: DataFrame, ident: str = "record_i
         if suspects is not None:
             inside = suspects.withColumnRenamed("node", "_parent")
             sides = [
-                side.withColumn("_parent", F.shiftright("node", CHILD_BITS)).join(inside, ["archive", "_parent"], "left_semi")
+                _within(side.withColumn("_parent", F.shiftright("node", CHILD_BITS)), inside, ["archive", "_parent"])
                 for side in sides
             ]
         suspects = _differences(*sides, ["archive", "node"]).select(
@@ -78,10 +86,14 @@ def compare_replicas(first: DataFrame, second: DataFrame, ident: str = "record_i
         )
     inside = suspects.checkpoint()
     opened = [
-        side.withColumn("node", F.shiftright("offset", RANGE_BITS)).join(inside, ["archive", "node"], "left_semi") for side in leaves
+        _within(side.withColumn("node", F.shiftright("offset", RANGE_BITS)), inside, ["archive", "node"]).drop("node") for side in leaves
     ]
+    # Equal copies cancel out one by one; what is left of a record on both sides is paired.
+    record = ["archive", "offset", "ident"]
+    copy = F.row_number().over(Window.partitionBy(*record).orderBy("digest"))
+    unmatched = [side.exceptAll(other).withColumn("copy", copy) for side, other in (opened, opened[::-1])]
     status = F.when(F.col("l.digest").isNull(), "missing in first").when(F.col("r.digest").isNull(), "missing in second")
-    return _differences(*opened, ["archive", "offset", "ident"]).select(
+    return _differences(*unmatched, [*record, "copy"]).select(
         F.coalesce("l.archive", "r.archive").alias("archive"),
         F.coalesce("l.offset", "r.offset").alias("offset"),
         F.coalesce("l.ident", "r.ident").alias(ident),

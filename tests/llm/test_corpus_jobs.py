@@ -291,3 +291,14 @@ def test_archive_fixity(spark):
     ]
     assert archive_fixity.compare_replicas(first, first).count() == 0
     assert archive_fixity.compare_replicas(first.limit(0), first.limit(0)).count() == 0
+
+
+def test_archive_fixity_with_unknown_places_and_lost_copies(spark):
+    # Made-up records; the second replica has damaged those without an archive or offset and lost one of two copies.
+    records = [(None, 5, b"x", 1), ("a", None, b"y", 2), ("a", 7, b"z", 3), ("a", 7, b"z", 3), ("a", 9, b"v", 4), ("a", 9, b"w", 4)]
+    other = [(None, 5, b"damaged", 1), ("a", None, b"damaged", 2), ("a", 7, b"z", 3), ("a", 9, b"w", 4), ("a", 9, b"v", 4)]
+    far = [("a", 40_000_000, b"far", 5)]
+    schema = "archive string, offset long, record binary, record_id long"
+    first, second = (spark.createDataFrame(table + far, schema) for table in (records, other))
+    found = archive_fixity.compare_replicas(first, second).collect()
+    assert sorted((r.record_id, r.status) for r in found) == [(1, "changed"), (2, "changed"), (3, "missing in second")]
