@@ -5,7 +5,8 @@ four little-endian bytes per id: the format training jobs map into memory.
 
 NULL and empty texts have no tokens. Very long texts are encoded piece by piece,
 cut only where the split pattern always ends a match, so the ids are those of the
-whole text.
+whole text. Long runs of white space, which overflow the library's matcher, are one
+such match and are encoded without it.
 """
 
 from __future__ import annotations
@@ -33,17 +34,23 @@ PIECE_CHARS = 1 << 16
 # No match holds white space after another character, so one always ends between the two.
 _SAFE_CUT = re.compile(r"(?<=[!-~])(?=[ \n])")
 
+# What the split pattern takes for white space.
+_SPACES = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 @functools.lru_cache(maxsize=4)
-def load_encoding(rank_file: str) -> tiktoken.Encoding:
-    """The encoding of a rank file, loaded once per Python worker."""
+def _load_ranks(rank_file: str) -> dict[bytes, int]:
     with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def text_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
-    """Cut a text at safe boundaries; a stretch without one stays whole."""
+@functools.lru_cache(maxsize=8)
+def load_encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    """The encoding of a rank file, loaded once per Python worker."""
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=_load_ranks(rank_file), special_tokens={})
+
+
+def _cut_at_words(text: str, size: int) -> Iterator[str]:
     start = 0
     while len(text) - start > size:
         cut = _SAFE_CUT.search(text, start + size)
@@ -54,9 +61,28 @@ def text_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """Packed token ids of a text."""
-    return b"".join(np.array(encoding.encode_ordinary(piece), "<u4").tobytes() for piece in text_pieces(text))
+def text_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
+    """Cut a text at safe boundaries; a stretch without one stays whole.
+
+    A run of ``size`` or more white-space characters is a piece of its own, but for its
+    last character if a word follows: that one belongs to the next match.
+    """
+    start = 0
+    for run in re.finditer(f"[{_SPACES}]{{{size},}}", text) if len(text) > size else ():
+        end = run.end() - (run.end() < len(text))
+        yield from _cut_at_words(text[start : run.start()], size)
+        yield text[run.start() : end]
+        start = end
+    yield from _cut_at_words(text[start:], size)
+
+
+def encode_text(rank_file: str, text: str, size: int = PIECE_CHARS) -> np.ndarray:
+    """Token ids of a text."""
+    ids = []
+    for piece in text_pieces(text, size):
+        one_match = len(piece) >= size - 1 and re.fullmatch(f"[{_SPACES}]+", piece)
+        ids += load_encoding(rank_file, r"\s+" if one_match else SPLIT_PATTERN).encode_ordinary(piece)
+    return np.array(ids, "<u4")
 
 
 def decode_tokens(encoding: tiktoken.Encoding, tokens: bytes) -> bytes:
@@ -81,7 +107,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", tokens: str = "t
     """``docs`` with ``token_ids`` (packed ids) and ``n_tokens``; columns of these names are replaced."""
 
     def convert(value: bytes) -> bytes:
-        return encode_text(load_encoding(rank_file), value.decode())
+        return encode_text(rank_file, value.decode()).tobytes()
 
     carried = docs.drop(tokens, "n_tokens", "_text_bytes").withColumn("_text_bytes", text_bytes(text))
     encoded = _add_column(carried, "_text_bytes", tokens, convert).drop("_text_bytes")

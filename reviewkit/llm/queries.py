@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from reviewkit.llm import (
     bpe,
+    collocations,
     compression_classifier,
     exact_dedup,
     language_model,
     line_runs,
     mixing,
     near_duplicates,
+    packing,
     quality_rules,
     repeated_passages,
 )
@@ -97,3 +99,15 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later copies of repeated line runs in every document, with a digest of the lines that stay."""
     found = line_runs.delete_repeated_runs(read_documents(spark, data_dir))
     return found.select("doc_id", "n_lines", "n_removed", "runs", "repeats", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most closely."""
+    return collocations.mine_collocations(read_documents(spark, data_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens lie in the training sequences, with a checksum of each piece."""
+    packed = packing.pack(read_documents(spark, data_dir), rank_file())
+    digest = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")

@@ -54,20 +54,25 @@ def _power_table(name: str, size: int) -> np.ndarray:
     return _powers[name][:size]
 
 
-def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each ``codes[start:end]``, from running sums, whatever the ranges' lengths."""
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * _power_table("up", len(codes)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table("down", len(codes) + 1)[starts])
 
 
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each ``data[start:end]`` of some bytes."""
+    return hash_ranges(_BYTE_CODES[data], starts, ends)
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive words, by the position of the first."""
     count = len(words) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
     starts = np.arange(count)
-    return _range_hashes(words, starts, starts + size)
+    return hash_ranges(words, starts, starts + size)
 
 
 def _piece_ends(data: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -95,7 +100,7 @@ def _hash_piece(data: np.ndarray, text_starts: np.ndarray, codes: np.ndarray) ->
     opens[inner] = is_word[inner]
     closes = np.append(~is_word[1:] | opens[1:], True) & is_word
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return _range_hashes(codes[data], starts, ends), np.searchsorted(starts, text_starts)
+    return hash_ranges(codes[data], starts, ends), np.searchsorted(starts, text_starts)
 
 
 def hash_words(texts: pa.Array, lower_case: bool = False) -> Iterator[np.ndarray]:

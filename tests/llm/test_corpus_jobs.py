@@ -277,6 +277,20 @@ def test_byte_level_bpe(docs, nothing, rows):
     assert bpe.encode(nothing, ranks).count() == 0
 
 
+def test_byte_level_bpe_of_long_white_space():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = bpe.load_encoding(ranks)
+    pick = random.Random(4)
+    spaces = " \t\n\r\x0b\x85\xa0\u2003\x1c"
+    for _ in range(300):
+        parts = [pick.choice([pick.choice(spaces) * pick.randint(1, 12), "ab", "'s", "é", "12", "!?", " word"]) for _ in range(20)]
+        text = "".join(parts)
+        assert all(bpe.encode_text(ranks, text, size).tolist() == encoding.encode_ordinary(text) for size in (4, 7, 30))
+    for space in " \t\n":
+        for text in (space * 2_000_000, f"a{space * 2_000_000}b", f"{space * 2_000_000}a", f"a{space * 2_000_000}"):
+            assert encoding.decode_bytes(bpe.encode_text(ranks, text).tolist()).decode() == text
+
+
 def test_archive_fixity(spark):
     # Made-up records; one is damaged, one lost and one added in the second replica.
     records = [("a", i * 300_000, f"record {i}".encode(), i) for i in range(200)] + [("b", 0, None, None), ("b", 10, b"", 1)]
