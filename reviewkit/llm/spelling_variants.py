@@ -37,12 +37,15 @@ SAMPLE_WORDS = 1 << 16
 SAMPLE_LETTERS = 64
 
 # Words that live in one cell, and in one leaf of the tree inside it.
-CELL_WORDS = 1 << 15
+CELL_WORDS = 1 << 16
 LEAF_WORDS = 16
 
 # Letters compared at once.
 BATCH_LETTERS = 1 << 24
 
+# A search may still add or remove any letter, or none.
+FREE, NONE = -1, -2
+
 
 def count_words(docs: DataFrame, text: str = "text", min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """word and n (occurrences) of all words with enough letters and occurrences."""
@@ -89,27 +92,29 @@ class KdTree:
             nodes += [[-1, 0, 0, 0, begin, middle], [-1, 0, 0, 0, middle, end]]
         self.letter, self.cut, self.low, self.high, self.begin, self.end = np.array(nodes).T
 
-    def search(self, points: np.ndarray, more: bool, fewer: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a leaf that it reaches by at most one letter more and one fewer."""
-        at = np.arange(len(points))
-        node, added, removed = (np.full(len(points), value) for value in (0, -1 if more else -2, -1 if fewer else -2))
-        found = []
+    def search(self, points: np.ndarray, added: np.ndarray, removed: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The leaves that points reach by at most one letter more and one fewer.
+
+        ``added`` and ``removed`` are letters by which a point has changed already, FREE or NONE.
+        Returns the point, leaf, and letters added and removed of each visit.
+        """
+        at, node, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
         while len(at):
             letter = self.letter[node]
             leaf = letter < 0
-            found.append((at[leaf], node[leaf]))
+            found.append((at[leaf], node[leaf], added[leaf], removed[leaf]))
             at, node, added, removed, letter = (column[~leaf] for column in (at, node, added, removed, letter))
             value = points[at, letter] + (added == letter) - (removed == letter)
             low = value <= self.cut[node]
-            up = np.flatnonzero(low & (value == self.cut[node]) & (added == -1))
-            down = np.flatnonzero(~low & (value == self.cut[node] + 1) & (removed == -1))
+            up = np.flatnonzero(low & (value == self.cut[node]) & (added == FREE))
+            down = np.flatnonzero(~low & (value == self.cut[node] + 1) & (removed == FREE))
             state = [
                 (at, np.where(low, self.low[node], self.high[node]), added, removed),
                 (at[up], self.high[node[up]], letter[up], removed[up]),
                 (at[down], self.low[node[down]], added[down], letter[down]),
             ]
             at, node, added, removed = (np.concatenate(column) for column in zip(*state))
-        return tuple(np.concatenate(column) for column in zip(*found)) if found else (at, node)
+        return tuple(np.concatenate(column) for column in zip(*found)) if found else (at, node, added, removed)
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -124,10 +129,11 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return same_before + same_after >= size
 
 
-def find_near(tree: KdTree, homes: np.ndarray, visitors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def find_near(
+    tree: KdTree, homes: np.ndarray, visitors: np.ndarray, added: np.ndarray, removed: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Near pairs (visitor, home) of two letter tables, in batches; ``tree`` holds the homes."""
-    longer = homes.shape[1] - visitors.shape[1]
-    at, leaf = tree.search(count_letters(visitors), longer >= 0, longer <= 0)
+    at, leaf, *_ = tree.search(count_letters(visitors), added, removed)
     sizes = tree.end[leaf] - tree.begin[leaf]
     ends = np.cumsum(sizes)
     start = 0
@@ -158,32 +164,35 @@ def count_near_words(words: DataFrame) -> DataFrame:
     trees = _grow_upper_trees(words)
     whole = KdTree(np.zeros((0, 32), np.int32), 1)
 
+    visit = ["cell", "added", "removed"]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(word) for word in batch.column("word").to_pylist()])
             for size in np.unique(sizes).tolist():
                 own = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 points = count_letters(letter_table(own.column("word").to_pylist()))
-                home = trees.get(size, whole).search(points, False, False)
-                home = home[1][np.argsort(home[0])]
                 for length in (size - 1, size, size + 1):
-                    at, cell = trees.get(length, whole).search(points, length >= size, length <= size)
-                    lives = (cell == home[at]) if length == size else np.zeros(len(at), bool)
-                    columns = [pa.array(np.full(len(at), length)), pa.array(cell), pa.array(lives)]
-                    yield pa.RecordBatch.from_arrays([*columns, *own.take(pa.array(at)).columns], ["length", "cell", "lives", "word", "n"])
+                    added, removed = (np.full(len(points), FREE if may else NONE) for may in (length >= size, length <= size))
+                    at, *state = trees.get(length, whole).search(points, added, removed)
+                    columns = [pa.array(np.full(len(at), length)), *map(pa.array, state)]
+                    yield pa.RecordBatch.from_arrays([*columns, *own.take(pa.array(at)).columns], ["length", *visit, "word", "n"])
 
     def search(group: pa.Table) -> pa.Table:
         # The most common words come first, equally common ones by code point.
         group = group.sort_by([("n", "descending"), ("word", "ascending")])
-        words, lives = group["word"].to_pylist(), group["lives"].to_numpy()
-        homes, sizes = np.flatnonzero(lives), np.array([len(word) for word in words])
+        words, added, removed = group["word"].to_pylist(), group["added"].to_numpy(), group["removed"].to_numpy()
+        sizes = np.array([len(word) for word in words])
+        # A word lives in the cell that it reaches without an edit.
+        homes = np.flatnonzero((added == FREE) & (removed == FREE))
         near, closest = np.zeros(len(words), np.int64), np.full(len(words), len(words))
         if len(homes):
             letters = letter_table([words[at] for at in homes])
             tree = KdTree(count_letters(letters), LEAF_WORDS)
             for size in np.unique(sizes):
                 visitors = np.flatnonzero(sizes == size)
-                for visitor, home in find_near(tree, letters, letter_table([words[at] for at in visitors])):
+                table = letter_table([words[at] for at in visitors])
+                for visitor, home in find_near(tree, letters, table, added[visitors], removed[visitors]):
                     near += np.bincount(visitors[visitor], minlength=len(words))
                     np.minimum.at(closest, visitors[visitor], homes[home])
         found = np.flatnonzero(near)
@@ -191,7 +200,7 @@ def count_near_words(words: DataFrame) -> DataFrame:
         columns = [group["word"].take(pa.array(found)), pa.array(near[found]), best["n"], best["word"]]
         return pa.table(columns, ["word", "n_near", "form_n", "form"])
 
-    dealt = words.mapInArrow(deal, "length long, cell long, lives boolean, word string, n long")
+    dealt = words.mapInArrow(deal, "length long, cell long, added long, removed long, word string, n long")
     found = dealt.groupBy("length", "cell").applyInArrow(search, "word string, n_near long, form_n long, form string")
     closest = F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("closest")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), closest)
