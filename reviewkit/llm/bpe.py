@@ -28,6 +28,10 @@ from reviewkit.llm.text import text_bytes
 # The published split pattern of the rank files: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same without look-ahead, which is faster and cuts all texts alike that hold no wide space.
+PLAIN_PATTERN = SPLIT_PATTERN.removesuffix(r"\s+(?!\S)|\s+") + r"\s"
+_WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+
 # Texts above this many characters are encoded in pieces of about this length.
 PIECE_CHARS = 1 << 16
 
@@ -80,8 +84,13 @@ def encode_text(rank_file: str, text: str, size: int = PIECE_CHARS) -> np.ndarra
     """Token ids of a text."""
     ids = []
     for piece in text_pieces(text, size):
-        one_match = len(piece) >= size - 1 and re.fullmatch(f"[{_SPACES}]+", piece)
-        ids += load_encoding(rank_file, r"\s+" if one_match else SPLIT_PATTERN).encode_ordinary(piece)
+        if not _WIDE_SPACE.search(piece):
+            pattern = PLAIN_PATTERN
+        elif len(piece) >= size - 1 and re.fullmatch(f"[{_SPACES}]+", piece):
+            pattern = r"\s+"
+        else:
+            pattern = SPLIT_PATTERN
+        ids += load_encoding(rank_file, pattern).encode_ordinary(piece)
     return np.array(ids, "<u4")
 
 

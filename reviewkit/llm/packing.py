@@ -18,6 +18,7 @@ source of its own; repeated rows are packed each. An empty table gives no rows.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,41 +86,44 @@ def place_tokens(positions: np.ndarray, total: int, size: int = SEQUENCE_TOKENS)
     return sequences, np.where(full, positions % size, positions - last[np.maximum(tail, 0)])
 
 
-def take_turns(queues: np.ndarray, position: int, total: int, size: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int]]:
+def take_turns(queues: np.ndarray, position: int, total: int, size: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, ...]:
     """Deficit round-robin over queues with so many tokens each, from a position in the packed corpus.
 
-    Returns (queue, position, length) of each run of tokens taken from a queue's head, in order.
+    Returns the queue, position and length of each run of tokens taken from a queue's head, in order.
     """
-    left, remaining = queues.copy(), int(queues.sum())
+    left, remaining = queues.tolist(), int(queues.sum())
     credits, shares = np.zeros(len(queues)), queues / max(remaining, 1)
     last = sequence_starts(total, size).tolist()
-    runs, first = [], 0
+    runs, first = ([], [], []), 0
+
+    def take(queue: int, most: int) -> int:
+        taken = min(most, left[queue])
+        for column, value in zip(runs, (queue, position, taken)):
+            column.append(value)
+        left[queue] -= taken
+        credits[queue] = credits[queue] - taken if left[queue] else -np.inf
+        return taken
+
     while remaining:
         end = position + size - position % size if position < last[0] else next(start for start in last if start > position)
-        room = min(end - position, remaining)
-        credits += shares * room
-        ready = np.flatnonzero((credits >= PIECE_TOKENS) & (left > 0))
-        for queue in np.roll(ready, -int(np.searchsorted(ready, first))).tolist():
-            taken = min(int(credits[queue]), int(left[queue]), room)
-            if taken:
-                runs.append((queue, position, taken))
-                credits[queue] -= taken
-                left[queue] -= taken
-                position, room, remaining, first = position + taken, room - taken, remaining - taken, queue + 1
-        while room:
-            # What no full turn has claimed goes to the queues that lack most.
-            queue = int(np.where(left > 0, credits, -np.inf).argmax())
-            taken = min(int(left[queue]), room)
-            runs.append((queue, position, taken))
-            credits[queue] -= taken
-            left[queue] -= taken
-            position, room, remaining = position + taken, room - taken, remaining - taken
-    return runs
-
-
-def cut_documents(lengths: np.ndarray, runs: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of one queue's documents, given the (position, length) of its runs: document, position and length."""
-    places, sizes = np.array(runs, np.int64).reshape(-1, 2).T
+        end = min(end, position + remaining)
+        remaining -= end - position
+        credits += shares * (end - position)
+        ready = np.flatnonzero(credits >= PIECE_TOKENS).tolist()
+        turn = bisect.bisect_left(ready, first)
+        for queue in ready[turn:] + ready[:turn]:
+            if position == end:
+                break
+            position += take(queue, min(int(credits[queue]), end - position))
+            first = queue + 1
+        while position < end:
+            # What no full turn has claimed goes to the queue that lacks most.
+            position += take(int(credits.argmax()), end - position)
+    return tuple(np.array(column, np.int64) for column in runs)
+
+
+def cut_documents(lengths: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces of one queue's documents, given the positions and lengths of its runs: document, position and length."""
     run_starts, doc_starts = np.cumsum(sizes) - sizes, np.cumsum(lengths) - lengths
     cuts = np.union1d(run_starts, doc_starts)
     run = np.searchsorted(run_starts, cuts, "right") - 1
@@ -134,14 +138,12 @@ def _plan_slice(group: pa.Table, total: int) -> pa.Table:
     codes = sources.indices.to_numpy()
     members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
     rows, lengths = group["_row"].to_numpy(), group["n_tokens"].to_numpy()
-    runs = take_turns(np.array([lengths[docs].sum() for docs in members]), group["_position"][0].as_py(), total)
-    served = [[] for _ in members]
-    for queue, position, length in runs:
-        served[queue].append((position, length))
-    docs, positions, sizes = (
-        np.concatenate(column)
-        for column in zip(*((docs[doc], place, size) for docs, own in zip(members, served) for doc, place, size in [cut_documents(lengths[docs], own)]))
-    )
+    queue, places, sizes = take_turns(np.array([lengths[docs].sum() for docs in members]), group["_position"][0].as_py(), total)
+    pieces = []
+    for code, own in enumerate(members):
+        doc, *cut = cut_documents(lengths[own], places[queue == code], sizes[queue == code])
+        pieces.append((own[doc], *cut))
+    docs, positions, sizes = (np.concatenate(column) for column in zip(*pieces))
     order = np.argsort(docs, kind="stable")
     ends = np.append(0, np.cumsum(np.bincount(docs, minlength=len(rows)))).astype(np.int32)
     lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order])) for values in (sizes, positions))
