@@ -7,7 +7,8 @@ a run of words inside a piece. Most phrases of a corpus occur once, so it is rea
    partition merge into one by Misra and Gries: above its capacity, all counters fall by the same
    amount and empty ones go. A capacity above the partition's mass divided by the threshold
    guarantees that every frequent phrase keeps a counter.
-2. Phrases with a counter are counted again, now exactly and by their words.
+2. Phrases with a counter are counted again, now all their occurrences and by their words. Only
+   inside one task's batch do 64-bit hashes still tell them apart.
 
 The surviving hashes reach all tasks as a bit table of a fixed size. On a very large corpus it
 lets more rare phrases through to the exact count, which drops them.
@@ -40,8 +41,8 @@ PARTITION_BYTES = 1 << 23
 MAX_PARTITIONS = 1 << 16
 
 # Bytes of text read at once, phrases counted at once, and bits of the table of frequent phrases.
-BLOCK_BYTES = 1 << 21
-BATCH_PHRASES = 1 << 22
+BLOCK_BYTES = 1 << 18
+BATCH_PHRASES = 1 << 20
 TABLE_BITS = 1 << 27
 
 _SPACE, _BREAK = 32, 10
@@ -243,34 +244,38 @@ def count_phrases(docs: DataFrame, least: int = MIN_COUNT, text: str = "text", l
             found &= (table.value[parts, places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
         return found
 
-    def add_up(waiting: list[pa.Table], names: dict[int, str]) -> Iterator[pa.RecordBatch]:
-        counted = pa.concat_tables(waiting).group_by(["language", "size", "phrase"]).aggregate([("n", "sum")]).combine_chunks()
-        columns = [pa.array([names[code] for code in counted["language"].to_pylist()], pa.string())]
-        yield from pa.table([*columns, *(counted[c] for c in ("phrase", "size", "n_sum"))], ["lang", "phrase", "size", "n"]).to_batches()
+    def add_up(waiting: list[tuple], names: dict[int, str]) -> Iterator[pa.RecordBatch]:
+        codes, languages, n = (np.concatenate(column) for column in list(zip(*waiting))[:3])
+        phrases = pa.concat_arrays([phrases for *_, phrases in waiting])
+        _, first, group = np.unique(codes, return_index=True, return_inverse=True)
+        lang = pa.array([names[code] for code in languages[first].tolist()], pa.string())
+        sums = pa.array(np.bincount(group, n).astype(np.int64))
+        counted = pa.RecordBatch.from_arrays([lang, phrases.take(pa.array(first)), sums], ["lang", "phrase", "n"])
+        yield from (counted.slice(start, 1 << 16) for start in range(0, len(first), 1 << 16))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held, names = [], 0, {}
         for batch in batches:
             names |= dict(zip(batch.column("_language").to_pylist(), batch.column("lang").to_pylist()))
             for words in read_words(batch):
-                codes, totals = np.unique(words.languages[: words.own], return_counts=True)
-                found = [(codes, 0, pa.array([""] * len(codes)), totals)]
+                languages, totals = np.unique(words.languages[: words.own], return_counts=True)
+                waiting.append((mix(languages.view(np.uint64)), languages, totals, pa.array([""] * len(languages), pa.string())))
                 for size in range(1, MAX_WORDS + 1):
                     first, codes = words.phrases(size)
-                    first = first[marked(codes)]
-                    found.append((words.languages[first], size, words.write(first, size), np.ones(len(first), np.int64)))
-                for languages, size, phrases, n in found:
-                    columns = [pa.array(languages), pa.array(np.full(len(languages), size, np.int32)), phrases, pa.array(n)]
-                    waiting.append(pa.table(columns, ["language", "size", "phrase", "n"]))
-                    held += len(languages)
+                    found = marked(codes)
+                    codes, at, n = np.unique(codes[found], return_index=True, return_counts=True)
+                    first = first[found][at]
+                    waiting.append((codes, words.languages[first], n, words.write(first, size)))
+                    held += len(codes)
                 if held > BATCH_PHRASES:
                     yield from add_up(waiting, names)
                     waiting, held = [], 0
         if waiting:
             yield from add_up(waiting, names)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
+    counted = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return counted.withColumn("size", size).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def mine_collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP, text: str = "text", lang: str = "lang") -> DataFrame:

@@ -176,7 +176,7 @@ def test_sequences_hold_the_mix_of_sources():
     runs = packing.take_turns(queues, 300, 1_000_300)
     served = np.zeros((1 + 1_000_300 // 1024, 3), np.int64)
     position = 300
-    for queue, start, length in runs:
+    for queue, start, length in zip(*runs):
         assert start == position and start // 1024 == (start + length - 1) // 1024
         served[start // 1024, queue] += length
         position += length
