@@ -2,8 +2,9 @@
 
 Each rule costs time and rejects some documents. Both are measured on a small
 sample, and the rules then run in order of rejections per second, so most bad
-documents are settled by a cheap check. The order changes the cost, never the
-verdict: a document is kept if no rule rejects it.
+documents are settled by a cheap check. Texts are split into words once, for all
+rules. The order changes the cost, never the verdict: a document is kept if no rule
+rejects it.
 
 All rules are column expressions. NULL texts count as empty.
 """
@@ -11,16 +12,17 @@ All rules are column expressions. NULL texts count as empty.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewkit.llm.storage import store
 from reviewkit.llm.text import WHITE_SPACE
 
 SYMBOLS = "#*$%&|<>"
 
-# Rows of the sample on which rules are timed; they pass through the driver.
+# Rows of the sample on which rules are timed.
 SAMPLE_ROWS = 500
 SAMPLE_FRACTION = 0.1
 
@@ -52,8 +54,11 @@ def count_repeated_lines(text: str = "text") -> Column:
     return _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long")
 
 
-def count_repeated_words(words: Column, size: int = 3) -> Column:
-    """Words inside windows of ``size`` words that the text holds twice or more."""
+def count_repeated_words(words: Column, size: int = 3, least: Column | int = 1) -> Column:
+    """Words inside windows of ``size`` words that the text holds twice or more.
+
+    Texts that have fewer than ``least`` can count as 0, which saves looking for the places.
+    """
 
     def hashes(codes: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(codes) - size)
@@ -80,21 +85,24 @@ def count_repeated_words(words: Column, size: int = 3) -> Column:
         )
 
     def count(windows: Column) -> Column:
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(windows))
+        # Of k equal windows k - 1 are surplus, so at most twice the surplus repeats.
+        surplus = F.size(windows) - F.size(F.array_distinct(windows))
+        return F.when(2 * size * surplus < least, 0).otherwise(covered(windows))
 
     codes = F.transform(words, lambda word: F.xxhash64(word))
     counted = _let(codes, lambda c: _let(hashes(c), count))
     return F.when(F.size(words) > size, counted).otherwise(0).cast("long")
 
 
-def text_counts(text: str = "text") -> dict[str, Column]:
-    """The counts that rules look at, by name."""
+def text_counts(text: str = "text", words: Column | None = None) -> dict[str, Column]:
+    """The counts that rules look at, by name; ``words`` are those of the text, if they are known."""
+    words = words_of(text) if words is None else words
     return {
-        "n_words": F.size(words_of(text)).cast("long"),
+        "n_words": F.size(words).cast("long"),
         "word_chars": count_word_chars(text),
         "n_symbols": count_symbols(text),
         "n_dup_lines": count_repeated_lines(text),
-        "n_repeat_words": count_repeated_words(words_of(text)),
+        "n_repeat_words": count_repeated_words(words),
     }
 
 
@@ -116,38 +124,49 @@ def production_rules(text: str = "text", counts: Mapping[str, Column] | None = N
     }
 
 
-def order_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def order_rules(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second, most first, as measured on a sample.
 
     The sample holds at most ``sample_rows`` rows. On an empty table the given order stays.
     """
-    rows = docs.sample(SAMPLE_FRACTION, seed=7).take(sample_rows) or docs.take(sample_rows)
-    if not rows:
-        return list(rules)
-    sample = docs.sparkSession.createDataFrame(rows, docs.schema).coalesce(1)
+    sample = store(docs.select(text).sample(SAMPLE_FRACTION, seed=7).limit(sample_rows), "rule-sample").coalesce(1)
+    if sample.isEmpty():
+        sample = store(docs.select(text).limit(sample_rows), "rule-sample").coalesce(1)
 
-    def measure(rule: Column) -> tuple[int, float]:
+    def measure(name: str | None) -> tuple[int, float]:
+        """Rejections and seconds of one rule, or of just splitting the texts into words."""
+        rule = rejection([name] if name else [], text).isNotNull()
         begun = time.perf_counter()
         rejected = sample.agg(F.count_if(rule)).first()[0]
         return rejected, time.perf_counter() - begun
 
-    measure(F.lit(False))
-    idle = measure(F.lit(False))[1]
+    measure(None)
+    idle = measure(None)[1]
     worth = {}
-    for name, rule in rules.items():
-        rejected, seconds = measure(rule)
+    for name in production_rules(text):
+        rejected, seconds = measure(name)
         worth[name] = rejected / max(seconds - idle, 0.001)
-    return sorted(rules, key=lambda name: -worth[name])
+    return sorted(worth, key=lambda name: -worth[name])
 
 
-def first_rejection(docs: DataFrame, rules: Mapping[str, Column], order: list[str] | None = None) -> Column:
+def first_rejection(rules: Mapping[str, Column], order: Iterable[str]) -> Column:
     """Name of the rule that rejects a document, or NULL; later rules aren't computed for it."""
     verdict = F.lit(None).cast("string")
-    for name in reversed(order or order_rules(docs, rules)):
+    for name in reversed(list(order)):
         verdict = F.when(rules[name], F.lit(name)).otherwise(verdict)
     return verdict
 
 
+def rejection(order: Iterable[str], text: str = "text") -> Column:
+    """The cascade over a text: its words are found once, then the rules run in ``order``."""
+
+    def judge(words: Column) -> Column:
+        most_words = count_repeated_words(words, least=F.size(words) / 2)
+        return first_rejection(production_rules(text, text_counts(text, words) | {"n_repeat_words": most_words}), order)
+
+    return _let(words_of(text), judge)
+
+
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    return docs.where(first_rejection(docs.select(text), production_rules(text)).isNull())
+    return docs.where(rejection(order_rules(docs, text), text).isNull())

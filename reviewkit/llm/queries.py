@@ -41,14 +41,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and the verdict of the quality rules."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    order = quality_rules.order_rules(docs.select("text"), quality_rules.production_rules())
+    order = quality_rules.order_rules(docs)
     counts = quality_rules.text_counts()
     counted = docs.select("*", *(count.alias(name) for name, count in counts.items()))
     rules = quality_rules.production_rules(counts={name: F.col(name) for name in counts})
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = counted.withColumn("rejected_by", quality_rules.first_rejection(docs, rules, order))
-    kept = ~failed & F.col("rejected_by").isNull()
-    return judged.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "rejected_by")
+    kept = ~failed & quality_rules.first_rejection(rules, order).isNull()
+    return counted.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
