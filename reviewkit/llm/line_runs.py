@@ -76,7 +76,8 @@ def measure_copies(levels: list[DataFrame]) -> DataFrame:
         following = levels[level].select(F.col("place").alias("_next"), "rank")
         agreeing = copies.unionByName(sources).withColumn("_next", F.col("place") + F.col("length")).join(following, "_next")
         firsts = agreeing.groupBy(*run).agg(F.min("place").alias("first"), F.count("*").alias("_places")).where("_places > 1")
-        longer = agreeing.join(firsts, run).where("place > first")
+        # Stored, so that the join has a stage of its own, in which Spark can split a very common run.
+        longer = agreeing.join(store(firsts, "line-firsts"), run).where("place > first")
         longer = longer.select("place", (F.col("length") + 2**level).alias("length"), F.col("first").alias("source"))
         longest = copies.unionByName(longer).groupBy("place").agg(F.max(F.struct("length", "source")).alias("run"))
         copies = store(longest.select("place", "run.*"), "line-copies")

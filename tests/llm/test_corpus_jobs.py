@@ -8,6 +8,8 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from functools import reduce
+from operator import and_
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from reviewkit.llm import (
     archive_fixity,
     bpe,
+    components,
     compression_classifier,
     exact_dedup,
     language_model,
@@ -127,6 +130,19 @@ def test_near_duplicates(docs, nothing, rows):
     assert near_duplicates.join_similar(nothing).count() == near_duplicates.drop_near_copies(nothing).count() == 0
 
 
+def test_component_labels(spark):
+    pick = random.Random(9)
+    nodes = [pick.randrange(-(2**62), 2**62) for _ in range(400)]
+    # A path, a star, single pairs, and an edge from a node to itself.
+    edges = [*zip(nodes[:150], nodes[1:151]), *((nodes[200], other) for other in nodes[201:300]), *zip(nodes[300:390:2], nodes[301:391:2])]
+    expected = {node: min(nodes[:151]) for node in nodes[:151]} | {node: min(nodes[200:300]) for node in nodes[200:300]}
+    expected |= {node: min(pair) for pair in zip(nodes[300:390:2], nodes[301:391:2]) for node in pair}
+    table = spark.createDataFrame([*edges, *edges[:5], (nodes[395], nodes[395])], "a long, b long")
+    found = components.label_components(table).collect()
+    assert len(found) == len(expected) and {row.node: row.component for row in found} == expected
+    assert components.label_components(table.limit(0)).count() == 0
+
+
 def test_near_duplicates_across_blocks(docs, monkeypatch):
     whole = Counter(near_duplicates.join_similar(docs).drop("keep", "_row").collect())
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 900)
@@ -187,9 +203,11 @@ def test_quality_rules(docs, nothing, rows):
     found = docs.select("doc_id", *quality_rules.text_counts().values()).collect()
     assert Counter(map(tuple, found)) == Counter((row[0], *counts(row[1])) for row in rows)
     rules = quality_rules.production_rules()
-    assert sorted(quality_rules.order_rules(docs, rules)) == sorted(rules)
-    verdicts = [docs.select("doc_id", quality_rules.first_rejection(docs, rules, order).isNull()).collect() for order in (list(rules), list(rules)[::-1])]
-    assert Counter(verdicts[0]) == Counter(verdicts[1])
+    assert sorted(quality_rules.order_rules(docs)) == sorted(rules)
+    good = reduce(and_, (~rule for rule in rules.values()))
+    expected = Counter(docs.select("doc_id", good).collect())
+    for order in (list(rules), list(rules)[::-1]):
+        assert Counter(docs.select("doc_id", quality_rules.rejection(order).isNull()).collect()) == expected
     kept = quality_rules.keep_good_documents(docs)
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
     assert quality_rules.keep_good_documents(nothing).count() == 0
