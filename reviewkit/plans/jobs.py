@@ -32,6 +32,7 @@ from reviewkit.schema import (
 )
 from reviewkit.sources.cleaned_csv import read_cleaned_csv, write_cleaned_csv
 from reviewkit.sources.csv_records import read_csv_folder
+from reviewkit.sources.reviewer_counts import store_delivery
 from reviewkit.sources.store import Layout, TableStore
 
 log = logging.getLogger(__name__)
@@ -482,16 +483,79 @@ def incremental_daily_counts_job(spark: SparkSession, raw: DataFrame, updates: D
     return read_serving_table(store, table)
 
 
+# --- different reviewers per product -------------------------------------------------------------
+
+
+def store_reviewer_counts_job(spark: SparkSession, raw: DataFrame, updates: DataFrame, folder: str) -> None:
+    """Store the daily reviewer sketches of the export, then of every delivery batch."""
+    store_delivery(cleaning.clean_all_rows(raw), folder, "export")
+    store = TableStore(spark, f"{folder}-batches")
+    staged, ids = stage_batches(store, updates)
+    try:
+        batches = spark.read.parquet(staged)
+        for batch_id in ids:
+            store_delivery(cleaning.clean_all_rows(batches.where(F.col("batch_id") == batch_id)), folder, f"batch-{batch_id}")
+    finally:
+        store.remove_own_folder(staged)
+
+
+# --- one load from CSV files to all outputs ------------------------------------------------------
+
+LOADED_FILES = "loaded_files"
+
+
+def load_csv_folder_job(spark: SparkSession, folder: str, store_root: str, cleaned_folder: str) -> DataFrame:
+    """Load raw review CSV files into the serving tables, the cleaned CSV folder and the summaries.
+
+    Malformed records are set aside with their file and line, and well-formed ones that the serving
+    tables don't take with their reason. Returns one row per file, stored as ``loaded_files``:
+    records = malformed + rejected + loaded, and how many of them are verified reviews. All tables are
+    upserted or replaced, so loading the same files again changes nothing.
+    """
+    store = TableStore(spark, store_root)
+    read = read_csv_folder(spark, folder)
+    staged = f"{store.root}/_records-{uuid.uuid4().hex}"
+    read.records.select("file_path", *REVIEW_COLUMNS).write.parquet(staged)
+    try:
+        records = spark.read.parquet(staged)
+        store.replace(MALFORMED_RECORDS, read.quarantine)
+        store.replace(REJECTED_REVIEWS, cleaning.quarantine_rejected(records))
+        publish_serving_tables_job(spark, records.select(*REVIEW_COLUMNS), store_root)
+        write_cleaned_csv(cleaning.clean_verified_rows(records), cleaned_folder)
+        publish_summaries_job(spark, cleaned_folder, store_root)
+        kept = records.select(
+            "file_path",
+            F.lit(0).alias("malformed"),
+            cleaning.rejection_reason().isNotNull().cast("int").alias("rejected"),
+            cleaning.rejection_reason().isNull().cast("int").alias("loaded"),
+            (cleaning.is_complete("a") & cleaning.is_verified()).cast("int").alias("verified"),
+        )
+        none = [F.lit(0).alias(name) for name in ("rejected", "loaded", "verified")]
+        malformed = store.read(MALFORMED_RECORDS, read.quarantine.schema).select("file_path", F.lit(1).alias("malformed"), *none)
+        # Files with nothing but a header have a row too; only their names are read here.
+        files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("file_path"))
+        files = files.select("file_path", F.lit(0).alias("malformed"), *none)
+        counted = kept.unionByName(malformed).unionByName(files).groupBy("file_path")
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("malformed", "rejected", "loaded", "verified")]
+        totals = counted.agg(*sums).withColumn("records", F.col("malformed") + F.col("rejected") + F.col("loaded"))
+        report = totals.select("file_path", "records", "malformed", "rejected", "loaded", "verified")
+        store.replace(LOADED_FILES, report)
+    finally:
+        store.remove_own_folder(staged)
+    return store.read(LOADED_FILES, report.schema)
+
+
 # --- quarantine --------------------------------------------------------------------------------
 
+REJECTED_REVIEWS = "rejected_reviews"
 QUARANTINE_SCHEMA = StructType(list(RAW_REVIEW_SCHEMA.fields)).add("reason", "string")
 
 
 def quarantine_job(spark: SparkSession, raw: DataFrame, store_root: str) -> DataFrame:
     """Write the raw rows flow B rejects, with their reason, as their own table; read it back."""
     store = TableStore(spark, store_root)
-    store.replace("rejected_reviews", cleaning.quarantine_rejected(raw))
-    return store.read("rejected_reviews", QUARANTINE_SCHEMA)
+    store.replace(REJECTED_REVIEWS, cleaning.quarantine_rejected(raw))
+    return store.read(REJECTED_REVIEWS, QUARANTINE_SCHEMA)
 
 
 # --- command line ------------------------------------------------------------------------------
@@ -513,6 +577,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     d = sub.add_parser("apply-batches", help="delivery batches -> serving tables")
     d.add_argument("--updates", required=True)
     d.add_argument("--store", required=True)
+    f = sub.add_parser("load-csv", help="CSV files -> serving tables, cleaned CSV folder and collections")
+    f.add_argument("--input", required=True)
+    f.add_argument("--store", required=True)
+    f.add_argument("--cleaned", required=True)
     e = sub.add_parser("compact", help="fold delivered deltas into the review tables")
     e.add_argument("--store", required=True)
     args = parser.parse_args(argv)
@@ -529,6 +597,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         publish_serving_tables_job(spark, read_raw_input(spark, args.input, args.store), args.store).show()
     elif args.job == "apply-batches":
         apply_review_batches_job(spark, spark.read.parquet(args.updates), args.store)
+    elif args.job == "load-csv":
+        load_csv_folder_job(spark, args.input, args.store, args.cleaned).show(truncate=False)
     elif args.job == "compact":
         compact_serving_tables(TableStore(spark, args.store))
     spark.stop()

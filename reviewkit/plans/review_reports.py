@@ -21,7 +21,7 @@ from reviewkit.functions.dates import (
     review_month,
 )
 from reviewkit.functions.numbers import lenient_int
-from reviewkit.operators import cleaning, lookups, payloads, rankings, ratings, serving, summaries
+from reviewkit.operators import bursts, cleaning, lookups, payloads, rankings, ratings, reliability, serving, summaries, text_ratings
 from reviewkit.schema import INTEGER_COLUMNS
 from reviewkit.operators import requests as requests_ops
 from reviewkit.operators.cache_replay import replay_ttl_cache
@@ -405,3 +405,20 @@ def customer_rating_profile(spark: SparkSession, data_dir: str, start=DEFAULT_ST
 def helpful_reviews(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Per product, its reviews with the most helpful votes."""
     return ratings.helpful_reviews(_rated(spark, data_dir), limit)
+
+
+def estimate_ratings_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw review with the rating that its text suggests."""
+    return text_ratings.estimate_ratings(_raw(spark, data_dir))
+
+
+def review_bursts(
+    spark: SparkSession, data_dir: str, start=bursts.DEFAULT_START, end=bursts.DEFAULT_END, threshold: int | float = 5
+) -> DataFrame:
+    """When each product suddenly drew far more reviews than usual."""
+    return bursts.review_bursts(_clean(spark, data_dir), start, end, threshold)
+
+
+def score_products_and_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product scores and the reliability of reviewers, estimated together."""
+    return reliability.score_products_and_reviewers(_clean(spark, data_dir))

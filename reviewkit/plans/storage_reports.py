@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewkit.operators import cleaning, summaries
 from reviewkit.plans import jobs, stored_answers
-from reviewkit.sources import cleaned_csv
+from reviewkit.sources import cleaned_csv, reviewer_counts
 from reviewkit.sources.store import TableStore
 from reviewkit.sources.tables import new_work_folder, read_raw_reviews, read_review_updates, table_path
 
@@ -143,3 +143,10 @@ def incremental_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows flow B rejects, with their reason, written as a table and read back."""
     return jobs.quarantine_job(spark, read_raw_reviews(spark, data_dir), new_work_folder(spark, "quarantine"))
+
+
+def count_reviewers_from_store(spark: SparkSession, data_dir: str, start="2024-01-01", end="2025-03-31") -> DataFrame:
+    """How many different customers reviewed each product in a period, from the stored state of all deliveries."""
+    folder = new_work_folder(spark, "reviewer-counts")
+    jobs.store_reviewer_counts_job(spark, read_raw_reviews(spark, data_dir), read_review_updates(spark, data_dir), folder)
+    return reviewer_counts.count_reviewers(spark, folder, start, end)

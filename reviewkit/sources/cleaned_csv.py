@@ -8,6 +8,7 @@ or line breaks are quoted with doubled quotes (RFC 4180) and read back whole.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,6 @@ CSV_ROUND_TRIP_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-EMPTY_TEXT = "\u0001"
-
 
 def write_cleaned_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     """Replace ``folder``'s content with ``rows`` as CSV with a header.
@@ -48,14 +47,16 @@ def read_written_csv(
 ) -> DataFrame:
     """A CSV folder written with ``CSV_ROUND_TRIP_OPTIONS`` and the given ``options``.
 
-    Spark's reader takes quoted empty text for NULL, so it is told to mark such text.
+    Spark's reader takes quoted empty text for NULL, so it is told to mark such text; the
+    mark is new for each read, so that no stored text can equal it.
     """
+    empty_text = f"empty-{uuid.uuid4().hex}"
     marked = (
         spark.read.schema(schema)
         .options(**{**CSV_ROUND_TRIP_OPTIONS, **options})
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
-        .option("emptyValue", EMPTY_TEXT)
+        .option("emptyValue", empty_text)
         .csv(folder)
     )
-    return marked.replace(EMPTY_TEXT, "")
+    return marked.replace(empty_text, "")

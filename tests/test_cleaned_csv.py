@@ -50,3 +50,12 @@ def test_inferred_types(spark, scratch):
     assert types["star_rating"] == "int" and types["product_id"] == "int" and types["review_id"] == "string"
     assert sorted(r["review_body"] for r in df.collect()) == ["multi\nline", "other order", "plain"]
     assert sorted(r["product_id"] for r in df.collect()) == [12, 13, 14]
+
+
+def test_control_characters_and_empty_text_survive(spark, scratch):
+    texts = ["\u0001", "", None, "\u0001\u0001", "\x00", "a\u0001", "\"\"", "NULL"]
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_REVIEW_SCHEMA if f.name not in ("review_id", "review_body")]
+    table = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "review_id string, review_body string")
+    write_cleaned_csv(table.select("*", *columns).select(*CLEAN_REVIEW_SCHEMA.fieldNames()), f"{scratch}/cleaned")
+    found = {row.review_id: row.review_body for row in read_cleaned_csv(spark, f"{scratch}/cleaned").collect()}
+    assert found == {str(i): text for i, text in enumerate(texts)}
