@@ -36,13 +36,14 @@ TOP = 2000
 # A phrase is dropped if a longer one makes up this percentage of its occurrences.
 CONTAINED_PERCENT = 50
 
-# Bytes of text summarised by one partition, as long as there are at most MAX_PARTITIONS.
+# Bytes of text summarised by one partition, as long as there are at most MAX_PARTITIONS, and its counters.
 PARTITION_BYTES = 1 << 23
 MAX_PARTITIONS = 1 << 16
+CAPACITY = 1 << 20
 
 # Bytes of text read at once, phrases counted at once, and bits of the table of frequent phrases.
 BLOCK_BYTES = 1 << 18
-BATCH_PHRASES = 1 << 20
+BATCH_PHRASES = 1 << 19
 TABLE_BITS = 1 << 27
 
 _SPACE, _BREAK = 32, 10
@@ -136,10 +137,10 @@ class Summary:
 
     No counter is too low by more than ``lost``, which stays below ``least``: so every code that
     occurs ``least`` times has a counter. A capacity above the mass divided by ``least`` is
-    always enough; one that turns out too small is doubled.
+    always enough, and one that turns out too small is doubled; a larger one lets fewer rare codes through.
     """
 
-    def __init__(self, least: int, capacity: int = 1 << 16):
+    def __init__(self, least: int, capacity: int = CAPACITY):
         self.least, self.capacity, self.lost = least, capacity, 0
         self.parts, self.held = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))], 0
 
