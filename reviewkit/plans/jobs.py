@@ -41,6 +41,7 @@ log = logging.getLogger(__name__)
 
 
 MALFORMED_RECORDS = "malformed_records"
+MALFORMED_LAYOUT = Layout(key=("file_path", "line_no"))
 
 
 def read_raw_input(spark: SparkSession, path: str, store_root: str, file_format: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def read_raw_input(spark: SparkSession, path: str, store_root: str, file_format:
         return df.select(*[F.col(c).cast("string") for c in REVIEW_COLUMNS])
     if fmt == "csv":
         read = read_csv_folder(spark, path)
-        TableStore(spark, store_root).replace(MALFORMED_RECORDS, read.quarantine)
+        TableStore(spark, store_root).replace(MALFORMED_RECORDS, read.quarantine, MALFORMED_LAYOUT)
         return read.records.select(*REVIEW_COLUMNS)
     raise ValueError(f"unsupported raw input format {fmt!r}")
 
@@ -187,7 +188,8 @@ def refresh_summaries(store: TableStore, cleaned: DataFrame, delivery: str) -> N
     """
     new = summary_parts(cleaned, delivery).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.replace_partitions(SUMMARY_PARTS, new, ["delivery"])
+        by_delivery = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery")
+        by_delivery.parquet(store.table_path(SUMMARY_PARTS))
         parts = store.read(SUMMARY_PARTS, new.schema)
     finally:
         new.unpersist()
@@ -227,9 +229,12 @@ def refresh_summaries_job(store: TableStore, raw: DataFrame, updates: DataFrame)
 class ServingTable:
     name: str
     schema: StructType
-    key: tuple[str, ...]
     layout: Layout
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return self.layout.key
+
 
 def _review_table_schema(columns: Sequence[str]) -> StructType:
     by_name = {f.name: f for f in CLEAN_REVIEW_SCHEMA.fields}
@@ -239,19 +244,17 @@ def _review_table_schema(columns: Sequence[str]) -> StructType:
 REVIEWS_BY_PRODUCT = ServingTable(
     "reviews_by_product",
     _review_table_schema(["product_id", "star_rating", "review_id", "customer_id", "review_headline", "review_body"]),
-    tuple(REVIEWS_BY_PRODUCT_KEY),
-    Layout(range_key=tuple(REVIEWS_BY_PRODUCT_KEY), delta_key=tuple(REVIEWS_BY_PRODUCT_KEY)),
+    Layout(key=tuple(REVIEWS_BY_PRODUCT_KEY)),
 )
 REVIEWS_BY_CUSTOMER = ServingTable(
     "reviews_by_customer",
     _review_table_schema(["customer_id", "review_id", "product_id", "star_rating", "review_headline", "review_body"]),
-    tuple(REVIEWS_BY_CUSTOMER_KEY),
-    Layout(range_key=tuple(REVIEWS_BY_CUSTOMER_KEY), delta_key=tuple(REVIEWS_BY_CUSTOMER_KEY)),
+    Layout(key=tuple(REVIEWS_BY_CUSTOMER_KEY)),
 )
 
 
 def _daily_table(name: str, id_column: str, schema: StructType) -> ServingTable:
-    return ServingTable(name, schema, ("review_date", id_column), Layout(range_key=("review_date", id_column), month_partitioned=True))
+    return ServingTable(name, schema, Layout(key=("review_date", id_column), by_month=True, gone="review_count = 0"))
 
 
 PRODUCT_COUNTS = _daily_table("product_review_counts_by_date", "product_id", DAILY_PRODUCT_SCHEMA)
@@ -289,17 +292,11 @@ def upsert_serving_tables(store: TableStore, clean: DataFrame, tables: Iterable[
         rows = serving_rows(clean, customer_counts)
         for table in tables:
             new = rows[table.name].select(*table.schema.fieldNames())
-            store.upsert(table.name, new, table.key, table.layout, in_ranges=table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER))
+            store.upsert(table.name, new, table.layout, in_ranges=table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER))
     finally:
         customer_counts.unpersist()
 
 
-def compact_serving_tables(store: TableStore) -> None:
-    """Fold the deltas of the two review tables into full versions; run it now and then between deliveries."""
-    for table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER):
-        store.compact(table.name, table.schema, table.layout)
-
-
 def stored_row_counts(store: TableStore) -> DataFrame:
     counts = [(t.name, store.count(t.name, t.schema, t.layout)) for t in SERVING_TABLES]
     return store.spark.createDataFrame(counts, "table_name string, stored_rows bigint")
@@ -310,8 +307,8 @@ def publish_serving_tables_job(
 ) -> DataFrame:
     """Flow B load: clean once, upsert the two review tables and four daily count tables.
 
-    Every write is an upsert into a new table version, so running the job
-    again, or again after it stopped partway, leaves the same tables.
+    Every write is an upsert by key, so running the job again, or again after
+    it stopped partway, leaves the same tables.
     Returns one row per table with its stored row count.
     """
     store = TableStore(spark, store_root)
@@ -333,10 +330,11 @@ def batch_ids(updates: DataFrame) -> list[int]:
 
 APPLIED_BATCHES = "applied_batches"
 APPLIED_SCHEMA = StructType([StructField("batch_id", LongType())])
+APPLIED_LAYOUT = Layout(key=("batch_id",))
 
 
 def applied_batch_ids(store: TableStore) -> set[int]:
-    return {int(r["batch_id"]) for r in store.read(APPLIED_BATCHES, APPLIED_SCHEMA).collect()}
+    return {int(r["batch_id"]) for r in store.read(APPLIED_BATCHES, APPLIED_SCHEMA, APPLIED_LAYOUT).collect()}
 
 
 def apply_review_batch(
@@ -356,7 +354,7 @@ def apply_review_batch(
         upsert_serving_tables(store, clean, tables)
     finally:
         clean.unpersist()
-    store.upsert(APPLIED_BATCHES, spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA), ["batch_id"])
+    store.upsert(APPLIED_BATCHES, spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA), APPLIED_LAYOUT)
     return True
 
 
@@ -398,7 +396,7 @@ def read_serving_table(store: TableStore, table: ServingTable) -> DataFrame:
 
 def read_daily_counts_for_day(store: TableStore, table: ServingTable, day) -> DataFrame:
     """One day's rows of a stored daily count table, reading that month's files only."""
-    return store.read_day(table.name, table.schema, day, table.layout)
+    return store.read(table.name, table.schema, table.layout, day, day)
 
 
 # --- repair of daily counts ---------------------------------------------------------------------
@@ -412,7 +410,7 @@ def repair_daily_counts_job(store: TableStore, delivered: DataFrame) -> DataFram
 
     A batch's own counts replace the stored counts of the same day and id, so a late review
     leaves a count too low. Every count that differs is reported, with NULL for a count that is
-    stored but has no rows, or the other way round; then the tables that hold one are replaced.
+    stored but has no rows, or the other way round; then these counts alone are upserted.
     The report is stored before any table changes. A second run finds nothing to correct.
     """
     spark = store.spark
@@ -434,10 +432,10 @@ def repair_daily_counts_job(store: TableStore, delivered: DataFrame) -> DataFram
         found = reduce(DataFrame.unionByName, map(differences, tables)).to(StructType.fromDDL(REPAIRED_SCHEMA))
         store.replace(REPAIRED_COUNTS, found)
         report = store.read(REPAIRED_COUNTS, found.schema)
-        wrong = {row[0] for row in report.select("table_name").distinct().collect()}
         for table in tables:
-            if table.name in wrong:
-                store.replace(table.name, true_rows[table.name].select(*table.schema.fieldNames()), table.layout)
+            true_count = F.coalesce("true_count", F.lit(0)).alias("review_count")
+            right = report.where(F.col("table_name") == table.name).select("review_date", F.col("id").alias(table.key[1]), true_count)
+            store.upsert(table.name, right, table.layout)
     finally:
         customer_counts.unpersist()
     return report
@@ -451,7 +449,7 @@ def incremental_daily_counts_job(spark: SparkSession, raw: DataFrame, updates: D
 
     The table is first counted from the export. Each batch, in increasing
     batch_id, then recounts every day it touches over all rows delivered so far
-    (export plus batches up to this one) and replaces those days whole.
+    (export plus batches up to this one) and upserts these counts.
     The cleaned deliveries are staged once, partitioned by month, so a batch's
     recount reads only the months it touches. Returns the final stored table.
     """
@@ -477,7 +475,7 @@ def incremental_daily_counts_job(spark: SparkSession, raw: DataFrame, updates: D
             touched = in_months.where(F.col("batch_id") == batch_id).select("review_date").distinct()
             so_far = in_months.where(F.col("batch_id").isNull() | (F.col("batch_id") <= batch_id))
             recount = summaries.daily_product_counts(so_far.join(touched, "review_date", "left_semi"))
-            store.replace_partitions(table.name, recount, ["review_date"], table.layout)
+            store.upsert(table.name, recount, table.layout)
     finally:
         store.remove_own_folder(staged)
     return read_serving_table(store, table)
@@ -518,7 +516,7 @@ def load_csv_folder_job(spark: SparkSession, folder: str, store_root: str, clean
     read.records.select("file_path", *REVIEW_COLUMNS).write.parquet(staged)
     try:
         records = spark.read.parquet(staged)
-        store.replace(MALFORMED_RECORDS, read.quarantine)
+        store.replace(MALFORMED_RECORDS, read.quarantine, MALFORMED_LAYOUT)
         store.replace(REJECTED_REVIEWS, cleaning.quarantine_rejected(records))
         publish_serving_tables_job(spark, records.select(*REVIEW_COLUMNS), store_root)
         write_cleaned_csv(cleaning.clean_verified_rows(records), cleaned_folder)
@@ -531,7 +529,7 @@ def load_csv_folder_job(spark: SparkSession, folder: str, store_root: str, clean
             (cleaning.is_complete("a") & cleaning.is_verified()).cast("int").alias("verified"),
         )
         none = [F.lit(0).alias(name) for name in ("rejected", "loaded", "verified")]
-        malformed = store.read(MALFORMED_RECORDS, read.quarantine.schema).select("file_path", F.lit(1).alias("malformed"), *none)
+        malformed = store.read(MALFORMED_RECORDS, read.quarantine.schema, MALFORMED_LAYOUT).select("file_path", F.lit(1).alias("malformed"), *none)
         # Files with nothing but a header have a row too; only their names are read here.
         files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("file_path"))
         files = files.select("file_path", F.lit(0).alias("malformed"), *none)
@@ -581,8 +579,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     f.add_argument("--input", required=True)
     f.add_argument("--store", required=True)
     f.add_argument("--cleaned", required=True)
-    e = sub.add_parser("compact", help="fold delivered deltas into the review tables")
-    e.add_argument("--store", required=True)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.WARNING)
@@ -599,8 +595,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         apply_review_batches_job(spark, spark.read.parquet(args.updates), args.store)
     elif args.job == "load-csv":
         load_csv_folder_job(spark, args.input, args.store, args.cleaned).show(truncate=False)
-    elif args.job == "compact":
-        compact_serving_tables(TableStore(spark, args.store))
     spark.stop()
 
 

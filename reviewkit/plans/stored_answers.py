@@ -33,7 +33,7 @@ def rank_period(store: TableStore, start: str, end: str, n: int = rankings.DEFAU
 
     def ranking(name: str, table: jobs.ServingTable) -> DataFrame:
         id_column = table.key[1]
-        daily = store.read_period(table.name, table.schema, first, last)
+        daily = store.read(table.name, table.schema, table.layout, first, last)
         totals = rankings.period_totals(daily, id_column, first, last)
         return rankings.first_rows(totals, rankings.ranking_order(id_column), n).select(
             F.lit(name).alias("ranking"),

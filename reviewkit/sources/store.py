@@ -1,40 +1,20 @@
-"""Key-addressed tables and document collections on plain folders of Parquet, JSON, ORC or CSV files.
+"""Stored tables and document collections: plain folders that Spark writes and reads.
 
-Each table lives in its own folder and every write creates a new numbered
-version folder beside the old ones. A version counts only once Spark's
-committer has written its ``_SUCCESS`` marker, and readers always take the
-highest committed version. So a write that stops partway leaves the previous
-version current, a restarted job simply writes the next version, and a plan
-never overwrites the folder it is reading.
-
-Tables partitioned by month keep versions per month instead: each month has
-its own folder of numbered versions, and a write replaces only the months its
-rows touch. A batch of recent reviews (plus a few late ones) thus rewrites a
-few months, not the whole table. One write stages all touched months at
-once, then moves each into place as that month's next version and marks it
-committed.
-
-Large keyed tables whose batches touch keys all over (``Layout.delta_key``) are
-not rewritten per batch: an upsert adds a delta version holding only its own
-rows, readers take each key's latest row, and ``compact`` folds the deltas into
-a new full version.
-
-Two write modes:
-
-* ``upsert``: a new row replaces the stored row with the same key; stored rows
-  with other keys stay (a wide-column store's append).
-* ``replace``: the new rows become the whole table (a document collection
-  dropped and refilled), an empty input leaving it empty.
+* Keyed tables take rows by ``upsert``: a new row replaces the stored one with the same key,
+  and all others stay. Each load is a partition of its own, named for its time. Readers take
+  each key's row of the latest load, so nothing stored is rewritten, and a load that stopped
+  partway is made good by running it again. The clocks of machines that load data must agree.
+* Collections and reports are replaced whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-import uuid
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,275 +25,105 @@ from reviewkit.sources.cleaned_csv import CSV_ROUND_TRIP_OPTIONS, read_written_c
 # Writer options that keep every value, NULL and empty text included.
 WRITER_OPTIONS = {"json": {"ignoreNullFields": "false"}, "csv": CSV_ROUND_TRIP_OPTIONS}
 
-_VERSION = re.compile(r"^v(\d{8})(-delta)?$")
-_MONTH_DIR = re.compile(r"^review_month=(.+)$")
-
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are spread over files.
+    """How a table's rows are stored.
 
-    ``range_key`` range-partitions and sorts the rows so that Parquet row-group
-    statistics let a key lookup skip most row groups; ``month_partitioned``
-    keeps one folder of versions per ``review_date`` month, so a day's read
-    lists one month's files and a write rewrites only the months it touches;
-    ``delta_key`` makes upserts write only their own rows, unique on that key.
-    A table that is neither may have any ``file_format`` of Spark's, with ``options``
-    for its reader and writer.
+    A table with a ``key`` is a keyed table in Parquet files sorted by that key, so that a lookup
+    skips most row groups. With ``by_month`` each load is split by the month of ``review_date``.
+    Rows that meet the condition ``gone`` only tell that their key has no row any more.
+    Tables without a key may have any ``file_format`` of Spark's, with its ``options``.
     """
 
-    range_key: tuple[str, ...] = ()
-    month_partitioned: bool = False
-    delta_key: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    by_month: bool = False
+    gone: str = "false"
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.file_format != "parquet" and (self.month_partitioned or self.delta_key):
-            raise ValueError("tables in months or with deltas are kept as Parquet")
+        if self.key and self.file_format != "parquet":
+            raise ValueError("keyed tables are kept as Parquet")
 
 
 class TableStore:
-    """A folder of versioned tables. Paths may be on any Hadoop file system."""
+    """A folder of stored tables, on any file system that Spark can use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file-system helpers (metadata only, never data) --------------------------------------
-    def _fs_and_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hpath
-
-    def _children(self, path: str) -> list[str]:
-        fs, hpath = self._fs_and_path(path)
-        if not fs.exists(hpath):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-
-    def _exists(self, path: str) -> bool:
-        fs, hpath = self._fs_and_path(path)
-        return bool(fs.exists(hpath))
-
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def versions(self, table: str) -> list[int]:
-        """All version numbers of a table, committed or not, ascending."""
-        found = [int(m.group(1)) for name in self._children(self.table_path(table)) if (m := _VERSION.match(name))]
-        return sorted(found)
-
-    def version_path(self, table: str, version: int, delta: bool = False) -> str:
-        return f"{self.table_path(table)}/v{version:08d}{'-delta' if delta else ''}"
-
-    def current_paths(self, table: str) -> list[str]:
-        """The latest committed full version, then the committed deltas after it; empty if never written."""
-        committed = sorted(p.rsplit("/", 1)[0] for p in self._glob(f"{self.table_path(table)}/v*/_SUCCESS"))
-        full = [i for i, path in enumerate(committed) if not path.endswith("-delta")]
-        return committed[full[-1]:] if full else []
-
-    # -- per-month versions -----------------------------------------------------------------
-    def _fs(self):
-        return self._fs_and_path(self.root)[0]
-
-    def _month_dirs(self, table: str) -> dict[str, str]:
-        base = self.table_path(table)
-        return {m.group(1): f"{base}/{name}" for name in self._children(base) if (m := _MONTH_DIR.match(name))}
-
-    def _glob(self, pattern: str) -> list[str]:
-        """Paths matching a glob pattern, in one file-system call."""
-        fs, hpath = self._fs_and_path(pattern)
-        found = fs.globStatus(hpath)
-        return [] if found is None else [st.getPath().toString() for st in found]
-
-    def _month_versions(self, table: str, committed: bool) -> dict[str, int]:
-        """Highest version per month (committed ones only, or any), from one glob."""
-        suffix = "/_SUCCESS" if committed else ""
-        pattern = re.compile(r"review_month=([^/]+)/v(\d{8})" + re.escape(suffix) + "$")
-        best: dict[str, int] = {}
-        for path in self._glob(f"{self.table_path(table)}/review_month=*/v*{suffix}"):
-            if m := pattern.search(path):
-                best[m.group(1)] = max(best.get(m.group(1), 0), int(m.group(2)))
-        return best
-
-    def month_paths(self, table: str, months: Sequence[str] | None = None) -> list[str]:
-        """Current committed folder of each month (of the given months only, if any)."""
-        base = self.table_path(table)
-        current = self._month_versions(table, committed=True)
-        wanted = sorted(current) if months is None else sorted(m for m in set(months) if m in current)
-        return [f"{base}/review_month={m}/v{current[m]:08d}" for m in wanted]
+    # -- reading ---------------------------------------------------------------------------
+    def read(
+        self, table: str, schema: StructType, layout: Layout = Layout(), start: dt.date | None = None, end: dt.date | None = None
+    ) -> DataFrame:
+        """The current rows of ``table`` with ``schema``; an empty table if never written.
 
-    def _read_months(self, table: str, schema: StructType, months: Sequence[str] | None = None) -> DataFrame:
-        paths = self.month_paths(table, months)
-        if not paths:
+        With ``start`` and ``end`` only that period of a table kept by month is read, from the files of its months.
+        """
+        try:
+            if layout.key:
+                return self._latest(self._loads(table, schema, layout, start, end), schema, layout)
+            if layout.file_format == "csv":
+                return read_written_csv(self.spark, self.table_path(table), schema, layout.options)
+            reader = self.spark.read.schema(schema).options(**layout.options).format(layout.file_format)
+            return reader.load(self.table_path(table)).select(*schema.fieldNames())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-
-    def _commit_month(self, table: str, month_folder_name: str, source: str | None, version: int) -> None:
-        """Make ``source`` (a staged month folder, or nothing for an empty month) the month's ``version``."""
-        jvm = self.spark.sparkContext._jvm
-        fs = self._fs()
-        target = f"{self.table_path(table)}/{month_folder_name}"
-        version_path = f"{target}/v{version:08d}"
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
-        if source is None:
-            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(version_path))
-        elif not fs.rename(jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(version_path)):
-            raise OSError(f"could not move {source} to {version_path}")
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{version_path}/_SUCCESS")).close()
 
-    def _write_months(self, table: str, rows: DataFrame, layout: Layout, clear_other_months: bool = False) -> list[str]:
-        """Write ``rows`` as the new content of every month they hold; returns those months."""
-        jvm = self.spark.sparkContext._jvm
-        staging = f"{self.table_path(table)}/_staging-{uuid.uuid4().hex}"
-        out = rows.withColumn("review_month", review_month("review_date"))
-        if layout.range_key:
-            out = out.repartitionByRange(*layout.range_key).sortWithinPartitions(*layout.range_key)
-        out.write.mode("overwrite").partitionBy("review_month").parquet(staging)
-        staged = {m.group(1): name for name in self._children(staging) if (m := _MONTH_DIR.match(name))}
-        taken = self._month_versions(table, committed=False)
-        for month, name in sorted(staged.items()):
-            self._commit_month(table, name, f"{staging}/{name}", taken.get(month, 0) + 1)
-        if clear_other_months:
-            for month in sorted(set(self._month_dirs(table)) - set(staged)):
-                self._commit_month(table, f"review_month={month}", None, taken.get(month, 0) + 1)
-        # The staging folder was made by this write; only its commit marker is left in it.
-        self._fs().delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-        return sorted(staged)
+    def _loads(self, table: str, schema: StructType, layout: Layout, start: dt.date | None, end: dt.date | None) -> DataFrame:
+        stored = StructType(list(schema.fields)).add("loaded", "long")
+        if layout.by_month:
+            stored = stored.add("review_month", "string")
+        loads = self.spark.read.schema(stored).parquet(self.table_path(table))
+        if start is None:
+            return loads
+        months = F.col("review_month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m"))
+        return loads.where(months & F.col("review_date").between(start, end))
 
     @staticmethod
-    def _months_of(rows: DataFrame) -> list[str]:
-        """The months a set of rows touches (one small value per month)."""
-        return [r[0] for r in rows.select(review_month("review_date")).distinct().collect() if r[0] is not None]
+    def _latest(loads: DataFrame, schema: StructType, layout: Layout) -> DataFrame:
+        # A load holds a key once, so all columns come from the same row.
+        others = [F.max_by(name, "loaded").alias(name) for name in schema.fieldNames() if name not in layout.key]
+        rows = loads.groupBy(*layout.key).agg(*others) if others else loads.select(*layout.key).distinct()
+        return rows.where(~F.expr(layout.gone)).select(*schema.fieldNames())
 
-    # -- reading ---------------------------------------------------------------------------
-    def read(self, table: str, schema: StructType, layout: Layout = Layout()) -> DataFrame:
-        """The current rows of ``table`` with ``schema``; an empty table if never written."""
-        if layout.month_partitioned:
-            return self._read_months(table, schema)
-        paths = self.current_paths(table)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        if layout.file_format == "csv":
-            df = read_written_csv(self.spark, paths[0], schema, layout.options)
-        else:
-            df = self.spark.read.schema(schema).options(**layout.options).format(layout.file_format).load(paths[0])
-        df = df.select(*schema.fieldNames())
-        return self._with_deltas(df, paths[1:], layout.delta_key) if paths[1:] else df
-
-    def _with_deltas(self, full: DataFrame, deltas: list[str], key: Sequence[str]) -> DataFrame:
-        """The rows of ``full`` and ``deltas``, each key with its row of the latest version only."""
-        version = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d{8})-delta/", 1)
-        others = [c for c in full.columns if c not in key]
-        rows = self.spark.read.schema(full.schema).parquet(*deltas).select(*key, F.struct(version, *others).alias("_row"))
-        latest = rows.groupBy(*key).agg(F.max("_row").alias("_row"))
-        latest = latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        return full.join(latest.select(*key), list(key), "left_anti").unionByName(latest)
-
-    def read_period(self, table: str, schema: StructType, start: dt.date, end: dt.date) -> DataFrame:
-        """Rows of a month-partitioned table from ``start`` to ``end``, reading only the files of those months."""
-        first, last = start.strftime("%Y-%m"), end.strftime("%Y-%m")
-        months = [m for m in self._month_versions(table, committed=True) if first <= m <= last]
-        return self._read_months(table, schema, months).where(F.col("review_date").between(F.lit(start), F.lit(end)))
-
-    def read_day(self, table: str, schema: StructType, day, layout: Layout) -> DataFrame:
-        """One day's rows. A month-partitioned table reads that month's current files only."""
-        if layout.month_partitioned:
-            month = day.strftime("%Y-%m")
-            df = self._read_months(table, schema, [month])
-        else:
-            df = self.read(table, schema, layout)
-        return df.where(F.col("review_date") == F.lit(day))
+    def count(self, table: str, schema: StructType, layout: Layout = Layout()) -> int:
+        return self.read(table, schema, layout).count()
 
     # -- writing ---------------------------------------------------------------------------
-    def _write_version(
-        self, table: str, rows: DataFrame, layout: Layout, delta: bool = False, in_ranges: bool = False
-    ) -> int:
-        taken = self.versions(table)
-        version = (taken[-1] + 1) if taken else 1
-        path = self.version_path(table, version, delta)
-        out = rows
-        if layout.range_key:
-            out = out if in_ranges else out.repartitionByRange(*layout.range_key)
-            out = out.sortWithinPartitions(*layout.range_key)
-        options = {**WRITER_OPTIONS.get(layout.file_format, {}), **layout.options}
-        out.write.mode("overwrite").format(layout.file_format).options(**options).save(path)
-        return version
-
-    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Make ``rows`` the whole table."""
-        if layout.month_partitioned:
-            self._write_months(table, rows, layout, clear_other_months=True)
-        else:
-            self._write_version(table, rows, layout)
-
-    def compact(self, table: str, schema: StructType, layout: Layout) -> None:
-        """Fold a table's deltas into a new full version."""
-        if len(self.current_paths(table)) > 1:
-            self._write_version(table, self.read(table, schema, layout), layout)
-
-    def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = Layout(), in_ranges: bool = False
-    ) -> None:
-        """Replace stored rows by key with ``rows`` (unique on ``key``); keep other stored rows.
+    def upsert(self, table: str, rows: DataFrame, layout: Layout, in_ranges: bool = False) -> None:
+        """Add ``rows``, unique on the table's key, in place of the stored rows with the same keys.
 
-        The merge is an anti join of the stored rows against the new keys plus
-        the new rows, written as a new version (of the touched months only, for
-        a month-partitioned table). A table with a ``delta_key`` gets the new
-        rows alone. Re-applying the same rows yields the same table.
-        ``in_ranges`` says that ``rows`` are range-partitioned by the layout's
-        key already.
+        ``in_ranges`` says that they are range-partitioned by the key already.
         """
-        schema = rows.schema
-        if layout.delta_key:
-            self._write_version(table, rows, layout, delta=bool(self.current_paths(table)), in_ranges=in_ranges)
-            return
-        if layout.month_partitioned:
-            if not self._month_dirs(table):
-                # Nothing stored yet: the new rows are the table.
-                self._write_months(table, rows, layout)
-                return
-            months = self._months_of(rows)
-            if not months:
-                return
-            stored = self._read_months(table, schema, months)
-        else:
-            stored = self.read(table, schema, layout)
-        merged = stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
-        if layout.month_partitioned:
-            self._write_months(table, merged, layout)
-        else:
-            self._write_version(table, merged, layout)
-
-    def replace_partitions(self, table: str, rows: DataFrame, by: Sequence[str], layout: Layout = Layout()) -> None:
-        """Replace every stored row whose ``by`` values occur in ``rows`` with ``rows``' rows.
+        out = rows if in_ranges else rows.repartitionByRange(*layout.key)
+        months = ["review_month"] if layout.by_month else []
+        if months:
+            out = out.withColumn("review_month", review_month("review_date"))
+        out = out.sortWithinPartitions(*months, *layout.key)
+        out.write.partitionBy(*months).parquet(f"{self.table_path(table)}/loaded={time.time_ns()}")
 
-        Used to recount whole days: all stored rows of a touched day go, the
-        day's recount comes in.
-        """
-        schema = rows.schema
-        touched = rows.select(*by).distinct()
-        if layout.month_partitioned:
-            months = self._months_of(rows)
-            if not months:
-                return
-            stored = self._read_months(table, schema, months)
-        else:
-            stored = self.read(table, schema, layout)
-        merged = stored.join(touched, list(by), "left_anti").unionByName(rows)
-        if layout.month_partitioned:
-            self._write_months(table, merged, layout)
-        else:
-            self._write_version(table, merged, layout)
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Make ``rows``, which must not come from ``table``, the whole table."""
+        if layout.key:
+            # Overwriting with no rows leaves no files, those of earlier loads included.
+            nothing = rows.limit(0).withColumn("loaded", F.lit(0))
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("loaded").parquet(self.table_path(table))
+            self.upsert(table, rows, layout)
+            return
+        options = {**WRITER_OPTIONS.get(layout.file_format, {}), **layout.options}
+        rows.write.mode("overwrite").format(layout.file_format).options(**options).save(self.table_path(table))
 
     def remove_own_folder(self, path: str) -> None:
         """Delete a scratch folder that the calling job created below this store in the same run."""
         if not path.startswith(f"{self.root}/_"):
             raise ValueError(f"not a scratch folder of this store: {path}")
-        jvm = self.spark.sparkContext._jvm
-        self._fs().delete(jvm.org.apache.hadoop.fs.Path(path), True)
-
-    def count(self, table: str, schema: StructType, layout: Layout = Layout()) -> int:
-        return self.read(table, schema, layout).count()
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

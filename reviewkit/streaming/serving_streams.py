@@ -56,7 +56,7 @@ def stream_daily_product_counts(
     def upsert(batch: DataFrame, _epoch: int) -> None:
         batch = batch.persist()
         try:
-            TableStore(spark, store_root).upsert(table.name, batch.select(*table.schema.fieldNames()), table.key, table.layout)
+            TableStore(spark, store_root).upsert(table.name, batch.select(*table.schema.fieldNames()), table.layout)
         finally:
             batch.unpersist()
 
@@ -76,7 +76,7 @@ def stream_daily_customer_counts(
         try:
             for kind, table in CUSTOMER_TABLES.items():
                 rows = batch.where(F.col("kind") == kind).select(*table.schema.fieldNames())
-                store.upsert(table.name, rows, table.key, table.layout)
+                store.upsert(table.name, rows, table.layout)
         finally:
             batch.unpersist()
 
@@ -127,8 +127,7 @@ def stream_review_updates(updates_stream: DataFrame, store_root: str, checkpoint
 FILE_COUNTS = jobs.ServingTable(
     "csv_file_review_counts",
     StructType([StructField("file_path", StringType()), *DAILY_PRODUCT_SCHEMA.fields]),
-    ("file_path", "review_date", "product_id"),
-    Layout(range_key=("review_date", "product_id"), month_partitioned=True),
+    Layout(key=("review_date", "product_id", "file_path"), by_month=True),
 )
 
 
@@ -151,18 +150,18 @@ def stream_csv_files(spark: SparkSession, folder: str, store_root: str, checkpoi
             return
         store = TableStore(spark, store_root)
         read = read_csv_folder(spark, paths)
-        store.replace_partitions(jobs.MALFORMED_RECORDS, read.quarantine, ["file_path"])
+        store.upsert(jobs.MALFORMED_RECORDS, read.quarantine, jobs.MALFORMED_LAYOUT)
         clean = cleaning.clean_all_rows(read.records, ["file_path"])
         counts = clean.groupBy(*FILE_COUNTS.key).agg(F.count(F.lit(1)).alias("review_count")).persist()
         try:
-            store.replace_partitions(FILE_COUNTS.name, counts, ["file_path"], FILE_COUNTS.layout)
+            store.upsert(FILE_COUNTS.name, counts.select(*FILE_COUNTS.schema.fieldNames()), FILE_COUNTS.layout)
             first, last = counts.agg(F.min("review_date"), F.max("review_date")).first()
             if first is None:
                 return
-            stored = store.read_period(FILE_COUNTS.name, FILE_COUNTS.schema, first, last)
+            stored = store.read(FILE_COUNTS.name, FILE_COUNTS.schema, FILE_COUNTS.layout, first, last)
             touched = stored.join(counts.select("review_date").distinct(), "review_date", "left_semi")
             sums = touched.groupBy(*table.key).agg(F.sum("review_count").alias("review_count"))
-            store.replace_partitions(table.name, sums.select(*table.schema.fieldNames()), ["review_date"], table.layout)
+            store.upsert(table.name, sums.select(*table.schema.fieldNames()), table.layout)
         finally:
             counts.unpersist()
 

@@ -32,17 +32,15 @@ def test_documents_keep_null_fields(spark, scratch):
     store = TableStore(spark, scratch)
     rows = spark.createDataFrame([("b", 2, None)], "product_id string, total_reviews long, avg_rating double")
     store.replace("product_stats", rows, jobs.DOCUMENTS)
-    folder = store.current_paths("product_stats")[0].replace("file:", "")
-    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
-    assert '"avg_rating":null' in text
+    assert '"avg_rating":null' in "".join(row.value for row in spark.read.text(store.table_path("product_stats")).collect())
 
 
 def test_daily_upsert_replaces_counts_by_key(spark, scratch):
     store = TableStore(spark, scratch)
     table = jobs.PRODUCT_COUNTS
     schema = "review_date date, product_id string, review_count long"
-    store.upsert(table.name, spark.createDataFrame([(DAY, "a", 2), (DAY, "b", 1)], schema), table.key, table.layout)
-    store.upsert(table.name, spark.createDataFrame([(DAY, "a", 5), (DAY, "c", 1)], schema), table.key, table.layout)
+    store.upsert(table.name, spark.createDataFrame([(DAY, "a", 2), (DAY, "b", 1)], schema), table.layout)
+    store.upsert(table.name, spark.createDataFrame([(DAY, "a", 5), (DAY, "c", 1)], schema), table.layout)
     got = {r["product_id"]: r["review_count"] for r in jobs.read_serving_table(store, table).collect()}
     assert got == {"a": 5, "b": 1, "c": 1}
 
@@ -74,16 +72,15 @@ def test_rerun_changes_nothing(spark, sf0001, scratch):
     assert first == second and before == after
 
 
-def test_uncommitted_version_is_ignored(spark, scratch):
-    store = TableStore(spark, scratch)
-    schema = "k string, v long"
-    store.replace("t", spark.createDataFrame([("a", 1)], schema))
-    spark.createDataFrame([("half-written", 2)], schema).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).parquet(store.version_path("t", 2))
-    assert [r["k"] for r in store.read("t", spark.createDataFrame([], schema).schema).collect()] == ["a"]
-    store.upsert("t", spark.createDataFrame([("b", 3)], schema), ["k"])
-    assert sorted(r["k"] for r in store.read("t", spark.createDataFrame([], schema).schema).collect()) == ["a", "b"]
+def test_half_written_load_is_made_good_by_the_next(spark, scratch):
+    store, layout = TableStore(spark, scratch), Layout(key=("k",))
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    # Files that Spark hasn't moved into place yet don't count; of those moved, the next load replaces all.
+    rows.write.parquet(f"{store.table_path('t')}/loaded=1/_temporary/0")
+    assert store.read("t", rows.schema, layout).count() == 0
+    rows.where("k = 'a'").write.parquet(f"{store.table_path('t')}/loaded=2")
+    store.upsert("t", rows, layout)
+    assert sorted(tuple(row) for row in store.read("t", rows.schema, layout).collect()) == [("a", 1), ("b", 2)]
 
 
 def test_day_read_prunes_to_one_month(spark, scratch):
@@ -91,53 +88,42 @@ def test_day_read_prunes_to_one_month(spark, scratch):
     table = jobs.PRODUCT_COUNTS
     schema = "review_date date, product_id string, review_count long"
     rows = spark.createDataFrame([(DAY, "a", 2), (dt.date(2015, 9, 1), "b", 1)], schema)
-    store.upsert(table.name, rows, table.key, table.layout)
+    store.upsert(table.name, rows, table.layout)
     day = jobs.read_daily_counts_for_day(store, table, DAY)
     plan = day._jdf.queryExecution().executedPlan().toString()
-    files = day.inputFiles()
-    assert files and all("review_month=2015-08" in f for f in files)
-    assert "PushedFilters" in plan and "review_date" in plan
+    assert "(review_month#" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert "review_date" in plan.split("PushedFilters: ")[1].split("]")[0]
     assert [(r["product_id"], r["review_count"]) for r in day.collect()] == [("a", 2)]
     assert jobs.read_daily_counts_for_day(store, table, dt.date(2020, 1, 1)).count() == 0
 
 
-def test_upsert_rewrites_only_touched_months(spark, scratch):
+def test_upsert_leaves_stored_files_alone(spark, scratch):
     store = TableStore(spark, scratch)
     table = jobs.PRODUCT_COUNTS
-    schema = "review_date date, product_id string, review_count long"
-    rows = spark.createDataFrame([(DAY, "a", 2), (dt.date(2015, 9, 1), "b", 1)], schema)
-    store.upsert(table.name, rows, table.key, table.layout)
-    before = store.month_paths(table.name, ["2015-08", "2015-09"])
-    store.upsert(table.name, spark.createDataFrame([(dt.date(2015, 9, 2), "c", 4)], schema), table.key, table.layout)
-    after = store.month_paths(table.name, ["2015-08", "2015-09"])
-    assert after[0] == before[0] and after[1] != before[1]
+    files = lambda: set(spark.read.parquet(store.table_path(table.name)).inputFiles())
+    rows = spark.createDataFrame([(DAY, "a", 2), (dt.date(2015, 9, 1), "b", 1)], table.schema)
+    store.upsert(table.name, rows, table.layout)
+    before = files()
+    store.upsert(table.name, spark.createDataFrame([(dt.date(2015, 9, 2), "c", 4), (DAY, "a", 0)], table.schema), table.layout)
+    assert before < files()
+    # A count of zero takes the row away.
     got = sorted((str(r["review_date"]), r["product_id"], r["review_count"]) for r in jobs.read_serving_table(store, table).collect())
-    assert got == [("2015-08-30", "a", 2), ("2015-09-01", "b", 1), ("2015-09-02", "c", 4)]
-    store.replace(table.name, spark.createDataFrame([(dt.date(2015, 9, 3), "d", 1)], schema), table.layout)
+    assert got == [("2015-09-01", "b", 1), ("2015-09-02", "c", 4)]
+    store.replace(table.name, spark.createDataFrame([(dt.date(2015, 9, 3), "d", 1)], table.schema), table.layout)
     assert [r["product_id"] for r in jobs.read_serving_table(store, table).collect()] == ["d"]
+    assert not before & files()
 
 
-def test_layout_without_month_reads_plainly(spark, scratch):
-    store = TableStore(spark, scratch)
-    df = spark.createDataFrame([("x", 1)], "k string, v long")
-    store.replace("plain", df, Layout(range_key=("k",)))
-    assert store.read("plain", df.schema, Layout(range_key=("k",))).where(F.col("k") == "x").count() == 1
-
-
-def test_deltas_hold_their_own_rows_and_compact(spark, scratch):
-    store = TableStore(spark, scratch)
-    layout = Layout(range_key=("k",), delta_key=("k",))
-    schema = "k string, v long"
-    for rows in ([("a", 1), ("b", 9), ("c", 1)], [("b", 2), ("d", 2)], [("b", None), ("e", 3)]):
-        store.upsert("t", spark.createDataFrame(rows, schema), ["k"], layout)
-    paths = store.current_paths("t")
-    assert [spark.read.parquet(p).count() for p in paths] == [3, 2, 2]
-    expected = [("a", 1), ("b", None), ("c", 1), ("d", 2), ("e", 3)]
+def test_latest_load_of_a_key_counts_with_its_nulls(spark, scratch):
+    store, layout = TableStore(spark, scratch), Layout(key=("k",))
+    schema = "k string, v long, w string"
+    for rows in ([("a", 1, "x"), ("b", 9, "y"), (None, 1, "z")], [("b", 2, "y"), ("d", 2, None)], [("b", None, "new"), (None, 3, None)]):
+        store.upsert("t", spark.createDataFrame(rows, schema), layout)
     table = spark.createDataFrame([], schema).schema
-    assert sorted(tuple(r) for r in store.read("t", table, layout).collect()) == expected
-    store.compact("t", table, layout)
-    assert len(store.current_paths("t")) == 1
-    assert sorted(tuple(r) for r in store.read("t", table, layout).collect()) == expected
+    assert store.read("none", table, layout).count() == 0
+    found = {tuple(row) for row in store.read("t", table, layout).collect()}
+    assert found == {("a", 1, "x"), ("b", None, "new"), ("d", 2, None), (None, 3, None)}
+    assert store.read("t", table, layout).where(F.col("k") == "b").count() == 1
 
 
 def test_period_read_opens_only_its_months(spark, scratch):
@@ -145,10 +131,11 @@ def test_period_read_opens_only_its_months(spark, scratch):
     table = jobs.PRODUCT_COUNTS
     days = [dt.date(2015, 7, 31), DAY, dt.date(2015, 9, 1), dt.date(2015, 10, 1)]
     rows = spark.createDataFrame([(d, "a", 1) for d in days], table.schema)
-    store.upsert(table.name, rows, table.key, table.layout)
-    period = store.read_period(table.name, table.schema, DAY, dt.date(2015, 9, 30))
+    store.upsert(table.name, rows, table.layout)
+    period = store.read(table.name, table.schema, table.layout, DAY, dt.date(2015, 9, 30))
     assert sorted(r["review_date"] for r in period.collect()) == days[1:3]
-    assert all("review_month=2015-08" in f or "review_month=2015-09" in f for f in period.inputFiles())
+    filters = period._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("]")[0]
+    assert ">= 2015-08" in filters and "<= 2015-09" in filters
 
 
 def test_every_file_format_keeps_every_value(spark, scratch):
@@ -162,7 +149,7 @@ def test_every_file_format_keeps_every_value(spark, scratch):
     assert sorted(map(str, found)) == sorted(str(Row(format=name, **row.asDict())) for name in formats for row in rows.collect())
     assert jobs.publish_in_formats(store, "stats", rows.limit(0), formats).count() == 0
     with pytest.raises(ValueError):
-        Layout(month_partitioned=True, file_format="csv")
+        Layout(key=("k",), file_format="csv")
 
 
 def test_repair_finds_counts_that_a_delivery_replaced(spark, scratch):
