@@ -285,14 +285,17 @@ def serving_rows(clean: DataFrame, customer_counts: DataFrame) -> dict[str, Data
     } | {table.name: customer_counts.where(F.col("kind") == kind).drop("kind") for kind, table in CUSTOMER_TABLES.items()}
 
 
-def upsert_serving_tables(store: TableStore, clean: DataFrame, tables: Iterable[ServingTable] = SERVING_TABLES) -> None:
-    """Upsert the rows derived from ``clean`` into each serving table, by key."""
+def upsert_serving_tables(
+    store: TableStore, clean: DataFrame, tables: Iterable[ServingTable] = SERVING_TABLES, replace: bool = False
+) -> None:
+    """Upsert the rows derived from ``clean`` into each serving table, by key, or ``replace`` its rows with them."""
+    write = store.replace if replace else store.upsert
     customer_counts = summaries.stacked_customer_counts(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = serving_rows(clean, customer_counts)
         for table in tables:
             new = rows[table.name].select(*table.schema.fieldNames())
-            store.upsert(table.name, new, table.layout, in_ranges=table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER))
+            write(table.name, new, table.layout, in_ranges=table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER))
     finally:
         customer_counts.unpersist()
 
@@ -303,12 +306,16 @@ def stored_row_counts(store: TableStore) -> DataFrame:
 
 
 def publish_serving_tables_job(
-    spark: SparkSession, raw: DataFrame, store_root: str, tables: Iterable[ServingTable] = SERVING_TABLES
+    spark: SparkSession,
+    raw: DataFrame,
+    store_root: str,
+    tables: Iterable[ServingTable] = SERVING_TABLES,
+    replace: bool = False,
 ) -> DataFrame:
     """Flow B load: clean once, upsert the two review tables and four daily count tables.
 
     Every write is an upsert by key, so running the job again, or again after
-    it stopped partway, leaves the same tables.
+    it stopped partway, leaves the same tables. With ``replace`` nothing stored earlier stays.
     Returns one row per table with its stored row count.
     """
     store = TableStore(spark, store_root)
@@ -317,7 +324,7 @@ def publish_serving_tables_job(
     staged = f"{store.root}/_cleaned-{uuid.uuid4().hex}"
     cleaning.clean_all_rows(raw).write.parquet(staged)
     try:
-        upsert_serving_tables(store, spark.read.parquet(staged), tables)
+        upsert_serving_tables(store, spark.read.parquet(staged), tables, replace)
     finally:
         store.remove_own_folder(staged)
     return stored_row_counts(store)
@@ -481,6 +488,37 @@ def incremental_daily_counts_job(spark: SparkSession, raw: DataFrame, updates: D
     return read_serving_table(store, table)
 
 
+# --- erasing customers ---------------------------------------------------------------------------
+
+
+def erase_customers_job(
+    spark: SparkSession,
+    raw: DataFrame,
+    customer_ids: Sequence[str],
+    store_root: str,
+    cleaned_folder: str,
+    updates: DataFrame | None = None,
+) -> None:
+    """Remove everything that came from the given customers from the cleaned CSV folder and all stored tables.
+
+    A mean or a shared review id can't be corrected from what is stored, and a file can't lose single
+    rows. So all is loaded anew from ``raw`` without these customers, then from the delivery batches
+    ``updates`` if any were applied, and the files of earlier loads go. One run for many requests costs
+    as much as for one. Ids match exactly; rows without a customer stay. If the job stops partway, run
+    it again. Quarantines and reviewer counts belong to other jobs and are not touched.
+    """
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("customer_id").isNull() | ~F.col("customer_id").isin(list(customer_ids)))
+
+    store = TableStore(spark, store_root)
+    write_cleaned_csv(cleaning.clean_verified_rows(others(raw)), cleaned_folder)
+    publish_summaries_job(spark, cleaned_folder, store_root)
+    store.replace(APPLIED_BATCHES, spark.createDataFrame([], APPLIED_SCHEMA), APPLIED_LAYOUT)
+    publish_serving_tables_job(spark, others(raw), store_root, replace=True)
+    if updates is not None:
+        apply_review_batches_job(spark, others(updates), store_root)
+
+
 # --- different reviewers per product -------------------------------------------------------------
 
 

@@ -94,6 +94,7 @@ DAILY_PRODUCT_COUNTS_SQL = _daily_sql("product_id")
 DAILY_VERIFIED_COUNTS_SQL = _daily_sql("customer_id", "verified_purchase = 1")
 DAILY_HATER_COUNTS_SQL = _daily_sql("customer_id", "star_rating IN (1, 2)")
 DAILY_BACKER_COUNTS_SQL = _daily_sql("customer_id", "star_rating IN (4, 5)")
+ERASE_CUSTOMERS_SQL = _daily_sql("product_id", "coalesce(customer_id NOT IN ('7', '52'), TRUE)")
 
 
 def _dated_distinct(expr: str, name: str, typed: str) -> str:

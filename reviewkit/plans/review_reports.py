@@ -21,7 +21,7 @@ from reviewkit.functions.dates import (
     review_month,
 )
 from reviewkit.functions.numbers import lenient_int
-from reviewkit.operators import bursts, cleaning, lookups, payloads, rankings, ratings, reliability, serving, summaries, text_ratings
+from reviewkit.operators import bursts, cleaning, complaints, lookups, payloads, rankings, ratings, reliability, serving, summaries, text_ratings
 from reviewkit.schema import INTEGER_COLUMNS
 from reviewkit.operators import requests as requests_ops
 from reviewkit.operators.cache_replay import replay_ttl_cache
@@ -419,6 +419,11 @@ def review_bursts(
     return bursts.review_bursts(_clean(spark, data_dir), start, end, threshold)
 
 
+def complaint_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per product, the words that unhappy reviewers use more than happy ones."""
+    return complaints.complaint_words(_clean(spark, data_dir), n)
+
+
 def score_products_and_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product scores and the reliability of reviewers, estimated together."""
     return reliability.score_products_and_reviewers(_clean(spark, data_dir))

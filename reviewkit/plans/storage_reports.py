@@ -8,7 +8,7 @@ the storage holds afterwards, so a result always reflects the written data.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,6 +145,17 @@ def quarantine_rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.quarantine_job(spark, read_raw_reviews(spark, data_dir), new_work_folder(spark, "quarantine"))
 
 
+def erase_customers(spark: SparkSession, data_dir: str, customer_ids: Sequence[str] = ("7", "52")) -> DataFrame:
+    """The stored daily product counts after all that came from some customers was removed from every store."""
+    raw, store_root = read_raw_reviews(spark, data_dir), new_work_folder(spark, "serving")
+    cleaned = new_work_folder(spark, "cleaned")
+    jobs.clean_verified_reviews_job(spark, table_path(data_dir, "raw_reviews"), cleaned)
+    jobs.publish_summaries_job(spark, cleaned, store_root)
+    jobs.publish_serving_tables_job(spark, raw, store_root)
+    jobs.erase_customers_job(spark, raw, customer_ids, store_root, cleaned)
+    return jobs.read_serving_table(TableStore(spark, store_root), jobs.PRODUCT_COUNTS)
+
+
 def count_reviewers_from_store(spark: SparkSession, data_dir: str, start="2024-01-01", end="2025-03-31") -> DataFrame:
     """How many different customers reviewed each product in a period, from the stored state of all deliveries."""
     folder = new_work_folder(spark, "reviewer-counts")

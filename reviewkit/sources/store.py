@@ -110,13 +110,13 @@ class TableStore:
         out = out.sortWithinPartitions(*months, *layout.key)
         out.write.partitionBy(*months).parquet(f"{self.table_path(table)}/loaded={time.time_ns()}")
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout(), in_ranges: bool = False) -> None:
         """Make ``rows``, which must not come from ``table``, the whole table."""
         if layout.key:
             # Overwriting with no rows leaves no files, those of earlier loads included.
             nothing = rows.limit(0).withColumn("loaded", F.lit(0))
             nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("loaded").parquet(self.table_path(table))
-            self.upsert(table, rows, layout)
+            self.upsert(table, rows, layout, in_ranges)
             return
         options = {**WRITER_OPTIONS.get(layout.file_format, {}), **layout.options}
         rows.write.mode("overwrite").format(layout.file_format).options(**options).save(self.table_path(table))

@@ -68,6 +68,7 @@ WRITING = [
     (stored.publish_serving_tables, sql.PUBLISH_SERVING_TABLES_SQL),
     (stored.scan_daily_counts, sql.SCAN_DAILY_COUNTS_SQL),
     (stored.incremental_daily_counts, sql.INCREMENTAL_DAILY_COUNTS_SQL),
+    (stored.erase_customers, sql.ERASE_CUSTOMERS_SQL),
     (stored.quarantine_rejected_reviews, sql.QUARANTINE_REJECTED_REVIEWS_SQL),
 ]
 
