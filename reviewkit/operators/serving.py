@@ -29,16 +29,19 @@ def one_row_per_key(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -
     return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*columns)
 
 
-def reviews_by_product_table(clean: DataFrame) -> DataFrame:
-    """Serving table keyed (product_id, star_rating, review_id); rows without a rating are left out."""
+def reviews_by_product_table(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Serving table keyed (product_id, star_rating, review_id); rows without a rating are left out.
+
+    ``extra`` names further key columns (a delivery step, say).
+    """
     rated = clean.where(F.col("star_rating").isNotNull())
-    return one_row_per_key(rated, REVIEWS_BY_PRODUCT_KEY, REVIEWS_BY_PRODUCT_COLUMNS)
+    return one_row_per_key(rated, [*REVIEWS_BY_PRODUCT_KEY, *extra], [*REVIEWS_BY_PRODUCT_COLUMNS, *extra])
 
 
-def reviews_by_customer_table(clean: DataFrame) -> DataFrame:
+def reviews_by_customer_table(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Serving table keyed (customer_id, review_id); rows without a rating are left out."""
     rated = clean.where(F.col("star_rating").isNotNull())
-    return one_row_per_key(rated, REVIEWS_BY_CUSTOMER_KEY, REVIEWS_BY_CUSTOMER_COLUMNS)
+    return one_row_per_key(rated, [*REVIEWS_BY_CUSTOMER_KEY, *extra], [*REVIEWS_BY_CUSTOMER_COLUMNS, *extra])
 
 
 def cleaned_deliveries(raw: DataFrame, updates: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ rows) and shuffles only those partial rows on the grouping key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,15 @@ def monthly_product_trends(clean_verified: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts(clean: DataFrame, id_column: str, condition: Column | None = None) -> DataFrame:
-    """Rows per (review_date, id) among cleaned rows meeting ``condition``; no zero rows."""
+def daily_counts(
+    clean: DataFrame, id_column: str, condition: Column | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Rows per (review_date, id) among cleaned rows meeting ``condition``; no zero rows.
+
+    ``extra`` names further columns to count apart by (a delivery step, say).
+    """
     rows = clean if condition is None else clean.where(condition)
-    return rows.groupBy("review_date", id_column).agg(F.count(F.lit(1)).alias("review_count"))
+    return rows.groupBy("review_date", id_column, *extra).agg(F.count(F.lit(1)).alias("review_count"))
 
 
 def customer_kind_condition(kind: str) -> Column:
@@ -53,9 +60,9 @@ def customer_kind_condition(kind: str) -> Column:
     raise ValueError(f"kind must be one of {CUSTOMER_COUNT_KINDS}, got {kind!r}")
 
 
-def daily_product_counts(clean: DataFrame) -> DataFrame:
+def daily_product_counts(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Reviews per day and product, over all flow B rows."""
-    return daily_counts(clean, "product_id")
+    return daily_counts(clean, "product_id", extra=extra)
 
 
 def daily_customer_counts(clean: DataFrame, kind: str) -> DataFrame:
@@ -75,7 +82,7 @@ def daily_backer_counts(clean: DataFrame) -> DataFrame:
     return daily_customer_counts(clean, "backer")
 
 
-def stacked_customer_counts(clean: DataFrame) -> DataFrame:
+def stacked_customer_counts(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The three daily customer tables in one aggregate, told apart by ``kind``.
 
     One scan and one shuffle instead of three: each row is tagged with every
@@ -88,7 +95,7 @@ def stacked_customer_counts(clean: DataFrame) -> DataFrame:
         lambda k: k.isNotNull(),
     )
     return (
-        clean.select(F.explode(kinds).alias("kind"), "review_date", "customer_id")
-        .groupBy("kind", "review_date", "customer_id")
+        clean.select(F.explode(kinds).alias("kind"), "review_date", "customer_id", *extra)
+        .groupBy("kind", "review_date", "customer_id", *extra)
         .agg(F.count(F.lit(1)).alias("review_count"))
     )

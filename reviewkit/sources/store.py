@@ -4,6 +4,8 @@
   and all others stay. Each load is a partition of its own, named for its time. Readers take
   each key's row of the latest load, so nothing stored is rewritten, and a load that stopped
   partway is made good by running it again. The clocks of machines that load data must agree.
+  A load may hold many steps, say one a delivery, each of which replaces rows of those before
+  it. So the cost of a backlog depends on its rows, not on the number of its deliveries.
 * Collections and reports are replaced whole.
 """
 
@@ -25,13 +27,16 @@ from reviewkit.sources.cleaned_csv import CSV_ROUND_TRIP_OPTIONS, read_written_c
 # Writer options that keep every value, NULL and empty text included.
 WRITER_OPTIONS = {"json": {"ignoreNullFields": "false"}, "csv": CSV_ROUND_TRIP_OPTIONS}
 
+# Column that numbers the steps of a load.
+STEP = "step"
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are stored.
 
-    A table with a ``key`` is a keyed table in Parquet files sorted by that key, so that a lookup
-    skips most row groups. With ``by_month`` each load is split by the month of ``review_date``.
+    A table with a ``key`` is a keyed table. Its Parquet files are sorted by that key, so that a
+    lookup skips most row groups; it may also be kept as JSON documents. With ``by_month`` each load is split by the month of ``review_date``.
     Rows that meet the condition ``gone`` only tell that their key has no row any more.
     Tables without a key may have any ``file_format`` of Spark's, with its ``options``.
     """
@@ -43,8 +48,8 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.key and self.file_format != "parquet":
-            raise ValueError("keyed tables are kept as Parquet")
+        if self.key and self.file_format not in ("parquet", "json"):
+            raise ValueError("keyed tables are kept as Parquet or JSON")
 
 
 class TableStore:
@@ -78,10 +83,10 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
 
     def _loads(self, table: str, schema: StructType, layout: Layout, start: dt.date | None, end: dt.date | None) -> DataFrame:
-        stored = StructType(list(schema.fields)).add("loaded", "long")
+        stored = StructType(list(schema.fields)).add(STEP, "long").add("loaded", "long")
         if layout.by_month:
             stored = stored.add("review_month", "string")
-        loads = self.spark.read.schema(stored).parquet(self.table_path(table))
+        loads = self.spark.read.schema(stored).format(layout.file_format).load(self.table_path(table))
         if start is None:
             return loads
         months = F.col("review_month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m"))
@@ -89,8 +94,10 @@ class TableStore:
 
     @staticmethod
     def _latest(loads: DataFrame, schema: StructType, layout: Layout) -> DataFrame:
-        # A load holds a key once, so all columns come from the same row.
-        others = [F.max_by(name, "loaded").alias(name) for name in schema.fieldNames() if name not in layout.key]
+        # A step holds a key once, so all columns come from the same row. Loads are named in nanoseconds:
+        # the steps of one have passed long before the next begins.
+        version = F.col("loaded") + F.coalesce(STEP, F.lit(0))
+        others = [F.max_by(name, version).alias(name) for name in schema.fieldNames() if name not in layout.key]
         rows = loads.groupBy(*layout.key).agg(*others) if others else loads.select(*layout.key).distinct()
         return rows.where(~F.expr(layout.gone)).select(*schema.fieldNames())
 
@@ -101,21 +108,24 @@ class TableStore:
     def upsert(self, table: str, rows: DataFrame, layout: Layout, in_ranges: bool = False) -> None:
         """Add ``rows``, unique on the table's key, in place of the stored rows with the same keys.
 
-        ``in_ranges`` says that they are range-partitioned by the key already.
+        With a column ``step`` (counted from 0) they are unique within each step, and a step's rows
+        also replace those of earlier steps. ``in_ranges`` says that they are range-partitioned by the key already.
         """
-        out = rows if in_ranges else rows.repartitionByRange(*layout.key)
         months = ["review_month"] if layout.by_month else []
-        if months:
-            out = out.withColumn("review_month", review_month("review_date"))
-        out = out.sortWithinPartitions(*months, *layout.key)
-        out.write.partitionBy(*months).parquet(f"{self.table_path(table)}/loaded={time.time_ns()}")
+        out = rows.withColumn("review_month", review_month("review_date")) if months else rows
+        if layout.file_format == "parquet":
+            out = out if in_ranges else out.repartitionByRange(*layout.key)
+            out = out.sortWithinPartitions(*months, *layout.key)
+        writer = out.write.partitionBy(*months).format(layout.file_format).options(**WRITER_OPTIONS.get(layout.file_format, {}))
+        writer.save(f"{self.table_path(table)}/loaded={time.time_ns()}")
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = Layout(), in_ranges: bool = False) -> None:
         """Make ``rows``, which must not come from ``table``, the whole table."""
         if layout.key:
             # Overwriting with no rows leaves no files, those of earlier loads included.
             nothing = rows.limit(0).withColumn("loaded", F.lit(0))
-            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("loaded").parquet(self.table_path(table))
+            overwrite = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("loaded")
+            overwrite.format(layout.file_format).save(self.table_path(table))
             self.upsert(table, rows, layout, in_ranges)
             return
         options = {**WRITER_OPTIONS.get(layout.file_format, {}), **layout.options}
