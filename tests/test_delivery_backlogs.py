@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reviewkit.plans import jobs
+from reviewkit.plans import jobs, stored_answers
 from reviewkit.schema import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS
 from reviewkit.sources.store import TableStore
 
@@ -62,3 +62,15 @@ def test_backlog_of_batches_is_one_load(spark, raw, updates, scratch):
         jobs.apply_review_batches_job(spark, updates, store.root)
         assert tables(store) == expected
         assert {loads(store, table.name) for table in jobs.SERVING_TABLES} == {2}
+
+
+def test_rankings_after_a_backlog(spark, raw, updates, scratch):
+    daily = jobs.SERVING_TABLES[2:]
+    single = one_by_one(spark, raw, updates, f"{scratch}/single", daily)
+    store = TableStore(spark, f"{scratch}/all")
+    jobs.publish_serving_tables_job(spark, raw, store.root, daily)
+    jobs.apply_review_batches_job(spark, updates, store.root, daily)
+    ranked = [sorted(map(str, stored_answers.rank_period(s, "2024-01-01", "2024-02-05").collect())) for s in (single, store)]
+    assert ranked[0] == ranked[1] and ranked[0]
+    months = [name for name in os.listdir(store.table_path(jobs.PRODUCT_COUNTS.name)) if name.startswith("loaded=")]
+    assert len(months) == 2
