@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -74,3 +75,19 @@ def test_rankings_after_a_backlog(spark, raw, updates, scratch):
     assert ranked[0] == ranked[1] and ranked[0]
     months = [name for name in os.listdir(store.table_path(jobs.PRODUCT_COUNTS.name)) if name.startswith("loaded=")]
     assert len(months) == 2
+
+
+def test_repair_after_a_backlog(spark, raw, updates, scratch):
+    daily = jobs.SERVING_TABLES[2:]
+    store = TableStore(spark, scratch)
+    jobs.publish_serving_tables_job(spark, raw, store.root, daily)
+    jobs.apply_review_batches_job(spark, updates, store.root, daily)
+    delivered = raw.unionByName(updates.drop("batch_id"))
+    found = {tuple(row) for row in jobs.repair_daily_counts_job(store, delivered).where("table_name like 'product%'").collect()}
+    # The last batch holds two rows of each product for this day.
+    day, rows = dt.date(2024, 1, 10), sum(range(1, BATCHES + 1))
+    true = {"A": 5 + sum(-(-n // 2) for n in range(1, BATCHES + 1)), "B": 4 + sum(n // 2 for n in range(1, BATCHES + 1))}
+    assert sum(true.values()) == 9 + rows
+    assert found == {("product_review_counts_by_date", day, name, 2, n) for name, n in true.items()}
+    assert jobs.repair_daily_counts_job(store, delivered).count() == 0
+    assert loads(store, jobs.PRODUCT_COUNTS.name) == 4
