@@ -66,11 +66,14 @@ def cast_integer_fields(df: DataFrame) -> DataFrame:
     return df.withColumns({c: lenient_int(c) for c in INTEGER_COLUMNS})
 
 
-def clean_verified_rows(raw: DataFrame) -> DataFrame:
-    """Flow A: complete, verified rows with integer fields and a strict ISO date (or NULL)."""
+def clean_verified_rows(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Flow A: complete, verified rows with integer fields and a strict ISO date (or NULL).
+
+    ``extra`` names further columns to carry through unchanged.
+    """
     kept = raw.where(is_complete("a") & is_verified())
     return cast_integer_fields(kept).withColumn("review_date", parse_iso_date("review_date")).select(
-        *REVIEW_COLUMNS
+        *REVIEW_COLUMNS, *extra
     )
 
 

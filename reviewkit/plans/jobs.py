@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -32,7 +32,7 @@ from reviewkit.schema import (
 )
 from reviewkit.sources.cleaned_csv import read_cleaned_csv, write_cleaned_csv
 from reviewkit.sources.csv_records import read_csv_folder
-from reviewkit.sources.reviewer_counts import store_delivery
+from reviewkit.sources.reviewer_counts import store_deliveries
 from reviewkit.sources.store import STEP, Layout, TableStore
 
 log = logging.getLogger(__name__)
@@ -94,8 +94,16 @@ def clean_verified_reviews_job(
 
 # --- flow A: publish the three summaries as document collections -------------------------------
 
-SUMMARY_COLLECTIONS = ("product_stats", "verified_reviews", "monthly_trends")
 DOCUMENTS = Layout(file_format="json")
+SUMMARY_KEYS = {
+    "product_stats": ("product_id",), "verified_reviews": ("customer_id",), "monthly_trends": ("product_id", "review_month"),
+}
+SUMMARY_COLLECTIONS = tuple(SUMMARY_KEYS)
+
+
+def summary_layout(collection: str) -> Layout:
+    """JSON documents, of which those that a delivery changes are written anew."""
+    return Layout(key=SUMMARY_KEYS[collection], file_format="json")
 
 
 def summary_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
@@ -134,7 +142,7 @@ def publish_in_formats(
 def read_collection(store: TableStore, collection: str) -> DataFrame:
     """The documents of one published summary."""
     no_reviews = store.spark.createDataFrame([], CLEAN_REVIEW_SCHEMA)
-    return store.read(collection, summary_tables(no_reviews)[collection].schema, DOCUMENTS)
+    return store.read(collection, summary_tables(no_reviews)[collection].schema, summary_layout(collection))
 
 
 def publish_summaries_job(spark: SparkSession, cleaned_folder: str, store_root: str) -> DataFrame:
@@ -147,8 +155,8 @@ def publish_summaries_job(spark: SparkSession, cleaned_folder: str, store_root:
     try:
         counts = []
         for name, rows in summary_tables(cleaned).items():
-            store.replace(name, rows, DOCUMENTS)
-            counts.append((name, store.count(name, rows.schema, DOCUMENTS)))
+            store.replace(name, rows, summary_layout(name))
+            counts.append((name, store.count(name, rows.schema, summary_layout(name))))
     finally:
         cleaned.unpersist()
     return spark.createDataFrame(counts, "collection string, documents bigint")
@@ -159,8 +167,8 @@ def publish_summaries_job(spark: SparkSession, cleaned_folder: str, store_root:
 SUMMARY_PARTS = "summary_parts"
 
 
-def summary_parts(cleaned: DataFrame, delivery: str) -> DataFrame:
-    """What one delivery adds to the three summaries: counts and sums per collection and key."""
+def summary_parts(cleaned: DataFrame) -> DataFrame:
+    """What each ``delivery`` adds to the three summaries: counts and sums per collection and key."""
     part = lambda name, ident, month: F.struct(
         F.lit(name).alias("collection"), F.col(ident).alias("id"), month.cast("string").alias("review_month")
     )
@@ -170,8 +178,8 @@ def summary_parts(cleaned: DataFrame, delivery: str) -> DataFrame:
         part("monthly_trends", "product_id", review_month("review_date")),
     )
     return (
-        cleaned.select("star_rating", F.inline(parts))
-        .groupBy(F.lit(delivery).alias("delivery"), "collection", "id", "review_month")
+        cleaned.select("delivery", "star_rating", F.inline(parts))
+        .groupBy("delivery", "collection", "id", "review_month")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
             F.count("star_rating").alias("ratings"),
@@ -180,21 +188,24 @@ def summary_parts(cleaned: DataFrame, delivery: str) -> DataFrame:
     )
 
 
-def refresh_summaries(store: TableStore, cleaned: DataFrame, delivery: str) -> None:
-    """Bring the three collections up to date with one delivery of cleaned verified rows.
+def refresh_from_deliveries(store: TableStore, cleaned: DataFrame, deliveries: Sequence[str]) -> None:
+    """Bring the three collections up to date with each of ``deliveries`` (column ``delivery``), in this order.
 
     The parts of each delivery are stored under its name, and the collections are added up
     from all parts, so earlier rows are never read again and a repeated delivery changes nothing.
+    A delivery is a step of its own in each collection: the documents that it changes, with their
+    totals so far. So a backlog of deliveries costs as much as its rows, however many they are.
     """
-    new = summary_parts(cleaned, delivery).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        by_delivery = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery")
-        by_delivery.parquet(store.table_path(SUMMARY_PARTS))
-        parts = store.read(SUMMARY_PARTS, new.schema)
-    finally:
-        new.unpersist()
-    totals = parts.groupBy("collection", "id", "review_month").agg(
-        F.sum("reviews").alias("reviews"), (F.sum("stars") / F.nullif(F.sum("ratings"), F.lit(0))).alias("avg_rating")
+    new = summary_parts(cleaned)
+    in_order = new.repartitionByRange("delivery", "collection", "id")
+    by_delivery = in_order.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery")
+    by_delivery.parquet(store.table_path(SUMMARY_PARTS))
+    key = ["collection", "id", "review_month"]
+    steps = in_steps(store.read(SUMMARY_PARTS, new.schema), "delivery", deliveries).groupBy(*key, STEP)
+    so_far = Window.partitionBy(*key).orderBy(STEP)
+    total = lambda name: F.sum(F.sum(name)).over(so_far)
+    totals = steps.agg(
+        total("reviews").alias("reviews"), (total("stars") / F.nullif(total("ratings"), F.lit(0))).alias("avg_rating")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     columns = {
         "product_stats": [F.col("id").alias("product_id"), F.col("reviews").alias("total_reviews"), "avg_rating"],
@@ -203,22 +214,20 @@ def refresh_summaries(store: TableStore, cleaned: DataFrame, delivery: str) -> N
     }
     try:
         for name in SUMMARY_COLLECTIONS:
-            store.replace(name, totals.where(F.col("collection") == name).select(*columns[name]), DOCUMENTS)
+            store.replace(name, totals.where(F.col("collection") == name).select(*columns[name], STEP), summary_layout(name))
     finally:
         totals.unpersist()
 
 
+def refresh_summaries(store: TableStore, cleaned: DataFrame, delivery: str) -> None:
+    """Bring the three collections up to date with one delivery of cleaned verified rows."""
+    refresh_from_deliveries(store, cleaned.withColumn("delivery", F.lit(delivery)), [delivery])
+
+
 def refresh_summaries_job(store: TableStore, raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """Publish the summaries of the export, then refresh them after every delivery batch; returns the product stats."""
-    refresh_summaries(store, cleaning.clean_verified_rows(raw), "export")
-    staged, ids = stage_batches(store, updates)
-    try:
-        batches = store.spark.read.parquet(staged)
-        for batch_id in ids:
-            batch = batches.where(F.col("batch_id") == batch_id).select(*REVIEW_COLUMNS)
-            refresh_summaries(store, cleaning.clean_verified_rows(batch), f"batch {batch_id}")
-    finally:
-        store.remove_own_folder(staged)
+    """Publish the summaries of the export, then refresh them with every delivery batch; returns the product stats."""
+    deliveries = ["export", *(f"batch {batch_id}" for batch_id in batch_ids(updates))]
+    refresh_from_deliveries(store, cleaning.clean_verified_rows(named_deliveries(raw, updates), ["delivery"]), deliveries)
     return read_collection(store, "product_stats")
 
 
@@ -350,10 +359,10 @@ def applied_batch_ids(store: TableStore) -> set[int]:
 
 
 def in_steps(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """The rows with one of ``values`` in ``column``, with its place among them as ``step``."""
+    """The rows with the place of their ``column`` among ``values`` as ``step``, from 1; all others have step 0."""
     kind = rows.schema[column].dataType.simpleString()
-    places = rows.sparkSession.createDataFrame(list(zip(values, range(len(values)))), f"{column} {kind}, {STEP} bigint")
-    return rows.join(F.broadcast(places), column)
+    places = rows.sparkSession.createDataFrame(list(zip(values, range(1, len(values) + 1))), f"{column} {kind}, {STEP} bigint")
+    return rows.join(F.broadcast(places), column, "left").withColumn(STEP, F.coalesce(STEP, F.lit(0)))
 
 
 def apply_review_batches(
@@ -371,7 +380,7 @@ def apply_review_batches(
     if not new:
         return []
     batches = in_steps(updates.withColumn("batch_id", F.col("batch_id").cast("bigint")), "batch_id", new)
-    clean = cleaning.clean_all_rows(batches, [STEP]).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = cleaning.clean_all_rows(batches.where(F.col(STEP) > 0), [STEP]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         upsert_serving_tables(store, clean, tables)
     finally:
@@ -387,18 +396,11 @@ def apply_review_batch(
     return bool(apply_review_batches(store, batch.withColumn("batch_id", F.lit(batch_id)), [batch_id], tables))
 
 
-def stage_batches(store: TableStore, updates: DataFrame) -> tuple[str, list[int]]:
-    """Write the delivery rows once, partitioned by batch_id, below the store.
-
-    Each batch is then read from its own folder instead of filtering the whole
-    delivery table once per batch. Returns the folder and the batch ids in
-    increasing order.
-    """
-    staged = f"{store.root}/_batches-{uuid.uuid4().hex}"
-    numbered = updates.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    # Ranges of batch and review keep each batch in a few files, and split a large one.
-    numbered.repartitionByRange("batch_id", "review_id").write.partitionBy("batch_id").parquet(staged)
-    return staged, batch_ids(store.spark.read.parquet(staged))
+def named_deliveries(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of the export and of every batch, with the name of their ``delivery``."""
+    batch = F.concat(F.lit("batch "), F.col("batch_id").cast("bigint").cast("string"))
+    export = raw.select(*REVIEW_COLUMNS, F.lit("export").alias("delivery"))
+    return export.unionByName(updates.select(*REVIEW_COLUMNS, batch.alias("delivery")))
 
 
 def apply_review_batches_job(
@@ -539,16 +541,8 @@ def erase_customers_job(
 
 
 def store_reviewer_counts_job(spark: SparkSession, raw: DataFrame, updates: DataFrame, folder: str) -> None:
-    """Store the daily reviewer sketches of the export, then of every delivery batch."""
-    store_delivery(cleaning.clean_all_rows(raw), folder, "export")
-    store = TableStore(spark, f"{folder}-batches")
-    staged, ids = stage_batches(store, updates)
-    try:
-        batches = spark.read.parquet(staged)
-        for batch_id in ids:
-            store_delivery(cleaning.clean_all_rows(batches.where(F.col("batch_id") == batch_id)), folder, f"batch-{batch_id}")
-    finally:
-        store.remove_own_folder(staged)
+    """Store the daily reviewer sketches of the export and of every delivery batch."""
+    store_deliveries(cleaning.clean_all_rows(named_deliveries(raw, updates), ["delivery"]), folder)
 
 
 # --- one load from CSV files to all outputs ------------------------------------------------------

@@ -18,14 +18,20 @@ SKETCH_BITS = 15
 SCHEMA = "review_date date, product_id string, reviewers binary, delivery string"
 
 
-def store_delivery(clean: DataFrame, folder: str, delivery: str) -> None:
-    """Add the cleaned reviews of one delivery to the state, or replace what it added before."""
+def store_deliveries(clean: DataFrame, folder: str) -> None:
+    """Add the cleaned reviews of each ``delivery`` to the state, or replace what it added before."""
     sketch = F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)).alias("reviewers")
-    daily = clean.groupBy("review_date", "product_id").agg(sketch).withColumn("delivery", F.lit(delivery))
-    ordered = daily.repartitionByRange("review_date", "product_id").sortWithinPartitions("review_date", "product_id")
+    daily = clean.groupBy("review_date", "product_id", "delivery").agg(sketch)
+    order = ("delivery", "review_date", "product_id")
+    ordered = daily.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(folder)
 
 
+def store_delivery(clean: DataFrame, folder: str, delivery: str) -> None:
+    """Add the cleaned reviews of one delivery to the state, or replace what it added before."""
+    store_deliveries(clean.withColumn("delivery", F.lit(delivery)), folder)
+
+
 def count_reviewers(spark: SparkSession, folder: str, start, end) -> DataFrame:
     """product_id and the estimated number of different reviewers, for products with reviews in the period."""
     days = filter_period(spark.read.schema(SCHEMA).parquet(folder), start, end)

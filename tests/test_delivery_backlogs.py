@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reviewkit.operators import cleaning
 from reviewkit.plans import jobs, stored_answers
 from reviewkit.schema import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS
 from reviewkit.sources.store import TableStore
@@ -91,3 +92,16 @@ def test_repair_after_a_backlog(spark, raw, updates, scratch):
     assert found == {("product_review_counts_by_date", day, name, 2, n) for name, n in true.items()}
     assert jobs.repair_daily_counts_job(store, delivered).count() == 0
     assert loads(store, jobs.PRODUCT_COUNTS.name) == 4
+
+
+def test_summaries_take_in_a_backlog_as_one_load(spark, raw, updates, scratch):
+    store = TableStore(spark, scratch)
+    for _ in range(2):
+        jobs.refresh_summaries_job(store, raw, updates)
+        delivered = cleaning.clean_verified_rows(raw.unionByName(updates.drop("batch_id")))
+        for name, expected in jobs.summary_tables(delivered).items():
+            assert sorted(map(str, jobs.read_collection(store, name).collect())) == sorted(map(str, expected.collect()))
+            assert loads(store, name) == 1
+    # What was published before the deliveries is the first step.
+    documents = spark.read.json(store.table_path("product_stats")).where("step = 1")
+    assert {(row.product_id, row.total_reviews) for row in documents.collect()} == {("A", 5), ("B", 4)}
