@@ -472,37 +472,17 @@ def repair_daily_counts_job(store: TableStore, delivered: DataFrame) -> DataFram
 def incremental_daily_counts_job(spark: SparkSession, raw: DataFrame, updates: DataFrame, store_root: str) -> DataFrame:
     """Daily product counts kept true across delivery batches.
 
-    The table is first counted from the export. Each batch, in increasing
-    batch_id, then recounts every day it touches over all rows delivered so far
-    (export plus batches up to this one) and upserts these counts.
-    The cleaned deliveries are staged once, partitioned by month, so a batch's
-    recount reads only the months it touches. Returns the final stored table.
+    The table is first counted from the export. Each batch, in increasing batch_id, then stores
+    every count that it changes, over all rows delivered so far (export plus batches up to this one).
+    A delivery's rows are counted once; its counts are added to those before it. Each batch is a
+    step of its own in the table. Returns the final stored table.
     """
     store = TableStore(spark, store_root)
     table = PRODUCT_COUNTS
-    staged = f"{store.root}/_deliveries-{uuid.uuid4().hex}"
-    delivered = serving.cleaned_deliveries(raw, updates).withColumn("review_month", review_month("review_date"))
-    columns = ["review_date", "product_id", "batch_id", "review_month"]
-    in_months = delivered.select(*columns).repartitionByRange("review_month", "review_date", "product_id")
-    in_months.write.partitionBy("review_month").parquet(staged)
-    try:
-        rows = spark.read.parquet(staged)
-        store.replace(table.name, summaries.daily_product_counts(rows.where(F.col("batch_id").isNull())), table.layout)
-        months_of_batch = (
-            rows.where(F.col("batch_id").isNotNull()).select("batch_id", "review_month").distinct().collect()
-        )
-        touched_months: dict[int, list[str]] = {}
-        for r in months_of_batch:
-            touched_months.setdefault(int(r["batch_id"]), []).append(r["review_month"])
-        for batch_id in sorted(touched_months):
-            months = touched_months[batch_id]
-            in_months = rows.where(F.col("review_month").isin(months))
-            touched = in_months.where(F.col("batch_id") == batch_id).select("review_date").distinct()
-            so_far = in_months.where(F.col("batch_id").isNull() | (F.col("batch_id") <= batch_id))
-            recount = summaries.daily_product_counts(so_far.join(touched, "review_date", "left_semi"))
-            store.upsert(table.name, recount, table.layout)
-    finally:
-        store.remove_own_folder(staged)
+    delivered = in_steps(serving.cleaned_deliveries(raw, updates), "batch_id", batch_ids(updates))
+    so_far = Window.partitionBy(*table.key).orderBy(STEP)
+    counts = summaries.daily_product_counts(delivered, [STEP])
+    store.replace(table.name, counts.withColumn("review_count", F.sum("review_count").over(so_far)), table.layout)
     return read_serving_table(store, table)
 
 

@@ -105,3 +105,14 @@ def test_summaries_take_in_a_backlog_as_one_load(spark, raw, updates, scratch):
     # What was published before the deliveries is the first step.
     documents = spark.read.json(store.table_path("product_stats")).where("step = 1")
     assert {(row.product_id, row.total_reviews) for row in documents.collect()} == {("A", 5), ("B", 4)}
+
+
+def test_recount_stores_each_batch_as_a_step(spark, raw, updates, scratch):
+    found = {tuple(row) for row in jobs.incremental_daily_counts_job(spark, raw, updates, scratch).collect()}
+    delivered = cleaning.clean_all_rows(raw.unionByName(updates.drop("batch_id")))
+    assert found == {tuple(row) for row in delivered.groupBy("review_date", "product_id").count().collect()}
+    store = TableStore(spark, scratch)
+    assert loads(store, jobs.PRODUCT_COUNTS.name) == 1
+    # After the second batch, A has the 5 reviews of the export and one from each batch.
+    steps = spark.read.parquet(store.table_path(jobs.PRODUCT_COUNTS.name)).where("product_id = 'A' AND review_date = '2024-01-10'")
+    assert {row.step: row.review_count for row in steps.where("step <= 2").collect()} == {0: 5, 1: 6, 2: 7}
