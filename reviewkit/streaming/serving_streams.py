@@ -116,8 +116,7 @@ def stream_review_updates(updates_stream: DataFrame, store_root: str, checkpoint
         store = TableStore(spark, store_root)
         batch = batch.persist()
         try:
-            for batch_id in jobs.batch_ids(batch):
-                jobs.apply_review_batch(store, batch.where(F.col("batch_id") == batch_id), batch_id)
+            jobs.apply_review_batches(store, batch, jobs.batch_ids(batch))
         finally:
             batch.unpersist()
 

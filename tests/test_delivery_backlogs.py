@@ -12,6 +12,7 @@ from reviewkit.operators import cleaning
 from reviewkit.plans import jobs, stored_answers
 from reviewkit.schema import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS
 from reviewkit.sources.store import TableStore
+from reviewkit.streaming import serving_streams as streams
 
 VALUES = {"star_rating": "5", "helpful_votes": "0", "total_votes": "0", "verified_purchase": "1", "review_headline": "h", "review_body": "b"}
 NAMES = ("review_id", "product_id", "customer_id", "review_date", "star_rating")
@@ -116,3 +117,15 @@ def test_recount_stores_each_batch_as_a_step(spark, raw, updates, scratch):
     # After the second batch, A has the 5 reviews of the export and one from each batch.
     steps = spark.read.parquet(store.table_path(jobs.PRODUCT_COUNTS.name)).where("product_id = 'A' AND review_date = '2024-01-10'")
     assert {row.step: row.review_count for row in steps.where("step <= 2").collect()} == {0: 5, 1: 6, 2: 7}
+
+
+def test_batches_that_arrive_together_are_one_load(spark, raw, updates, scratch):
+    expected = tables(one_by_one(spark, raw, updates, f"{scratch}/single"))
+    store = TableStore(spark, f"{scratch}/all")
+    jobs.publish_serving_tables_job(spark, raw, store.root)
+    for batch_id in range(-1, BATCHES - 1):
+        updates.where(F.col("batch_id") == batch_id).coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+    arriving = streams.update_batch_stream(spark, f"{scratch}/landed", updates.schema, files_per_batch=2)
+    streams.stream_review_updates(arriving, store.root, f"{scratch}/progress", available_now=True).awaitTermination()
+    assert tables(store) == expected
+    assert loads(store, jobs.PRODUCT_COUNTS.name) == 3
