@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,7 +24,7 @@ from reviewkit.operators import cleaning, summaries
 from reviewkit.plans import jobs
 from reviewkit.schema import DAILY_PRODUCT_SCHEMA, RAW_REVIEW_SCHEMA, REVIEW_COLUMNS
 from reviewkit.sources.csv_records import read_csv_folder
-from reviewkit.sources.store import Layout, TableStore
+from reviewkit.sources.store import STEP, Layout, TableStore
 
 CUSTOMER_TABLES = jobs.CUSTOMER_TABLES
 
@@ -136,8 +136,9 @@ def stream_csv_files(spark: SparkSession, folder: str, store_root: str, checkpoi
     Spark's file source lists each new file once. Per micro-batch, the new
     files' records are parsed with their own headers (malformed ones go to
     the ``malformed_records`` table) and counted per file. These counts replace any
-    that the file has already, and the days they touch are summed anew over all
-    files. So a micro-batch that runs again changes nothing.
+    that the file has already, and the counts they touch are summed anew over all
+    files. So a micro-batch that runs again changes nothing. Each new file is a step of its
+    own in the daily table, though files that landed together are read and written together.
     """
     # The file source only tells which files are new; they are then read in full, per file.
     arrivals = spark.readStream.option("lineSep", "\n").text(folder).select(F.col("_metadata.file_path").alias("file_path"))
@@ -158,9 +159,11 @@ def stream_csv_files(spark: SparkSession, folder: str, store_root: str, checkpoi
             if first is None:
                 return
             stored = store.read(FILE_COUNTS.name, FILE_COUNTS.schema, FILE_COUNTS.layout, first, last)
-            touched = stored.join(counts.select("review_date").distinct(), "review_date", "left_semi")
-            sums = touched.groupBy(*table.key).agg(F.sum("review_count").alias("review_count"))
-            store.upsert(table.name, sums.select(*table.schema.fieldNames()), table.layout)
+            touched = stored.join(counts.select(*table.key).distinct(), list(table.key), "left_semi")
+            so_far = Window.partitionBy(*table.key).orderBy(STEP)
+            by_file = jobs.in_steps(touched, "file_path", paths).groupBy(*table.key, STEP)
+            sums = by_file.agg(F.sum(F.sum("review_count")).over(so_far).alias("review_count"))
+            store.upsert(table.name, sums.select(*table.schema.fieldNames(), STEP), table.layout)
         finally:
             counts.unpersist()
 

@@ -129,3 +129,21 @@ def test_batches_that_arrive_together_are_one_load(spark, raw, updates, scratch)
     streams.stream_review_updates(arriving, store.root, f"{scratch}/progress", available_now=True).awaitTermination()
     assert tables(store) == expected
     assert loads(store, jobs.PRODUCT_COUNTS.name) == 3
+
+
+def test_csv_files_that_land_together_are_one_load(spark, scratch):
+    os.makedirs(f"{scratch}/landed")
+    store = TableStore(spark, f"{scratch}/store")
+    for i in range(6):
+        with open(f"{scratch}/landed/reviews-{i}.csv", "w") as f:
+            f.write(",".join(REVIEW_COLUMNS) + "\n")
+            for n in range(i + 1):
+                row = VALUES | {"review_id": f"R{i}-{n}", "product_id": "A", "customer_id": "c", "review_date": "2024-01-10"}
+                f.write(",".join(row[name] for name in REVIEW_COLUMNS) + "\n")
+        if i in (3, 5):
+            streams.stream_csv_files(spark, f"{scratch}/landed", store.root, f"{scratch}/progress", available_now=True).awaitTermination()
+    assert [row.review_count for row in jobs.read_serving_table(store, jobs.PRODUCT_COUNTS).collect()] == [21]
+    # Each file is a step of its own: the first load has the sums after one file and after four.
+    stored = spark.read.parquet(store.table_path(jobs.PRODUCT_COUNTS.name)).orderBy("loaded", "step")
+    assert [row.review_count for row in stored.collect()] == [1, 3, 6, 10, 10, 15, 21]
+    assert loads(store, jobs.PRODUCT_COUNTS.name) == 2
