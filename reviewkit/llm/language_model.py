@@ -33,6 +33,9 @@ from reviewkit.llm.text import hash_words, mix, text_bytes
 # Text per chunk, and so per task at a time.
 CHUNK_BYTES = 12 << 20
 
+# Tokens whose ratios are worked out at a time: their many intermediate numbers then take little memory.
+SLICE = 1 << 17
+
 # Context buckets are steps of eight in frequency; a code holds a bucket and a ratio.
 BUCKETS = 10
 RATIOS = 6400
@@ -69,13 +72,16 @@ class Chunk:
             parts.append(np.array([_END], np.uint64))
         lengths = np.array([len(part) for part in parts]).reshape(-1, 2).sum(axis=1)
         tokens = np.concatenate(parts)
+        parts.clear()
         opens = np.cumsum(lengths) - lengths
+        words, word_of = different(tokens)
         before = np.append(np.uint64(_START), tokens[:-1])
         before[opens] = _START
-        pairs = mix(before * np.uint64(3) + mix(tokens)) | np.uint64(1)
-        words, word_of = np.unique(tokens, return_inverse=True)
-        different, pair_of = np.unique(pairs, return_inverse=True)
-        return cls(np.repeat(np.arange(len(lengths)), lengths), words, different, word_of, pair_of, opens)
+        before *= np.uint64(3)
+        before += mix(tokens)
+        del tokens
+        pairs, pair_of = different(mix(before) | np.uint64(1))
+        return cls(np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), words, pairs, word_of, pair_of, opens)
 
     def contexts(self, of_words: np.ndarray) -> np.ndarray:
         """For each token, the value of the word before it; a text starts after an end."""
@@ -85,12 +91,26 @@ class Chunk:
 
     def own_counts(self, index: np.ndarray, size: int) -> np.ndarray:
         """For each token, how often its own text holds the same word or pair."""
-        _, place, counts = np.unique(self.texts * size + index, return_inverse=True, return_counts=True)
-        return counts[place]
+        _, place = different(self.texts.astype(np.int64) * size + index)
+        return np.bincount(place).astype(np.int32)[place]
+
+
+def different(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted different values, and the place of each value among them."""
+    found, place = np.unique(values, return_inverse=True)
+    return found, place.astype(np.int32)
 
 
 def ratio_codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Bucket of the context and ratio of the two estimates, without the corpus size, in one number."""
+    codes = np.empty(len(pair), "<u2")
+    for at in range(0, len(pair), SLICE):
+        part = slice(at, at + SLICE)
+        codes[part] = _ratio_codes(pair[part], context[part], word[part])
+    return codes
+
+
+def _ratio_codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
     bucket = np.minimum(np.log2(np.maximum(context, 1)) // 3, BUCKETS - 1).astype(np.int64)
     with np.errstate(divide="ignore"):
         ratio = np.log2(np.maximum(pair, 0)) - np.log2(np.maximum(context, 1)) - np.log2(np.maximum(word, 0) + 0.5)
@@ -165,13 +185,20 @@ def _look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
     chunk = Chunk.read(_column(texts, "_bytes"))
     of_words, of_pairs = np.concatenate(found["word"]), np.concatenate(found["pair"])
     word, pair, context = of_words[chunk.word_of], of_pairs[chunk.pair_of], chunk.contexts(of_words)
-    codes = ratio_codes(pair, context, word).astype("<u2")
+    codes = ratio_codes(pair, context, word)
     learn = texts["_learn"].to_numpy()[chunk.texts]
-    own_words = chunk.own_counts(chunk.word_of, len(chunk.words))
-    own_pairs = chunk.own_counts(chunk.pair_of, len(chunk.pairs))
-    own_context = np.append(0, own_words[:-1])
-    own_context[chunk.opens] = 1
-    deleted = np.bincount(ratio_codes(pair - own_pairs, context - own_context, word - own_words)[learn], minlength=1)
+    n_known = np.bincount(chunk.texts, word > 0, size).astype(np.int64)
+    logs = np.bincount(chunk.texts, np.log10(word + 0.5), size)
+    # From here on the counts are those of all other texts, changed in place to save memory.
+    del of_words, of_pairs, found
+    pair -= chunk.own_counts(chunk.pair_of, len(chunk.pairs))
+    own = chunk.own_counts(chunk.word_of, len(chunk.words))
+    word -= own
+    own = np.append(np.int32(0), own[:-1])
+    own[chunk.opens] = 1
+    context -= own
+    deleted = np.bincount(ratio_codes(pair, context, word)[learn], minlength=1)
+    del pair, context, word, own, learn
     held = np.flatnonzero(deleted)
     first = lambda values: [values] + [None] * (size - 1)
     return pa.table(
@@ -179,8 +206,8 @@ def _look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
             "_id": texts["_id"],
             "_learn": texts["_learn"],
             "n_tokens": np.bincount(chunk.texts, minlength=size),
-            "n_known": np.bincount(chunk.texts, word > 0, size).astype(np.int64),
-            "logs": np.bincount(chunk.texts, np.log10(word + 0.5), size),
+            "n_known": n_known,
+            "logs": logs,
             "codes": pa.array([part.tobytes() for part in np.split(codes, chunk.opens[1:])]),
             "tokens": pa.array(first(sum(totals["tokens"].to_pylist())), pa.int64()),
             "types": pa.array(first(sum(totals["types"].to_pylist())), pa.int64()),
