@@ -8,6 +8,11 @@ for the same product), and the answers are joined back to the requests.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +29,10 @@ MAX_BOUNDED_SIZE = 100
 DEFAULT_SIZE = 10
 LOOKUP_LIMIT = 50
 PERIOD_KEY = ["route", "start", "end"]
+TOTALS_SCHEMA = "route string, start date, end date, id string, total bigint, first_day date"
+# Daily counts that one task holds in memory, and rows that it sends on at a time.
+COUNTS_PER_PART = 1_000_000
+ROWS_PER_BATCH = 100_000
 
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -172,42 +181,73 @@ def route_daily_counts(clean: DataFrame) -> DataFrame:
     return tagged.groupBy("route", "review_date", "id").agg(F.count(F.lit(1)).alias("review_count"))
 
 
-def _days(first: Column, last: Column) -> Column:
-    """Every day from ``first`` to ``last``; none when ``first`` is later."""
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
-
-
-def period_pieces(periods: DataFrame) -> DataFrame:
-    """Each period cut into its whole months and the days left at both ends: (..., whole_month, piece)."""
-    start, end = F.col("start"), F.col("end")
-    month = F.trunc(start, "month")
-    first_month = F.when(start == month, month).otherwise(F.add_months(month, 1))
-    after_months = F.trunc(F.date_add(end, 1), "month")
-    months = F.when(
-        first_month < after_months, F.sequence(first_month, F.add_months(after_months, -1), F.expr("INTERVAL 1 MONTH"))
-    ).otherwise(F.array().cast("array<date>"))
-    days = F.when(
-        first_month < after_months, F.concat(_days(start, F.date_sub(first_month, 1)), _days(after_months, end))
-    ).otherwise(_days(start, end))
-    piece = lambda whole: lambda day: F.struct(F.lit(whole).alias("whole_month"), day.alias("piece"))
-    return periods.select("*", F.inline(F.concat(F.transform(months, piece(True)), F.transform(days, piece(False)))))
-
-
-def period_totals(periods: DataFrame, route_daily: DataFrame) -> DataFrame:
-    """Per (route, start, end) and id: the summed counts and the first day with a row."""
-    daily = route_daily.select(
-        "route", "id", F.lit(False).alias("whole_month"), F.col("review_date").alias("piece"), "review_count",
-        F.col("review_date").alias("first_day"),
+def _rank_periods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each period's totals, from the daily counts of one route and some ids; its first ``number`` ids at most.
+
+    Daily counts have no ``end``; the other rows are the periods, from ``day`` to ``end``.
+    """
+    rows = pa.Table.from_batches(batches)
+    is_count = pc.is_null(rows["end"])
+    periods, daily = rows.filter(pc.invert(is_count)), rows.filter(is_count)
+    ids = pc.unique(daily["id"])
+    ids = ids.take(pc.sort_indices(ids, null_placement="at_start"))
+    codes = pc.index_in(daily["id"], value_set=ids).to_numpy()
+    days, counts = daily["day"].cast(pa.int32()).to_numpy(), daily["number"].to_numpy()
+    # In this order, the first rows of a period's ids are in serving order among equal totals.
+    order = np.lexsort((codes, days))
+    codes, days, counts = codes[order], days[order], counts[order]
+    starts, ends = (periods[c].cast(pa.int32()).to_numpy() for c in ("day", "end"))
+    place = np.zeros(len(ids), np.int64)
+    ready, size = [], 0
+
+    def table_of(ready: list) -> pa.RecordBatch:
+        start, end, code, total, first_day = (np.concatenate(column) for column in zip(*ready))
+        date = lambda values: pa.array(values, pa.int32()).cast(pa.date32())
+        route = pa.repeat(periods["route"][0], len(code))
+        columns = [route, date(start), date(end), ids.take(pa.array(code)), pa.array(total), date(first_day)]
+        return pa.RecordBatch.from_arrays(columns, ["route", "start", "end", "id", "total", "first_day"])
+
+    bounds = zip(np.searchsorted(days, starts, "left"), np.searchsorted(days, ends, "right"))
+    for start, end, most, (low, high) in zip(starts, ends, periods["number"].to_pylist(), bounds):
+        code, row = codes[low:high], np.arange(high - low)
+        place[code[::-1]] = row[::-1]
+        first = np.flatnonzero(place[code] == row)
+        place[code[first]] = np.arange(len(first))
+        total = np.bincount(place[code], counts[low:high], len(first)).astype(np.int64)
+        if most is not None and most < len(first):
+            least = np.partition(total, -most)[-most] if most else np.inf
+            above = np.flatnonzero(total > least)
+            kept = np.concatenate([above, np.flatnonzero(total == least)[: most - len(above)]])
+            first, total = first[kept], total[kept]
+        if len(first):
+            ready.append((np.full(len(first), start), np.full(len(first), end), code[first], total, days[low:high][first]))
+            size += len(first)
+        if size >= ROWS_PER_BATCH:
+            yield table_of(ready)
+            ready, size = [], 0
+    if ready:
+        yield table_of(ready)
+
+
+def period_totals(asked: DataFrame, route_daily: DataFrame) -> DataFrame:
+    """Per (route, start, end) and id: the summed counts and the first day with a row.
+
+    ``asked`` holds requests with their ``size``. The ids of each route are dealt into parts, and every
+    part adds up all periods for its own ids. So a part sends no more rows of a period than its largest
+    request takes; a negative size needs all of them.
+    """
+    largest = route_daily.groupBy("route").count().agg(F.max("count")).first()[0] or 0
+    parts = 1 + largest // COUNTS_PER_PART
+    daily = route_daily.where(F.col("review_date").isNotNull()).select(
+        "route", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"), "id", F.col("review_date").alias("day"),
+        F.lit(None).cast("date").alias("end"), F.col("review_count").cast("bigint").alias("number"),
     )
-    monthly = route_daily.groupBy(
-        "route", "id", F.lit(True).alias("whole_month"), F.trunc("review_date", "month").alias("piece")
-    ).agg(F.sum("review_count").alias("review_count"), F.min("review_date").alias("first_day"))
-    return (
-        period_pieces(periods)
-        .join(daily.unionByName(monthly), ["route", "whole_month", "piece"])
-        .groupBy(*PERIOD_KEY, "id")
-        .agg(F.sum("review_count").cast("bigint").alias("total"), F.min("first_day").alias("first_day"))
+    most = F.when(F.min("size") >= 0, F.max("size"))
+    periods = asked.groupBy(*PERIOD_KEY).agg(most.alias("number")).select(
+        "route", F.explode(F.sequence(*(F.lit(part).cast("bigint") for part in (0, parts - 1)))).alias("part"),
+        F.lit(None).cast("string").alias("id"), F.col("start").alias("day"), "end", "number",
     )
+    return daily.unionByName(periods).groupBy("route", "part").applyInArrow(_rank_periods, TOTALS_SCHEMA)
 
 
 def answer_ranking_requests(requests: DataFrame, route_daily: DataFrame) -> DataFrame:
@@ -222,7 +262,7 @@ def answer_ranking_requests(requests: DataFrame, route_daily: DataFrame) -> Data
     their periods are numbered in full, by a sort spread over all tasks.
     """
     shared_work_dir(requests.sparkSession)
-    # Both kinds of ranking, and the months, read these counts.
+    # Both kinds of ranking read these counts.
     counts = route_daily.checkpoint()
     asked = ranking_requests(requests).where(F.col("start") <= F.col("end"))
     is_short = F.col("size").between(0, MAX_BOUNDED_SIZE)
@@ -230,7 +270,7 @@ def answer_ranking_requests(requests: DataFrame, route_daily: DataFrame) -> Data
     short = asked.where(is_short)
     by_period = Window.partitionBy(*PERIOD_KEY).orderBy(*ranking_order("id"))
     first = (
-        period_totals(short.select(*PERIOD_KEY).distinct(), counts)
+        period_totals(short, counts)
         .withColumn("position", F.row_number().over(by_period))
         .where(F.col("position") <= MAX_BOUNDED_SIZE)
     )
@@ -238,7 +278,7 @@ def answer_ranking_requests(requests: DataFrame, route_daily: DataFrame) -> Data
 
     long = asked.where(~is_short)
     if not long.isEmpty():
-        totals = period_totals(long.select(*PERIOD_KEY).distinct(), counts)
+        totals = period_totals(long, counts)
         numbered = number_rows(totals, ranking_order("id"), PERIOD_KEY)
         last = F.when(F.col("size") < 0, F.col("row_total") + F.col("size")).otherwise(F.col("size"))
         answers = answers.unionByName(

@@ -91,3 +91,18 @@ def test_ranking_answers_of_every_size_against_brute_force(spark):
             expected.add((i, position, ident, totals[ident], "hater"))
     found = [tuple(row) for row in answer_ranking_requests(log, daily).collect()]
     assert len(found) == len(expected) and set(found) == expected
+
+
+def test_parts_of_a_ranking_send_no_more_rows_than_are_asked_for(spark, monkeypatch):
+    from reviewkit.operators import requests as ops
+
+    monkeypatch.setattr(ops, "COUNTS_PER_PART", 1000)
+    day = dt.date(2024, 1, 1)
+    daily = spark.range(3000).selectExpr("'haters' AS route", "DATE'2024-01-01' AS review_date", "CAST(id AS string) AS id", "1 + id % 7 AS review_count")
+    asked = spark.createDataFrame(
+        [("haters", day, day, 5), ("haters", day, day, 3), ("haters", day, dt.date(2024, 1, 2), -1)],
+        "route string, start date, end date, size long",
+    )
+    sent = Counter(row["end"] for row in ops.period_totals(asked, daily).collect())
+    # Four parts with five rows each; a negative size needs every row.
+    assert sent == {day: 20, dt.date(2024, 1, 2): 3000}
