@@ -101,9 +101,11 @@ def parse_mixed_date(c: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT) -> Col
     """Flow B's tolerant date: the leading token read as ISO first, then month/day/year.
 
     One regular expression per value (the token cut); the rest is plain
-    string functions.
+    string functions. The token is put into an array of one, so that it is cut
+    once, however often it is used, and generated code stays small enough for
+    the JVM to compile.
     """
-    return _token_to_date(extract_date_prefix(c), pivot)
+    return F.transform(F.array(extract_date_prefix(c)), lambda token: _token_to_date(token, pivot)).getItem(0)
 
 
 def review_month(c: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from reviewkit.functions.dates import parse_mixed_date
 from reviewkit.plans import review_reports as reports
 
 
@@ -23,3 +24,8 @@ def test_top_products_is_a_bounded_top_k(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(reports.daily_product_counts(spark, sf0001))
     assert "ReadSchema: struct<review_id:string,product_id:string,customer_id:string,star_rating:string,review_date:string>" in text
+
+
+def test_a_date_is_cut_from_its_text_once(spark):
+    texts = spark.range(3).selectExpr("CAST(id AS string) AS text")
+    assert plan_text(texts.where(parse_mixed_date("text").isNotNull())).count("regexp_extract") == 1
