@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # Leading date-shaped token: month/day/year with '/' or '-' separators, or 4-2-2 ISO digits.
 DATE_TOKEN_PATTERN = r"^(\d{1,2}[/-]\d{1,2}[/-]\d{2,4}|\d{4}-\d{2}-\d{2})"
+ISO_START_PATTERN = r"^\d{4}-\d{2}-\d{2}"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})\z"
 
@@ -100,12 +101,15 @@ def _token_to_date(token: Column, pivot: int) -> Column:
 def parse_mixed_date(c: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT) -> Column:
     """Flow B's tolerant date: the leading token read as ISO first, then month/day/year.
 
-    One regular expression per value (the token cut); the rest is plain
+    A text that starts like an ISO day is cast, which is faster than reading it by a date
+    format. For all others the token is cut by one regular expression; the rest is plain
     string functions. The token is put into an array of one, so that it is cut
     once, however often it is used, and generated code stays small enough for
     the JVM to compile.
     """
-    return F.transform(F.array(extract_date_prefix(c)), lambda token: _token_to_date(token, pivot)).getItem(0)
+    text = F.trim(_col(c))
+    others = F.transform(F.array(extract_date_prefix(c)), lambda token: _token_to_date(token, pivot)).getItem(0)
+    return F.when(text.rlike(ISO_START_PATTERN), F.substring(text, 1, 10).try_cast("date")).otherwise(others)
 
 
 def review_month(c: Column | str) -> Column:

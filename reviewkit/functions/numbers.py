@@ -16,6 +16,5 @@ def lenient_int(c: Column | str) -> Column:
     '.5' and '' give NULL. Never raises, also under ANSI mode.
     """
     col = F.col(c) if isinstance(c, str) else c
-    # The integer part is never empty when the pattern matches, so '' means no match.
-    digits = F.regexp_extract(col, INTEGER_TEXT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    # Without a match the integer part is '', which casts to NULL.
+    return F.regexp_extract(col, INTEGER_TEXT_PATTERN, 1).try_cast("int")

@@ -99,3 +99,17 @@ def stacked_customer_counts(clean: DataFrame, extra: Sequence[str] = ()) -> Data
         .groupBy("kind", "review_date", "customer_id", *extra)
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
+
+
+def stacked_daily_counts(clean: DataFrame, kinds: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Any of the four daily tables in one aggregate: kind, review_date, id and review_count.
+
+    ``kinds`` names them: 'product', whose ids are products, or one of ``CUSTOMER_COUNT_KINDS``.
+    """
+    def counted(kind: str) -> Column:
+        if kind == "product":
+            return F.struct(F.lit(kind).alias("kind"), F.col("product_id").alias("id"))
+        return F.struct(F.when(customer_kind_condition(kind), kind).alias("kind"), F.col("customer_id").alias("id"))
+
+    rows = clean.select("review_date", *extra, F.inline(F.array(*map(counted, kinds)))).where(F.col("kind").isNotNull())
+    return rows.groupBy("kind", "review_date", "id", *extra).agg(F.count(F.lit(1)).alias("review_count"))

@@ -275,12 +275,13 @@ SERVING_TABLES = (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER, PRODUCT_COUNTS, VERIF
 
 
 CUSTOMER_TABLES = {"verified": VERIFIED_COUNTS, "hater": HATER_COUNTS, "backer": BACKER_COUNTS}
+DAILY_TABLES = {"product": PRODUCT_COUNTS} | CUSTOMER_TABLES
 
 
-def serving_rows(clean: DataFrame, customer_counts: DataFrame, steps: Sequence[str] = ()) -> dict[str, DataFrame]:
+def serving_rows(clean: DataFrame, daily_counts: DataFrame, steps: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The rows each serving table receives from a set of cleaned flow B rows.
 
-    ``customer_counts`` is ``summaries.stacked_customer_counts(clean, steps)``, which all three customer
+    ``daily_counts`` is ``summaries.stacked_daily_counts(clean, kinds, steps)``, which all daily
     tables come from. The review tables are range-partitioned on their key before repeated keys are
     merged, so that one shuffle serves both the merge and the sorted files. ``steps`` names the
     column that tells the deliveries of a backlog apart, if any: each then has rows of its own.
@@ -291,8 +292,10 @@ def serving_rows(clean: DataFrame, customer_counts: DataFrame, steps: Sequence[s
     return {
         REVIEWS_BY_PRODUCT.name: serving.reviews_by_product_table(in_ranges(REVIEWS_BY_PRODUCT), steps),
         REVIEWS_BY_CUSTOMER.name: serving.reviews_by_customer_table(in_ranges(REVIEWS_BY_CUSTOMER), steps),
-        PRODUCT_COUNTS.name: summaries.daily_product_counts(clean, steps),
-    } | {table.name: customer_counts.where(F.col("kind") == kind).drop("kind") for kind, table in CUSTOMER_TABLES.items()}
+    } | {
+        table.name: daily_counts.where(F.col("kind") == kind).drop("kind").withColumnRenamed("id", table.key[1])
+        for kind, table in DAILY_TABLES.items()
+    }
 
 
 def upsert_serving_tables(
@@ -301,22 +304,29 @@ def upsert_serving_tables(
     """Upsert the rows derived from ``clean`` into each serving table, by key, or ``replace`` its rows with them.
 
     If ``clean`` has the column ``step``, the rows of each step are derived and upserted apart, in its order.
+    The daily tables are counted and put into key ranges together, so each is written without a shuffle of its own.
     """
+    tables = list(tables)
     write = store.replace if replace else store.upsert
     steps = [STEP] if STEP in clean.columns else []
-    customer_counts = summaries.stacked_customer_counts(clean, steps).persist(StorageLevel.MEMORY_AND_DISK)
+    kinds = [kind for kind, table in DAILY_TABLES.items() if table in tables]
+    counts = summaries.stacked_daily_counts(clean, kinds or list(DAILY_TABLES), steps)
+    counts = counts.repartitionByRange("kind", "review_date", "id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = serving_rows(clean, customer_counts, steps)
+        rows = serving_rows(clean, counts, steps)
         for table in tables:
-            new = rows[table.name].select(*table.schema.fieldNames(), *steps)
-            write(table.name, new, table.layout, in_ranges=table in (REVIEWS_BY_PRODUCT, REVIEWS_BY_CUSTOMER))
+            write(table.name, rows[table.name].select(*table.schema.fieldNames(), *steps), table.layout, in_ranges=True)
     finally:
-        customer_counts.unpersist()
+        counts.unpersist()
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:
-    counts = [(t.name, store.count(t.name, t.schema, t.layout)) for t in SERVING_TABLES]
-    return store.spark.createDataFrame(counts, "table_name string, stored_rows bigint")
+    """One row per serving table with its number of stored rows, counted when the result is read."""
+    counts = [
+        read_serving_table(store, t).agg(F.count(F.lit(1)).alias("stored_rows")).select(F.lit(t.name).alias("table_name"), "stored_rows")
+        for t in SERVING_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def publish_serving_tables_job(
@@ -333,10 +343,16 @@ def publish_serving_tables_job(
     Returns one row per table with its stored row count.
     """
     store = TableStore(spark, store_root)
+    tables = list(tables)
+    clean = cleaning.clean_all_rows(raw)
+    if all(table in DAILY_TABLES.values() for table in tables):
+        # All daily tables come from one pass over the rows.
+        upsert_serving_tables(store, clean, tables, replace)
+        return stored_row_counts(store)
     # The cleaned rows are written once as Parquet: each table then reads only
     # its columns, and a lost executor costs a re-read, not a re-parse.
     staged = f"{store.root}/_cleaned-{uuid.uuid4().hex}"
-    cleaning.clean_all_rows(raw).write.parquet(staged)
+    clean.drop("helpful_votes", "total_votes").write.parquet(staged)
     try:
         upsert_serving_tables(store, spark.read.parquet(staged), tables, replace)
     finally:
@@ -440,9 +456,9 @@ def repair_daily_counts_job(store: TableStore, delivered: DataFrame) -> DataFram
     """
     spark = store.spark
     clean = cleaning.clean_all_rows(delivered.select(*REVIEW_COLUMNS))
-    customer_counts = summaries.stacked_customer_counts(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    daily_counts = summaries.stacked_daily_counts(clean, list(DAILY_TABLES)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        true_rows = serving_rows(clean, customer_counts)
+        true_rows = serving_rows(clean, daily_counts)
         tables = (PRODUCT_COUNTS, *CUSTOMER_TABLES.values())
 
         def differences(table: ServingTable) -> DataFrame:
@@ -462,7 +478,7 @@ def repair_daily_counts_job(store: TableStore, delivered: DataFrame) -> DataFram
             right = report.where(F.col("table_name") == table.name).select("review_date", F.col("id").alias(table.key[1]), true_count)
             store.upsert(table.name, right, table.layout)
     finally:
-        customer_counts.unpersist()
+        daily_counts.unpersist()
     return report
 
 

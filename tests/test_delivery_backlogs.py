@@ -147,3 +147,17 @@ def test_csv_files_that_land_together_are_one_load(spark, scratch):
     stored = spark.read.parquet(store.table_path(jobs.PRODUCT_COUNTS.name)).orderBy("loaded", "step")
     assert [row.review_count for row in stored.collect()] == [1, 3, 6, 10, 10, 15, 21]
     assert loads(store, jobs.PRODUCT_COUNTS.name) == 2
+
+
+def test_daily_tables_are_counted_and_put_in_ranges_together(spark, raw, scratch, monkeypatch):
+    in_ranges, upsert = [], TableStore.upsert
+
+    def watched(*args, **named):
+        in_ranges.append(named["in_ranges"])
+        upsert(*args, **named)
+
+    monkeypatch.setattr(TableStore, "upsert", watched)
+    jobs.publish_serving_tables_job(spark, raw, scratch, jobs.SERVING_TABLES[2:])
+    assert in_ranges == [True] * 4
+    stored = tables(TableStore(spark, scratch), [jobs.PRODUCT_COUNTS, jobs.VERIFIED_COUNTS, jobs.HATER_COUNTS])
+    assert [len(rows) for rows in stored.values()] == [2, 3, 0]
