@@ -454,31 +454,24 @@ def repair_daily_counts_job(store: TableStore, delivered: DataFrame) -> DataFram
     stored but has no rows, or the other way round; then these counts alone are upserted.
     The report is stored before any table changes. A second run finds nothing to correct.
     """
-    spark = store.spark
-    clean = cleaning.clean_all_rows(delivered.select(*REVIEW_COLUMNS))
-    daily_counts = summaries.stacked_daily_counts(clean, list(DAILY_TABLES)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        true_rows = serving_rows(clean, daily_counts)
-        tables = (PRODUCT_COUNTS, *CUSTOMER_TABLES.values())
-
-        def differences(table: ServingTable) -> DataFrame:
-            stored = read_serving_table(store, table).withColumnRenamed("review_count", "stored_count")
-            counted = true_rows[table.name].withColumnRenamed("review_count", "true_count")
-            return (
-                stored.join(counted, list(table.key), "full")
-                .where(~F.col("stored_count").eqNullSafe(F.col("true_count")))
-                .select(F.lit(table.name).alias("table_name"), "review_date", F.col(table.key[1]).alias("id"), "stored_count", "true_count")
-            )
-
-        found = reduce(DataFrame.unionByName, map(differences, tables)).to(StructType.fromDDL(REPAIRED_SCHEMA))
-        store.replace(REPAIRED_COUNTS, found)
-        report = store.read(REPAIRED_COUNTS, found.schema)
-        for table in tables:
-            true_count = F.coalesce("true_count", F.lit(0)).alias("review_count")
-            right = report.where(F.col("table_name") == table.name).select("review_date", F.col("id").alias(table.key[1]), true_count)
-            store.upsert(table.name, right, table.layout)
-    finally:
-        daily_counts.unpersist()
+    tables = list(DAILY_TABLES.values())
+    names = F.create_map(*[F.lit(text) for kind, table in DAILY_TABLES.items() for text in (kind, table.name)])
+    counted = summaries.stacked_daily_counts(cleaning.clean_all_rows(delivered.select(*REVIEW_COLUMNS)), list(DAILY_TABLES))
+    key = ["table_name", "review_date", "id"]
+    none = F.lit(None).cast("bigint")
+    sides = [counted.select(names[F.col("kind")].alias("table_name"), "review_date", "id", none.alias("stored_count"), F.col("review_count").alias("true_count"))]
+    for table in tables:
+        stored = read_serving_table(store, table).withColumnRenamed(table.key[1], "id").withColumn("table_name", F.lit(table.name))
+        sides.append(stored.select(*key, F.col("review_count").alias("stored_count"), none.alias("true_count")))
+    # Each side has a key once, so the largest value is the only one.
+    both = reduce(DataFrame.unionByName, sides).groupBy(*key).agg(*[F.max(name).alias(name) for name in ("stored_count", "true_count")])
+    found = both.where(~F.col("stored_count").eqNullSafe(F.col("true_count"))).to(StructType.fromDDL(REPAIRED_SCHEMA))
+    store.replace(REPAIRED_COUNTS, found)
+    report = store.read(REPAIRED_COUNTS, found.schema)
+    for table in tables:
+        true_count = F.coalesce("true_count", F.lit(0)).alias("review_count")
+        right = report.where(F.col("table_name") == table.name).select("review_date", F.col("id").alias(table.key[1]), true_count)
+        store.upsert(table.name, right, table.layout)
     return report
 
 

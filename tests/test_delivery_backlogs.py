@@ -161,3 +161,16 @@ def test_daily_tables_are_counted_and_put_in_ranges_together(spark, raw, scratch
     assert in_ranges == [True] * 4
     stored = tables(TableStore(spark, scratch), [jobs.PRODUCT_COUNTS, jobs.VERIFIED_COUNTS, jobs.HATER_COUNTS])
     assert [len(rows) for rows in stored.values()] == [2, 3, 0]
+
+
+def test_repair_reads_each_delivered_row_once(spark, raw, scratch):
+    jobs.publish_serving_tables_job(spark, raw.limit(5), scratch, jobs.SERVING_TABLES[2:])
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    delivered = spark.createDataFrame(raw.rdd.map(seen), RAW_REVIEW_SCHEMA)
+    assert jobs.repair_daily_counts_job(TableStore(spark, scratch), delivered).count() > 0
+    assert read.value == 9
