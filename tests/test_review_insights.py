@@ -107,6 +107,16 @@ def test_scores_and_reliability(spark):
     assert reliability.score_products_and_reviewers(clean_rows(spark, rows).limit(0)).count() == 0
 
 
+def test_scores_settle_in_few_rounds(spark, monkeypatch):
+    pick = random.Random(3)
+    rows = [(f"r{i}", f"p{pick.randrange(40)}", f"c{pick.randrange(150)}", pick.choice([1, 2, 5, 5]), dt.date(2024, 1, 1)) for i in range(450)]
+    clean = clean_rows(spark, rows)
+    steps, checkpoint = [], type(clean).checkpoint
+    monkeypatch.setattr(type(clean), "checkpoint", lambda self, *args: steps.append(1) or checkpoint(self, *args))
+    assert reliability.score_products_and_reviewers(clean).count() > 150
+    assert len(steps) <= 30
+
+
 def test_reviewers_are_counted_from_the_stored_state(spark, sf001, scratch):
     raw, updates = read_raw_reviews(spark, sf001), read_review_updates(spark, sf001)
     folder = f"{scratch}/reviewers"
