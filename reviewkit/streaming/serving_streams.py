@@ -72,12 +72,15 @@ def stream_daily_customer_counts(
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
         store = TableStore(spark, store_root)
+        # Put into key ranges together, so that each table is written without a shuffle of its own.
         batch = batch.persist()
+        ranges = batch.repartitionByRange("kind", "review_date", "customer_id").persist()
         try:
             for kind, table in CUSTOMER_TABLES.items():
-                rows = batch.where(F.col("kind") == kind).select(*table.schema.fieldNames())
-                store.upsert(table.name, rows, table.layout)
+                rows = ranges.where(F.col("kind") == kind).select(*table.schema.fieldNames())
+                store.upsert(table.name, rows, table.layout, in_ranges=True)
         finally:
+            ranges.unpersist()
             batch.unpersist()
 
     return _start(counts, upsert, checkpoint, "update", available_now)

@@ -46,6 +46,15 @@ def test_daily_product_stream_equals_batch(spark, sf0001, watched, scratch):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_customer_tables_are_put_into_key_ranges_together(spark, watched, scratch, monkeypatch):
+    kind, shuffles = type(spark.range(1)), []
+    in_ranges = kind.repartitionByRange
+    monkeypatch.setattr(kind, "repartitionByRange", lambda self, *keys: shuffles.append(keys) or in_ranges(self, *keys))
+    stream = streams.raw_review_stream(spark, watched, files_per_batch=5)
+    run(streams.stream_daily_customer_counts(stream, os.path.join(scratch, "store"), os.path.join(scratch, "ckpt"), available_now=True))
+    assert len(shuffles) == 1
+
+
 def test_stream_survives_stops(spark, sf0001, watched, scratch):
     store_root = os.path.join(scratch, "store")
     checkpoint = os.path.join(scratch, "ckpt")
