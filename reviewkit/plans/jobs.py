@@ -263,7 +263,7 @@ REVIEWS_BY_CUSTOMER = ServingTable(
 
 
 def _daily_table(name: str, id_column: str, schema: StructType) -> ServingTable:
-    return ServingTable(name, schema, Layout(key=("review_date", id_column), by_month=True, gone="review_count = 0"))
+    return ServingTable(name, schema, Layout(("review_date", id_column), by_month=True, gone="review_count = 0", total="review_count"))
 
 
 PRODUCT_COUNTS = _daily_table("product_review_counts_by_date", "product_id", DAILY_PRODUCT_SCHEMA)

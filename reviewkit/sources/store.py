@@ -6,6 +6,8 @@
   partway is made good by running it again. The clocks of machines that load data must agree.
   A load may hold many steps, say one a delivery, each of which replaces rows of those before
   it. So the cost of a backlog depends on its rows, not on the number of its deliveries.
+* A stream may bring a count in parts. Readers add up the parts of one stream, so none of its
+  totals is kept in memory or written again.
 * Collections and reports are replaced whole.
 """
 
@@ -38,12 +40,14 @@ class Layout:
     A table with a ``key`` is a keyed table. Its Parquet files are sorted by that key, so that a
     lookup skips most row groups; it may also be kept as JSON documents. With ``by_month`` each load is split by the month of ``review_date``.
     Rows that meet the condition ``gone`` only tell that their key has no row any more.
+    ``total`` names the column, if any, that streams may bring in parts.
     Tables without a key may have any ``file_format`` of Spark's, with its ``options``.
     """
 
     key: tuple[str, ...] = ()
     by_month: bool = False
     gone: str = "false"
+    total: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -83,7 +87,7 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
 
     def _loads(self, table: str, schema: StructType, layout: Layout, start: dt.date | None, end: dt.date | None) -> DataFrame:
-        stored = StructType(list(schema.fields)).add(STEP, "long").add("loaded", "long")
+        stored = StructType(list(schema.fields)).add(STEP, "long").add("stream", "long").add("loaded", "long")
         if layout.by_month:
             stored = stored.add("review_month", "string")
         loads = self.spark.read.schema(stored).format(layout.file_format).load(self.table_path(table))
@@ -96,8 +100,12 @@ class TableStore:
     def _latest(loads: DataFrame, schema: StructType, layout: Layout) -> DataFrame:
         # A step holds a key once, so all columns come from the same row. Loads are named in nanoseconds:
         # the steps of one have passed long before the next begins.
-        version = F.col("loaded") + F.coalesce(STEP, F.lit(0))
-        others = [F.max_by(name, version).alias(name) for name in schema.fieldNames() if name not in layout.key]
+        loads = loads.withColumn("version", F.col("loaded") + F.coalesce(STEP, F.lit(0)))
+        if layout.total:
+            # Both groupings are done within the partitions made here. Streams have negative numbers.
+            parts = loads.repartition(*layout.key).groupBy(*layout.key, F.coalesce("stream", "version").alias("stream"))
+            loads = parts.agg(F.sum(layout.total).alias(layout.total), F.max("version").alias("version"))
+        others = [F.max_by(name, "version").alias(name) for name in schema.fieldNames() if name not in layout.key]
         rows = loads.groupBy(*layout.key).agg(*others) if others else loads.select(*layout.key).distinct()
         return rows.where(~F.expr(layout.gone)).select(*schema.fieldNames())
 
@@ -105,19 +113,32 @@ class TableStore:
         return self.read(table, schema, layout).count()
 
     # -- writing ---------------------------------------------------------------------------
+    def add_part(self, table: str, rows: DataFrame, layout: Layout, stream: int, arrived: int) -> None:
+        """Add ``rows``, unique on the table's key and range-partitioned by it, to what ``stream`` brought before.
+
+        The stream's total replaces what others stored under the same keys. ``stream`` is a negative number and
+        ``arrived`` the part's time in milliseconds. A part that comes again with the same time takes its own place.
+        """
+        self._write(table, rows.withColumn("stream", F.lit(stream)), layout, arrived * 1_000_000 + stream % 1_000_000, "overwrite")
+
     def upsert(self, table: str, rows: DataFrame, layout: Layout, in_ranges: bool = False) -> None:
         """Add ``rows``, unique on the table's key, in place of the stored rows with the same keys.
 
         With a column ``step`` (counted from 0) they are unique within each step, and a step's rows
         also replace those of earlier steps. ``in_ranges`` says that they are range-partitioned by the key already.
         """
+        if layout.file_format == "parquet" and not in_ranges:
+            rows = rows.repartitionByRange(*layout.key)
+        self._write(table, rows, layout, time.time_ns(), "errorifexists")
+
+    def _write(self, table: str, rows: DataFrame, layout: Layout, loaded: int, mode: str) -> None:
         months = ["review_month"] if layout.by_month else []
         out = rows.withColumn("review_month", review_month("review_date")) if months else rows
         if layout.file_format == "parquet":
-            out = out if in_ranges else out.repartitionByRange(*layout.key)
             out = out.sortWithinPartitions(*months, *layout.key)
-        writer = out.write.partitionBy(*months).format(layout.file_format).options(**WRITER_OPTIONS.get(layout.file_format, {}))
-        writer.save(f"{self.table_path(table)}/loaded={time.time_ns()}")
+        writer = out.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*months)
+        writer = writer.format(layout.file_format).options(**WRITER_OPTIONS.get(layout.file_format, {}))
+        writer.save(f"{self.table_path(table)}/loaded={loaded}")
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = Layout(), in_ranges: bool = False) -> None:
         """Make ``rows``, which must not come from ``table``, the whole table."""

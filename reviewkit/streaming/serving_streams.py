@@ -1,19 +1,15 @@
 """Streaming loads of the serving tables.
 
-Counts are kept as Spark streaming aggregates (no watermark, so a row dated
-any day in the past still counts) in update mode: after each micro-batch the
-keys it touched carry their new running totals, and ``foreachBatch``
-upserts them into the stored table by key. Replacing by key is idempotent,
-so a micro-batch that Spark re-runs after a failure, or the first batch after
-a restart from the checkpoint, leaves the same table.
-
-For large key spaces, run these on a session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+Each micro-batch's daily counts are stored as one more part of the stream's
+counts, and readers add the parts up. So a row dated any day in the past still
+counts, and no totals are held in memory, however many keys there are. A
+micro-batch that Spark runs again after a stop has the same time as before,
+by which its part takes its own place: no row counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,22 +41,45 @@ def _start(
     return writer.start()
 
 
-def stream_daily_product_counts(
-    raw_stream: DataFrame, store_root: str, checkpoint: str, available_now: bool = False
+ARRIVED = "arrived"
+
+
+def _stream_number(batch: DataFrame) -> int:
+    """A negative number of the running stream, which stays the same when it starts again from its checkpoint."""
+    return -int(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")[:15], 16)
+
+
+def _count_arrivals(
+    rows: DataFrame, tables: Mapping[str, jobs.ServingTable], key: list[str], store_root: str, checkpoint: str, available_now: bool
 ) -> StreamingQuery:
-    """Keep product_review_counts_by_date current as raw rows arrive."""
-    spark = raw_stream.sparkSession
-    table = jobs.PRODUCT_COUNTS
-    counts = summaries.daily_product_counts(cleaning.clean_all_rows(raw_stream))
+    """Store how often each ``key`` arrives in ``rows``, whose ``kind`` tells to which of ``tables`` they belong."""
+    spark = rows.sparkSession
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
+    def add(batch: DataFrame, _epoch: int) -> None:
+        first = batch.select(F.unix_millis(ARRIVED)).first()
+        if first is None:
+            return
+        store = TableStore(spark, store_root)
+        # Put into key ranges together, so that each table is written without a shuffle of its own.
+        counts = batch.repartitionByRange(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("review_count"))
+        counts = counts.persist() if len(tables) > 1 else counts
         try:
-            TableStore(spark, store_root).upsert(table.name, batch.select(*table.schema.fieldNames()), table.layout)
+            for kind, table in tables.items():
+                part = counts.where(F.col("kind") == kind) if len(tables) > 1 else counts
+                store.add_part(table.name, part.select(*table.schema.fieldNames()), table.layout, _stream_number(batch), first[0])
         finally:
-            batch.unpersist()
+            counts.unpersist()
 
-    return _start(counts, upsert, checkpoint, "update", available_now)
+    # While a micro-batch runs, the current time is that of its start, also when it runs again.
+    return _start(rows.select(*key, F.current_timestamp().alias(ARRIVED)), add, checkpoint, "append", available_now)
+
+
+def stream_daily_product_counts(
+    raw_stream: DataFrame, store_root: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Keep product_review_counts_by_date current as raw rows arrive."""
+    clean, table = cleaning.clean_all_rows(raw_stream), jobs.PRODUCT_COUNTS
+    return _count_arrivals(clean, {"product": table}, list(table.key), store_root, checkpoint, available_now)
 
 
 def stream_daily_customer_counts(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import Row
@@ -114,6 +115,21 @@ def test_upsert_leaves_stored_files_alone(spark, scratch):
     assert not before & files()
 
 
+def test_parts_of_one_stream_add_up(spark, scratch):
+    store, table = TableStore(spark, scratch), jobs.PRODUCT_COUNTS
+    rows = lambda *counts: spark.createDataFrame([(DAY, *count) for count in counts], table.schema).coalesce(1)
+    stored = lambda: {r["product_id"]: r["review_count"] for r in jobs.read_serving_table(store, table).collect()}
+    store.upsert(table.name, rows(("a", 9), ("d", 7)), table.layout)
+    later = int(time.time() * 1000) + 1000
+    store.add_part(table.name, rows(("a", 1), ("b", 2)), table.layout, -5, later)
+    for _ in range(2):
+        # Coming again, it takes its own place.
+        store.add_part(table.name, rows(("a", 3), ("c", 4)), table.layout, -5, later + 1)
+        assert stored() == {"a": 4, "b": 2, "c": 4, "d": 7}
+    store.add_part(table.name, rows(("a", 1)), table.layout, -6, later + 2)
+    assert stored() == {"a": 1, "b": 2, "c": 4, "d": 7}
+
+
 def test_latest_load_of_a_key_counts_with_its_nulls(spark, scratch):
     store, layout = TableStore(spark, scratch), Layout(key=("k",))
     schema = "k string, v long, w string"

@@ -46,6 +46,14 @@ def test_daily_product_stream_equals_batch(spark, sf0001, watched, scratch):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_daily_streams_keep_no_totals_in_memory(spark, watched, scratch):
+    for i, start in enumerate((streams.stream_daily_product_counts,)):
+        stream = streams.raw_review_stream(spark, watched, files_per_batch=5)
+        query = start(stream, os.path.join(scratch, "store"), os.path.join(scratch, f"ckpt{i}"), available_now=True)
+        run(query)
+        assert query.lastProgress["stateOperators"] == []
+
+
 def test_customer_tables_are_put_into_key_ranges_together(spark, watched, scratch, monkeypatch):
     kind, shuffles = type(spark.range(1)), []
     in_ranges = kind.repartitionByRange
