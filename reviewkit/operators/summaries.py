@@ -82,23 +82,25 @@ def daily_backer_counts(clean: DataFrame) -> DataFrame:
     return daily_customer_counts(clean, "backer")
 
 
-def stacked_customer_counts(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The three daily customer tables in one aggregate, told apart by ``kind``.
-
-    One scan and one shuffle instead of three: each row is tagged with every
-    kind whose rule it meets, then grouped by (kind, review_date, customer_id).
-    """
+def customer_kinds(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row (kind, review_date, customer_id) for every kind whose rule a cleaned row meets."""
     kinds = F.filter(
         F.array(
             *[F.when(customer_kind_condition(k), F.lit(k)) for k in CUSTOMER_COUNT_KINDS]
         ),
         lambda k: k.isNotNull(),
     )
-    return (
-        clean.select(F.explode(kinds).alias("kind"), "review_date", "customer_id", *extra)
-        .groupBy("kind", "review_date", "customer_id", *extra)
-        .agg(F.count(F.lit(1)).alias("review_count"))
-    )
+    return clean.select(F.explode(kinds).alias("kind"), "review_date", "customer_id", *extra)
+
+
+def stacked_customer_counts(clean: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The three daily customer tables in one aggregate, told apart by ``kind``.
+
+    One scan and one shuffle instead of three: each row is tagged with every
+    kind whose rule it meets, then grouped by (kind, review_date, customer_id).
+    """
+    counted = customer_kinds(clean, extra).groupBy("kind", "review_date", "customer_id", *extra)
+    return counted.agg(F.count(F.lit(1)).alias("review_count"))
 
 
 def stacked_daily_counts(clean: DataFrame, kinds: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -85,24 +85,9 @@ def stream_daily_product_counts(
 def stream_daily_customer_counts(
     raw_stream: DataFrame, store_root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep the verified, hater and backer daily tables current; one aggregate feeds all three."""
-    spark = raw_stream.sparkSession
-    counts = summaries.stacked_customer_counts(cleaning.clean_all_rows(raw_stream))
-
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        store = TableStore(spark, store_root)
-        # Put into key ranges together, so that each table is written without a shuffle of its own.
-        batch = batch.persist()
-        ranges = batch.repartitionByRange("kind", "review_date", "customer_id").persist()
-        try:
-            for kind, table in CUSTOMER_TABLES.items():
-                rows = ranges.where(F.col("kind") == kind).select(*table.schema.fieldNames())
-                store.upsert(table.name, rows, table.layout, in_ranges=True)
-        finally:
-            ranges.unpersist()
-            batch.unpersist()
-
-    return _start(counts, upsert, checkpoint, "update", available_now)
+    """Keep the verified, hater and backer daily tables current; one count feeds all three."""
+    rows = summaries.customer_kinds(cleaning.clean_all_rows(raw_stream))
+    return _count_arrivals(rows, CUSTOMER_TABLES, ["kind", "review_date", "customer_id"], store_root, checkpoint, available_now)
 
 
 def stream_review_tables(raw_stream: DataFrame, store_root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

@@ -47,7 +47,7 @@ def test_daily_product_stream_equals_batch(spark, sf0001, watched, scratch):
 
 
 def test_daily_streams_keep_no_totals_in_memory(spark, watched, scratch):
-    for i, start in enumerate((streams.stream_daily_product_counts,)):
+    for i, start in enumerate((streams.stream_daily_product_counts, streams.stream_daily_customer_counts)):
         stream = streams.raw_review_stream(spark, watched, files_per_batch=5)
         query = start(stream, os.path.join(scratch, "store"), os.path.join(scratch, f"ckpt{i}"), available_now=True)
         run(query)
