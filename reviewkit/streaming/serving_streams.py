@@ -5,6 +5,9 @@ counts, and readers add the parts up. So a row dated any day in the past still
 counts, and no totals are held in memory, however many keys there are. A
 micro-batch that Spark runs again after a stop has the same time as before,
 by which its part takes its own place: no row counts twice.
+
+Give a stream a new checkpoint after a daily table was replaced whole, and for
+counts stored as running totals before: its parts must all be in the table.
 """
 
 from __future__ import annotations
